@@ -85,8 +85,9 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
     if n_buckets * n_clocks <= BROADCAST_TABLE_ROWS:
         prior = F.broadcast(prior)
     joined = bucketed.join(prior, [clock_col, "_bucket"], "inner")
+    # a range frame: rows tied in arrival order see each other, as "up to its own" requires
     upto = (Window.partitionBy(clock_col, "_bucket").orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     out = (joined.withColumn("stream_ms", F.greatest(F.max(time_col).over(upto), F.col("_prior")))
            .drop("_bucket", "_prior"))
     return Clocked(out, clocks)

@@ -7,5 +7,5 @@ w AS (
   WHERE s.start + 5000 > v.event_ms)
 SELECT username, window_start_ms, window_start_ms + 5000 AS window_end_ms,
        CAST(sum(loginattempt) AS BIGINT) AS failattemptCount,
-       arg_max(ipadress, seq) AS ipAddress, arg_max(timestamp, seq) AS timestamp
+       arg_max_null(ipadress, seq) AS ipAddress, arg_max_null(timestamp, seq) AS timestamp
 FROM w GROUP BY username, window_start_ms

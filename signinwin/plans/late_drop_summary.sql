@@ -3,7 +3,7 @@ WITH valid AS ({valid_logins}),
 clocked AS (
   SELECT *, event_ms - (event_ms % 10000) AS window_start_ms,
          max(event_ms) OVER (PARTITION BY stream_partition ORDER BY seq
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
   FROM valid)
 SELECT username, window_start_ms,
        CAST(count(*) FILTER (WHERE window_start_ms + 10005 > stream_ms) AS BIGINT) AS accepted_rows,

@@ -3,12 +3,12 @@ WITH valid AS ({valid_logins}),
 clocked AS (
   SELECT *, event_ms - (event_ms % 10000) AS window_start_ms,
          max(event_ms) OVER (PARTITION BY stream_partition ORDER BY seq
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms,
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms,
          max(event_ms) OVER (PARTITION BY stream_partition) AS final_ms
   FROM valid)
 SELECT username, window_start_ms, window_start_ms + 10000 AS window_end_ms,
        CAST(sum(loginattempt) AS BIGINT) AS failattemptCount,
-       arg_max(ipadress, seq) AS ipAddress, arg_max(timestamp, seq) AS timestamp
+       arg_max_null(ipadress, seq) AS ipAddress, arg_max_null(timestamp, seq) AS timestamp
 FROM clocked
 WHERE window_start_ms + 10005 > stream_ms
 GROUP BY username, window_start_ms

@@ -10,5 +10,5 @@ numbered AS (
   FROM marked)
 SELECT username, min(event_ms) AS session_start_ms, max(event_ms) AS session_end_ms,
        CAST(sum(loginattempt) AS BIGINT) AS failattemptCount, CAST(count(*) AS BIGINT) AS n_rows,
-       arg_max(ipadress, seq) AS ipAddress, arg_max(timestamp, seq) AS timestamp
+       arg_max_null(ipadress, seq) AS ipAddress, arg_max_null(timestamp, seq) AS timestamp
 FROM numbered GROUP BY username, sid

@@ -2,6 +2,6 @@
 SELECT username, event_ms - (event_ms % 10000) AS window_start_ms,
        event_ms - (event_ms % 10000) + 10000 AS window_end_ms,
        CAST(sum(loginattempt) AS BIGINT) AS failattemptCount, CAST(count(*) AS BIGINT) AS n_rows,
-       arg_max(ipadress, seq) AS ipAddress, arg_max(timestamp, seq) AS timestamp
+       arg_max_null(ipadress, seq) AS ipAddress, arg_max_null(timestamp, seq) AS timestamp
 FROM ({valid_logins})
 GROUP BY 1, 2
