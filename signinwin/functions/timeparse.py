@@ -6,9 +6,9 @@ calendar instant that is not before 1970.  The instant is truncated to whole
 milliseconds.
 
 The shape test maps every ASCII digit to ``#`` with ``translate`` and compares
-the result with the ten allowed shapes; the instant is then computed with
-``make_date`` on fixed positions once the fields are checked.  This keeps the hot path to a
-few cheap expressions (no regular expressions, no session time zone).
+the result with the ten allowed shapes; a strict ``try_to_timestamp`` with an
+explicit zone then rejects impossible dates and times.  No regular
+expressions run per row and the session time zone plays no part.
 """
 
 from __future__ import annotations
@@ -26,54 +26,34 @@ REASON_BEFORE_1970 = "before_1970"
 # Allowed shapes after digits become '#': no fraction, or a fraction of 1 to 9 digits.
 VALID_SHAPES = ["####-##-##T##:##:##Z"] + ["####-##-##T##:##:##." + "#" * k + "Z" for k in range(1, 10)]
 
-DAY_MS = 86_400_000
+# Once the shape is checked, one strict parse validates the calendar fields; the
+# zone designator in the pattern makes the result an absolute instant.
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
-def _int_at(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast("int")
+def shape_ok(text: Column) -> Column:
+    return F.coalesce(F.translate(text, "0123456789", "##########").isin(*VALID_SHAPES), F.lit(False))
 
 
-def days_in_month(y: Column, m: Column) -> Column:
-    leap = ((F.pmod(y, F.lit(4)) == 0) & (F.pmod(y, F.lit(100)) != 0)) | (F.pmod(y, F.lit(400)) == 0)
-    return (F.when(m.isin(4, 6, 9, 11), 30)
-            .when(m == 2, F.when(leap, 29).otherwise(28))
-            .otherwise(31))
+def instant_ms(text: Column) -> Column:
+    """Epoch ms of a well-shaped, real instant (may be negative); null otherwise.
+
+    Kept to two function calls so that a filter pushed below it stays small.
+    """
+    return F.when(shape_ok(text), F.unix_millis(F.try_to_timestamp(text, F.lit(ISO_PATTERN))))
 
 
 def with_instant(df: DataFrame, text_col: str, ms_col: str = "event_ms",
                  reason_col: str = "ts_reason") -> DataFrame:
-    """Add ``ms_col`` (epoch ms, null when invalid) and ``reason_col`` (null when valid).
-
-    Calendar fields are materialised in their own projection first, so each
-    substring is computed once and the generated code stays small.
-    """
+    """Add ``ms_col`` (epoch ms, null when invalid) and ``reason_col`` (null when valid)."""
     text = F.col(text_col)
-    df = df.withColumns({
-        "_ts_shape": F.coalesce(F.translate(text, "0123456789", "##########").isin(*VALID_SHAPES), F.lit(False)),
-        "_ts_y": _int_at(text, 1, 4), "_ts_mo": _int_at(text, 6, 2), "_ts_d": _int_at(text, 9, 2),
-        "_ts_h": _int_at(text, 12, 2), "_ts_mi": _int_at(text, 15, 2), "_ts_s": _int_at(text, 18, 2),
-        # fraction digits start at position 21; a 1-2 digit fraction pads with its closing Z
-        "_ts_frac": F.when(F.length(text) > 20,
-                           F.translate(F.rpad(F.substring(text, 21, 3), 3, "0"), "Z", "0").try_cast("long")),
-    })
-    y, mo, d = F.col("_ts_y"), F.col("_ts_mo"), F.col("_ts_d")
-    h, mi, s = F.col("_ts_h"), F.col("_ts_mi"), F.col("_ts_s")
-    shape = F.col("_ts_shape")
-    real = ((mo >= 1) & (mo <= 12) & (d >= 1) & (d <= days_in_month(y, mo))
-            & (h <= 23) & (mi <= 59) & (s <= 59))
-    df = df.withColumn("_ts_real", shape & F.coalesce(real, F.lit(False)))
-    # make_date only sees checked fields; dates carry no time zone
-    days = F.when(F.col("_ts_real"), F.unix_date(F.make_date(y, mo, d)).cast("long"))
-    raw_ms = (days * DAY_MS + h.cast("long") * 3_600_000 + mi.cast("long") * 60_000
-              + s.cast("long") * 1000 + F.coalesce(F.col("_ts_frac"), F.lit(0).cast("long")))
-    df = df.withColumn("_ts_raw", raw_ms)
-    reason = (F.when(~shape, F.lit(REASON_BAD_FORMAT))
-              .when(~F.col("_ts_real"), F.lit(REASON_BAD_DATE))
-              .when(F.col("_ts_raw") < 0, F.lit(REASON_BEFORE_1970)))
-    df = df.withColumn(reason_col, reason)
-    df = df.withColumn(ms_col, F.when(F.col(reason_col).isNull(), F.col("_ts_raw")).cast("long"))
-    return df.drop("_ts_shape", "_ts_y", "_ts_mo", "_ts_d", "_ts_h", "_ts_mi", "_ts_s", "_ts_frac",
-                   "_ts_real", "_ts_raw")
+    df = df.withColumns({"_ts_shape": shape_ok(text), "_ts_ms": instant_ms(text)})
+    reason = (F.when(~F.col("_ts_shape"), F.lit(REASON_BAD_FORMAT))
+              .when(F.col("_ts_ms").isNull(), F.lit(REASON_BAD_DATE))
+              .when(F.col("_ts_ms") < 0, F.lit(REASON_BEFORE_1970)))
+    return (df.withColumn(reason_col, reason)
+              .withColumn(ms_col, F.when(F.col("_ts_ms") >= 0, F.col("_ts_ms")))
+              .drop("_ts_shape", "_ts_ms"))
 
 
 _PY_ISO = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?Z", re.ASCII)

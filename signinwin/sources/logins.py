@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timeparse import with_instant
+from ..functions.timeparse import instant_ms, with_instant
 
 
 def with_event_time(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
