@@ -23,9 +23,13 @@ def valid_logins(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
 
 
 def timestamp_rejects(df: DataFrame, key_cols=("seq", "username"), text_col: str = "timestamp") -> DataFrame:
-    """Rows whose timestamp text gives no usable event time, with the reason."""
-    return (with_event_time(df, text_col).where(F.col("ts_reason").isNotNull())
-            .select(*key_cols, F.col(text_col).alias("timestamp"), F.col("ts_reason").alias("reason")))
+    """Rows whose timestamp text gives no usable event time, with the reason.
+
+    As in ``valid_logins``, a generator keeps rows so the parse runs once.
+    """
+    parsed = with_instant(df, text_col)
+    keep = F.explode(F.when(F.col("ts_reason").isNotNull(), F.array(F.col("ts_reason"))))
+    return parsed.select(*key_cols, F.col(text_col).alias("timestamp"), keep.alias("reason"))
 
 
 def event_times(df: DataFrame) -> DataFrame:
