@@ -34,7 +34,8 @@ BROADCAST_TABLE_ROWS = 200_000
 @dataclass
 class Clocked:
     rows: DataFrame      # input rows plus ``stream_ms``
-    clocks: DataFrame    # one row per clock: clock column, ``stream_ms`` (final), ``n_clocks`` bound
+    clocks: DataFrame    # one row per clock: clock column, ``stream_ms`` (final)
+    n_clocks: int        # upper estimate of the number of clocks (sizes broadcasts of ``clocks``)
 
 
 def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
@@ -58,11 +59,12 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
     stats = stats_src.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"),
                           F.approx_count_distinct(clock_col).alias("c")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    n_clocks = max(1, int(math.ceil((stats["c"] or 1) * 1.1)))
+    seed_rows = seed.count() if seed is not None else 0
+    n_clocks = max(1, int(math.ceil((stats["c"] or 1) * 1.1))) + seed_rows
     if not n:
         clocks = (seed.select(clock_col, "stream_ms") if seed is not None
                   else rows.select(F.col(clock_col), F.col(time_col).alias("stream_ms")).limit(0))
-        return Clocked(rows.withColumn("stream_ms", F.lit(None).cast("long")), clocks)
+        return Clocked(rows.withColumn("stream_ms", F.lit(None).cast("long")), clocks, n_clocks)
 
     want = max(math.ceil(n / target_rows_per_bucket), 2 * default_parallelism(spark))
     n_buckets = max(1, min(want, max_table_rows // n_clocks))
@@ -77,7 +79,7 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
     prior = bmax.select(clock_col, "_bucket", F.max("_bmax").over(before).alias("_prior"))
     clocks = bmax.groupBy(clock_col).agg(F.max("_bmax").alias("stream_ms"))
     if seed is not None:
-        s = F.broadcast(seed.select(clock_col, F.col("stream_ms").alias("_seed")))
+        s = small_broadcast(seed.select(clock_col, F.col("stream_ms").alias("_seed")), seed_rows)
         prior = (prior.join(s, clock_col, "left")
                  .select(clock_col, "_bucket", F.greatest("_prior", "_seed").alias("_prior")))
         clocks = (clocks.unionByName(seed.select(clock_col, "stream_ms"))
@@ -90,9 +92,9 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     out = (joined.withColumn("stream_ms", F.greatest(F.max(time_col).over(upto), F.col("_prior")))
            .drop("_bucket", "_prior"))
-    return Clocked(out, clocks)
+    return Clocked(out, clocks, n_clocks)
 
 
 def small_broadcast(df: DataFrame, bound_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its known row bound is small; otherwise leave the join to the planner."""
+    """Broadcast ``df`` when its measured row bound is small; otherwise leave the join to the planner."""
     return F.broadcast(df) if bound_rows <= BROADCAST_TABLE_ROWS else df

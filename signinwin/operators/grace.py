@@ -28,6 +28,7 @@ def assign_window(df: DataFrame, size_ms: int = WINDOW_MS, time_col: str = "even
 class Judged:
     rows: DataFrame    # valid rows + window bounds, stream_ms, accepted
     clocks: DataFrame  # clock column, final stream_ms
+    n_clocks: int      # measured upper bound on the rows of ``clocks``
 
 
 def judge_arrivals(valid: DataFrame, order_cols: list[str], clock_col: str,
@@ -39,7 +40,7 @@ def judge_arrivals(valid: DataFrame, order_cols: list[str], clock_col: str,
                                seed=seed, bucket_key=bucket_key, stats_rows=stats_rows)
     rows = clocked.rows.withColumn(
         "accepted", F.col("window_end_ms") + F.lit(grace_ms) > F.col("stream_ms"))
-    return Judged(rows, clocked.clocks)
+    return Judged(rows, clocked.clocks, clocked.n_clocks)
 
 
 def late_rows(judged: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:

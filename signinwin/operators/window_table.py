@@ -37,8 +37,14 @@ def aggregate_windows(accepted: DataFrame, order_cols: list[str], clock_col: str
 
 
 def with_finality(windows: DataFrame, clocks: DataFrame, clock_col: str, grace_ms: int = GRACE_MS,
-                  clock_bound: int = 10_000) -> DataFrame:
-    """Add ``is_final``: the window's clock has reached ``end + grace``."""
+                  clock_bound: int | None = None) -> DataFrame:
+    """Add ``is_final``: the window's clock has reached ``end + grace``.
+
+    ``clock_bound`` is a measured upper bound on the clock rows; without one
+    the clocks are counted (one row per stream clock) before broadcasting.
+    """
+    if clock_bound is None:
+        clock_bound = clocks.count()
     c = small_broadcast(clocks.select(clock_col, F.col("stream_ms").alias("_clock_ms")), clock_bound)
     return (windows.join(c, clock_col, "left")
             .withColumn("is_final", F.coalesce(F.col("window_end_ms") + F.lit(grace_ms) <= F.col("_clock_ms"),
@@ -55,7 +61,7 @@ def build_window_table(valid: DataFrame, order_cols: list[str] = ("seq",), clock
     judged = judge_arrivals(valid, order_cols, clock_col, window_ms, grace_ms, bucket_key=bucket_key,
                             stats_rows=stats_rows)
     windows = aggregate_windows(judged.rows.where("accepted"), order_cols, clock_col, window_ms)
-    return with_finality(windows, judged.clocks, clock_col, grace_ms), judged.clocks
+    return with_finality(windows, judged.clocks, clock_col, grace_ms, judged.n_clocks), judged.clocks
 
 
 def running_totals(judged_rows: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def running_totals(judged_rows: DataFrame) -> DataFrame:
 
 def retained(table: DataFrame, clocks: DataFrame, clock_col: str, retention_ms: int) -> DataFrame:
     """Windows whose start is within ``retention_ms`` before their clock's stream time."""
-    c = small_broadcast(clocks.select(clock_col, F.col("stream_ms").alias("_clock_ms")), 10_000)
+    c = small_broadcast(clocks.select(clock_col, F.col("stream_ms").alias("_clock_ms")), clocks.count())
     return (table.join(c, clock_col, "inner")
             .where(F.col("window_start_ms") > F.col("_clock_ms") - F.lit(retention_ms))
             .drop("_clock_ms"))
@@ -105,4 +111,4 @@ def merge_batch(table: DataFrame, clocks: DataFrame, batch_valid: DataFrame,
     batch_max = batch.agg(F.max("seq")).first()[0]
     new_applied = max(x for x in (applied, batch_max, -1) if x is not None)
     new_clocks = judged.clocks.withColumn("applied_seq", F.lit(new_applied).cast("long"))
-    return with_finality(merged, new_clocks, clock_col, grace_ms), new_clocks
+    return with_finality(merged, new_clocks, clock_col, grace_ms, judged.n_clocks), new_clocks

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs whose results SQL can state.
+"""DuckDB SQL stating the expected result for the jobs whose results SQL can state.
 
 Each ``<name>.sql`` beside this module computes what the job of that name
 returns, over tables registered as views under their own names.  Shared
