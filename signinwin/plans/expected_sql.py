@@ -2,8 +2,8 @@
 
 Each ``<name>.sql`` beside this module computes what the job of that name
 returns, over tables registered as views under their own names.  Shared
-pieces (``{valid_logins}``, ``{restored_windows}``, ``{request_bounds}``,
-``{events_logins_0}``, ``{events_logins_3000}``) are substituted in.
+pieces (``{valid_logins}``, ``{restored_windows}``, ``{request_bounds}``) are
+substituted in.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-PARTS = ("valid_logins", "restored_windows", "request_bounds", "events_logins")
+PARTS = ("valid_logins", "restored_windows", "request_bounds")
 # stream jobs whose sink equals a batch job's result
 SAME_AS = {"stream_exact_totals": "final_totals", "stream_window_table": None,
            "stream_store_restore": "window_store_restore", "stream_hopping_totals": "hopping_totals",
@@ -27,8 +27,6 @@ def expand(sql: str) -> str:
         "valid_logins": _read("valid_logins"),
         "restored_windows": _read("restored_windows"),
         "request_bounds": _read("request_bounds"),
-        "events_logins_0": _read("events_logins").replace("{lag}", "0"),
-        "events_logins_3000": _read("events_logins").replace("{lag}", "3000"),
     }
     for _ in range(3):
         for k, v in parts.items():
