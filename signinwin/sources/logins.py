@@ -18,8 +18,17 @@ def with_event_time(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
 
 
 def valid_logins(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
-    """Rows whose timestamp is a valid instant, with ``event_ms`` and ``event_time``."""
-    return with_event_time(df, text_col).where(F.col("ts_reason").isNull()).drop("ts_reason")
+    """Rows whose timestamp is a valid instant, with ``event_ms`` and ``event_time``.
+
+    Invalid rows are dropped by exploding an empty array rather than by a
+    filter: Catalyst would push a filter below the projection and parse every
+    timestamp again inside the predicate.  The generator runs in the same
+    codegen stage as the scan and the parse runs once.
+    """
+    parsed = df.withColumn("_ms", instant_ms(F.col(text_col)))
+    return (parsed.withColumn("event_ms", F.explode(F.when(F.col("_ms") >= 0, F.array(F.col("_ms")))))
+            .drop("_ms")
+            .withColumn("event_time", F.timestamp_millis(F.col("event_ms"))))
 
 
 def timestamp_rejects(df: DataFrame, key_cols=("seq", "username"), text_col: str = "timestamp") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import GRACE_MS, WINDOW_MS
 from ..functions.jsonrec import login_value_json
 from ..operators import joins, lookups, windows
-from ..session import run_dir
+from ..session import default_parallelism, run_dir
 from ..sources import changelog, frames, lines, logins, sinks
 from ..sources.tables import read_table, stream_table
 from .batches import BatchFolder, latest_per_key, run_sink_to_end, run_to_end
@@ -37,6 +37,12 @@ def _setup(spark: SparkSession, name: str, root: str | None) -> str:
     return root or run_dir(spark, name)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch read from few input partitions, spread over the cluster's task slots."""
+    want = default_parallelism(batch.sparkSession)
+    return batch.repartition(want) if batch.rdd.getNumPartitions() < want else batch
+
+
 # ------------------------------------------------------------ exact windows
 
 def _exact_logins_job(root: str) -> ExactWindowJob:
@@ -50,12 +56,14 @@ def run_exact_logins(spark: SparkSession, data_dir: str, root: str,
     rejects = BatchFolder(f"{root}/timestamp_rejects", "seq BIGINT, username STRING, timestamp STRING, reason STRING")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # parse once; every later pass of the exact engine reads the cached rows
+        parsed = logins.with_event_time(_spread(batch)).persist()
         try:
-            rejects.write(logins.timestamp_rejects(batch), batch_id)
-            job.process(logins.valid_logins(batch), batch_id)
+            rejects.write(parsed.where(F.col("ts_reason").isNotNull())
+                          .select("seq", "username", "timestamp", F.col("ts_reason").alias("reason")), batch_id)
+            job.process(parsed.where(F.col("ts_reason").isNull()).drop("ts_reason"), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     run_to_end(src, process, f"{root}/checkpoint")
     return job
@@ -84,14 +92,16 @@ def run_frames(spark: SparkSession, data_dir: str, root: str, source_dir: str |
     bad_times = BatchFolder(f"{root}/quarantine/timestamps", TS_REJECTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = frames.classify_frames(batch, registry).persist()
+        classified = logins.with_event_time(frames.classify_frames(_spread(batch), registry)).persist()
         try:
             bad_frames.write(classified.where(F.col("reason").isNotNull())
                              .select("partition", "offset", "reason", "schema_id", "value"), batch_id)
-            decoded = classified.where(F.col("reason").isNull()).select(
-                "partition", "offset", "broker_time", *frames.LOGIN_FIELDS)
-            bad_times.write(logins.timestamp_rejects(decoded, key_cols=("partition", "offset")), batch_id)
-            job.process(logins.valid_logins(decoded).withColumn("_clock", F.lit(0)), batch_id)
+            decoded = classified.where(F.col("reason").isNull())
+            bad_times.write(decoded.where(F.col("ts_reason").isNotNull()).select(
+                "partition", "offset", "timestamp", F.col("ts_reason").alias("reason")), batch_id)
+            valid = decoded.where(F.col("ts_reason").isNull()).select(
+                "partition", "offset", "broker_time", *frames.LOGIN_FIELDS, "event_ms", "event_time")
+            job.process(valid.withColumn("_clock", F.lit(0)), batch_id)
         finally:
             classified.unpersist()
 
@@ -126,7 +136,7 @@ def frame_landing(spark: SparkSession, data_dir: str, root: str | None = None,
     quarantine = BatchFolder(f"{root}/quarantine", FRAME_REJECTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = frames.classify_frames(batch, registry).persist()
+        classified = frames.classify_frames(_spread(batch), registry).persist()
         try:
             quarantine.write(classified.where(F.col("reason").isNotNull())
                              .select("partition", "offset", "reason", "schema_id", "value"), batch_id)
