@@ -151,28 +151,52 @@ def frame_landing(spark: SparkSession, data_dir: str, root: str | None = None,
     return landed.read(spark).drop("batch_id")
 
 
+FILE_BUCKETS = 64
+
+
+def _file_bucket():
+    return F.pmod(F.xxhash64(F.col("file")), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def jsonl_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
                         source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest new JSON lines; each (file, line_no) lands once, invalid lines go to quarantine."""
+    """Ingest new JSON lines; each (file, line_no) lands once, invalid lines go to quarantine.
+
+    Both outputs are partitioned by a hash bucket of the file name, so the
+    check for lines landed by earlier batches reads only the buckets of the
+    files in this batch, not the whole table.
+    """
     root = _setup(spark, "jsonl_stream_ingest", root)
-    target = BatchFolder(f"{root}/rows", LINE_ROWS)
-    quarantine = BatchFolder(f"{root}/quarantine", LINE_REJECTS)
+    target = BatchFolder(f"{root}/rows", LINE_ROWS + ", file_bucket INT")
+    quarantine = BatchFolder(f"{root}/quarantine", LINE_REJECTS + ", file_bucket INT")
+
+    def landed_keys(buckets: list[int], batch_id: int) -> DataFrame:
+        parts = [f.read(spark).where(F.col("file_bucket").isin(buckets) & (F.col("batch_id") < batch_id))
+                 .select("file", "line_no") for f in (target, quarantine)]
+        return parts[0].unionByName(parts[1])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = lines.distinct_lines(batch)
-        seen = (target.read(spark).unionByName(quarantine.read(spark).select("file", "line_no", "batch_id"),
-                                               allowMissingColumns=True)
-                .where(F.col("batch_id") < batch_id).select("file", "line_no"))
-        fresh = fresh.join(seen, ["file", "line_no"], "left_anti").persist()
+        fresh = lines.distinct_lines(_spread(batch)).withColumn("file_bucket", _file_bucket()).persist()
         try:
-            target.write(lines.valid_lines(fresh), batch_id)
-            quarantine.write(lines.rejected_lines(fresh), batch_id)
+            buckets = [r[0] for r in fresh.select("file_bucket").distinct().collect()]
+            new = fresh.join(landed_keys(buckets, batch_id), ["file", "line_no"], "left_anti")
+            checked = lines.checked_lines(new).persist()
+            try:
+                ok = checked.where(F.col("_chk.reason").isNull()).select(
+                    "file", "line_no", "_chk.username", "_chk.ipadress", "_chk.loginattempt", "_chk.timestamp",
+                    "file_bucket")
+                bad = checked.where(F.col("_chk.reason").isNotNull()).select(
+                    "file", "line_no", "line", F.col("_chk.reason").alias("reason"), "file_bucket")
+                target.write(ok, batch_id, partition_by=["file_bucket"])
+                quarantine.write(bad, batch_id, partition_by=["file_bucket"])
+            finally:
+                checked.unpersist()
         finally:
             fresh.unpersist()
 
     src = stream_table(spark, source_dir or data_dir, "login_lines", max_files_per_trigger)
     run_to_end(src, process, f"{root}/checkpoint")
-    return target.read(spark).drop("batch_id")
+    return target.read(spark).drop("batch_id", "file_bucket")
 
 
 # ------------------------------------------------------------ window store
