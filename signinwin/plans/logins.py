@@ -183,3 +183,22 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window table entries as UTF-8 JSON values."""
     table, _ = window_table_with_clocks(spark, data_dir)
     return records.window_values(table)
+
+
+def address_fail_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client address: accepted failed attempts, distinct users targeted, user windows touched,
+    and the first and last event time.  One address trying many accounts is the credential-stuffing
+    pattern; the counts use accepted rows only, as the window totals do."""
+    acc = _judged(spark, data_dir).rows.where("accepted").withColumnRenamed("ipadress", "ipAddress")
+    # distinct counts as nested group-bys: every level is a hash aggregate, and the
+    # hot address reaches the last level as one pre-combined row per user
+    per_window = acc.groupBy("ipAddress", "username", "window_start_ms").agg(
+        F.sum(F.col("loginattempt").cast("long")).alias("w"), F.count(F.lit(1)).alias("n"),
+        F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi"))
+    per_user = per_window.groupBy("ipAddress", "username").agg(
+        F.sum("w").alias("w"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("uw"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    return per_user.groupBy("ipAddress").agg(
+        F.sum("w").alias("failattemptCount"), F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_users"), F.sum("uw").alias("n_user_windows"),
+        F.min("lo").alias("first_ms"), F.max("hi").alias("last_ms"))
