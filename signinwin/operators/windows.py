@@ -85,7 +85,7 @@ def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: in
         F.when(offset <= diff_ms + 1, F.struct((home - 1).alias("c"), F.lit(False).alias("home"))),
         F.when(offset >= chunk_ms - diff_ms - 1, F.struct((home + 1).alias("c"), F.lit(False).alias("home"))))
     spread = (rows.select("username", "event_ms", "seq", "loginattempt", "ipadress",
-                          F.explode(F.filter(targets, lambda x: x.isNotNull())).alias("_t"))
+                          F.explode(F.array_compact(targets)).alias("_t"))
               .select("*", F.col("_t.c").alias("_chunk"), F.col("_t.home").alias("_home")).drop("_t"))
     w = Window.partitionBy("username", "_chunk").orderBy("event_ms")
     back, fwd = w.rangeBetween(-diff_ms, 0), w.rangeBetween(1, diff_ms + 1)
