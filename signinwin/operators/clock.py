@@ -4,8 +4,9 @@ The naive form, ``max(event_ms) OVER (PARTITION BY clock ORDER BY seq)``,
 sends every row of a clock to one task.  This module computes the same value
 in two phases so that the work spreads over the cluster:
 
-1. Rows are cut into buckets of consecutive arrivals (a monotone function of
-   the first ordering column).  A tiny table holds each (clock, bucket)'s
+1. Rows are cut into buckets of consecutive arrivals at approximate quantiles
+   of the first ordering column (any monotone cut is correct; quantiles keep
+   the buckets near equal in rows).  A tiny table holds each (clock, bucket)'s
    largest event time; a running max over it gives the stream time reached
    before each bucket began.
 2. Inside each (clock, bucket) a window function takes the running max, which
@@ -21,6 +22,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +53,14 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
     first order column).  ``seed`` (clock column, ``stream_ms``) carries stream
     times reached before these rows, e.g. by earlier micro-batches.
     ``stats_rows`` may be a cheaper superset of ``rows`` (same key and clock
-    columns) used only to size the buckets.
+    columns) used only to size and cut the buckets.
     """
     spark = rows.sparkSession
     key = bucket_key if bucket_key is not None else F.col(order_cols[0]).cast("long")
-    stats_src = stats_rows if stats_rows is not None else rows
-    stats = stats_src.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"),
-                          F.approx_count_distinct(clock_col).alias("c")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    stats_src = (stats_rows if stats_rows is not None else rows).select(
+        key.cast("double").alias("_bkey"), F.col(clock_col))
+    stats = stats_src.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(clock_col).alias("c")).first()
+    n = stats["n"]
     seed_rows = seed.count() if seed is not None else 0
     n_clocks = max(1, int(math.ceil((stats["c"] or 1) * 1.1))) + seed_rows
     if not n:
@@ -68,10 +70,17 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
 
     want = max(math.ceil(n / target_rows_per_bucket), 2 * default_parallelism(spark))
     n_buckets = max(1, min(want, max_table_rows // n_clocks))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    # One shuffle by (clock, bucket); the bucket maxima and the running max both read it,
-    # so the input is scanned and parsed once.
-    bucketed = (rows.withColumn("_bucket", F.floor((key - F.lit(lo)) / F.lit(width)).cast("long"))
+    # Cut at approximate quantiles of the arrival key, so a burst of arrivals
+    # spreads over many buckets instead of overfilling one.
+    cuts = []
+    if n_buckets > 1:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        cuts = sorted(set(stats_src.approxQuantile("_bkey", probs, min(0.01, 1.0 / n_buckets))))
+    splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d", handleInvalid="keep")
+    # One shuffle by (clock, bucket); the bucket maxima and the running max both read it.
+    bucketed = (bucketizer.transform(rows.withColumn("_bkey", key.cast("double")))
+                .withColumn("_bucket", F.col("_bucket_d").cast("long")).drop("_bkey", "_bucket_d")
                 .repartition(clock_col, "_bucket"))
 
     bmax = bucketed.groupBy(clock_col, "_bucket").agg(F.max(time_col).alias("_bmax"))
