@@ -74,3 +74,16 @@ def test_store_restore_and_ingest_streams(spark, tiny_dir):
     assert ingested.count() == ingested.select("file", "line_no").distinct().count()
     from signinwin.plans import lines as line_jobs
     assert ingested.count() == line_jobs.jsonl_ingest(spark, tiny_dir).count()
+
+
+def test_hopping_and_lookup_streams_match_batch(spark, tiny_dir):
+    src = tempfile.mkdtemp(prefix="hop-src-")
+    split_table(tiny_dir, "login_events", ["seq"], 3, src)
+    split_table(tiny_dir, "lookup_requests", ["requested_at", "request_id"], 2, src)
+    hop = jobs.stream_hopping_totals(spark, tiny_dir, source_dir=src, max_files_per_trigger=1)
+    want = login_jobs.hopping_totals(spark, tiny_dir)
+    assert rows(hop, want.columns) == rows(want, want.columns)
+    from signinwin.plans import store as store_jobs
+    answers = jobs.stream_lookup_answers(spark, tiny_dir, source_dir=src, max_files_per_trigger=1)
+    want = store_jobs.lookup_request_answers(spark, tiny_dir)
+    assert rows(answers, want.columns) == rows(want, want.columns)
