@@ -87,3 +87,17 @@ def test_hopping_and_lookup_streams_match_batch(spark, tiny_dir):
     answers = jobs.stream_lookup_answers(spark, tiny_dir, source_dir=src, max_files_per_trigger=1)
     want = store_jobs.lookup_request_answers(spark, tiny_dir)
     assert rows(answers, want.columns) == rows(want, want.columns)
+
+
+def test_frame_landing_survives_restart(spark, tiny_dir):
+    src = tempfile.mkdtemp(prefix="land-src-")
+    root = tempfile.mkdtemp(prefix="land-out-")
+    order = ["partition", "offset"]
+    split_table(tiny_dir, "login_frames", order, 4, src, 0, 2)
+    jobs.frame_landing(spark, tiny_dir, root=root, source_dir=src, max_files_per_trigger=1)
+    split_table(tiny_dir, "login_frames", order, 4, src, 2, 4)
+    landed = jobs.frame_landing(spark, tiny_dir, root=root, source_dir=src, max_files_per_trigger=1)
+    decoded = frame_jobs.avro_decode(spark, tiny_dir)
+    assert rows(landed, order) == rows(decoded, order)
+    quarantined = spark.read.parquet(f"{root}/quarantine").select(*order)
+    assert quarantined.count() + landed.count() == read_table(spark, tiny_dir, "login_frames").count()
