@@ -16,6 +16,7 @@ def test_avro_body_matches_known_bytes(spark):
 
 
 def test_avro_round_trip_and_rejects(spark):
+    # made-up login records for the test, with awkward text on purpose
     long_name = "x" * 70  # 70 bytes: a two-byte length
     rows = [("", "", 0, ""), ("аdmin", "2001:db8:bad::1", 2147483647, "t"), (long_name, "a,b", -1, " x "),
             ("émoji 😀 <&=", "1.2.3.4:80", -2147483648, "2026-11-02")]
@@ -29,6 +30,7 @@ def test_avro_round_trip_and_rejects(spark):
 
 
 def test_frame_reject_reasons(spark):
+    # made-up frames for the test, corrupted on purpose one check at a time
     good = bytes.fromhex("0000000001" "086d696b65" "0261" "02" "0274")  # mike, a, 1, t
     cases = {
         "null_value": None,
@@ -53,6 +55,7 @@ def test_frame_reject_reasons(spark):
 
 
 def test_line_reasons():
+    # made-up landing lines for the test, most of them malformed on purpose
     ok = '{"username":"a","ipadress":"b","loginattempt":1,"timestamp":"t"}'
     assert classify_line(ok) == (None, "a", "b", 1, "t")
     assert classify_line("\ufeff  " + ok + "  ")[0] is None
