@@ -7,7 +7,7 @@ Sessions and sliding windows depend on each user's rows in time order.  A
 plain ``Window.partitionBy("username")`` would put a hot user in one task,
 so both work on (user, time chunk) partitions and stitch the chunks together:
 sessions through a small per-chunk table, sliding windows through halo rows
-copied into the neighbouring chunk.
+copied into the next chunk.
 """
 
 from __future__ import annotations
@@ -74,15 +74,20 @@ def session_totals(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int
 
 def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Sliding windows defined by each row at ``t``: ``[t - diff, t]`` and, when non-empty,
-    ``[t + 1, t + diff + 1]``; both ends inclusive, equal bounds counted once."""
+    ``[t + 1, t + diff + 1]``; both ends inclusive, equal bounds counted once.
+
+    Every window is computed in the (user, chunk) partition of the chunk that
+    holds its end, so all copies of a window meet in one partition and are
+    de-duplicated there without another shuffle.  A row near the end of its
+    chunk is also copied into the next chunk, which covers both the backward
+    frames of that chunk's rows and the forward windows that end inside it.
+    """
     chunk_ms = max(chunk_ms, 2 * (diff_ms + 2))
     t = F.col("event_ms")
     home = F.floor(t / F.lit(chunk_ms)).cast("long")
     offset = t - home * F.lit(chunk_ms)
-    # a row also serves the previous chunk's forward windows and the next chunk's backward windows
     targets = F.array(
         F.struct(home.alias("c"), F.lit(True).alias("home")),
-        F.when(offset <= diff_ms + 1, F.struct((home - 1).alias("c"), F.lit(False).alias("home"))),
         F.when(offset >= chunk_ms - diff_ms - 1, F.struct((home + 1).alias("c"), F.lit(False).alias("home"))))
     spread = (rows.select("username", "event_ms", "seq", "loginattempt", "ipadress",
                           F.explode(F.array_compact(targets)).alias("_t"))
@@ -93,14 +98,20 @@ def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: in
     w_cnt = lambda fr: F.count(F.lit(1)).over(fr)
     w_ip = lambda fr: F.max_by("ipadress", "seq").over(fr)
     framed = spread.select(
-        "username", "event_ms", "_home",
+        "username", "event_ms", "_home", "_chunk",
         w_sum(back).alias("b_sum"), w_cnt(back).alias("b_n"), w_ip(back).alias("b_ip"),
-        w_sum(fwd).alias("f_sum"), w_cnt(fwd).alias("f_n"), w_ip(fwd).alias("f_ip")).where("_home")
-    backward = framed.select("username", (t - F.lit(diff_ms)).alias("window_start_ms"),
-                             t.alias("window_end_ms"), F.col("b_sum").alias("failattemptCount"),
-                             F.col("b_n").alias("n_rows"), F.col("b_ip").alias("ipAddress"))
-    forward = framed.where(F.col("f_n") > 0).select(
-        "username", (t + F.lit(1)).alias("window_start_ms"), (t + F.lit(diff_ms + 1)).alias("window_end_ms"),
-        F.col("f_sum").alias("failattemptCount"), F.col("f_n").alias("n_rows"), F.col("f_ip").alias("ipAddress"))
+        w_sum(fwd).alias("f_sum"), w_cnt(fwd).alias("f_n"), w_ip(fwd).alias("f_ip"))
+    fwd_end = t + F.lit(diff_ms + 1)
+    backward = F.when(F.col("_home"), F.struct(
+        (t - F.lit(diff_ms)).alias("s"), t.alias("e"), F.col("b_sum").alias("v"), F.col("b_n").alias("n"),
+        F.col("b_ip").alias("ip")))
+    forward = F.when((F.col("f_n") > 0) & (F.floor(fwd_end / F.lit(chunk_ms)).cast("long") == F.col("_chunk")),
+                     F.struct((t + F.lit(1)).alias("s"), fwd_end.alias("e"), F.col("f_sum").alias("v"),
+                              F.col("f_n").alias("n"), F.col("f_ip").alias("ip")))
+    windows_ = (framed.select("username", "_chunk", F.explode(F.array_compact(F.array(backward, forward))).alias("_w"))
+                .select("username", "_chunk", F.col("_w.s").alias("window_start_ms"),
+                        F.col("_w.e").alias("window_end_ms"), F.col("_w.v").alias("failattemptCount"),
+                        F.col("_w.n").alias("n_rows"), F.col("_w.ip").alias("ipAddress")))
     # windows with equal bounds hold the same rows, so any copy carries the same value
-    return backward.unionByName(forward).dropDuplicates(["username", "window_start_ms", "window_end_ms"])
+    return (windows_.dropDuplicates(["username", "_chunk", "window_start_ms", "window_end_ms"])
+            .drop("_chunk"))
