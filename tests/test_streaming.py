@@ -3,6 +3,7 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from signinwin.plans import frames as frame_jobs
 from signinwin.plans import logins as login_jobs
@@ -50,7 +51,12 @@ def test_frame_stream_matches_backfill(spark, tiny_dir):
     cols = backfill.columns
     assert rows(table.where("is_final"), cols) == rows(backfill, cols)
     records = jobs.stream_final_totals(spark, tiny_dir, root=root, source_dir=src, max_files_per_trigger=1)
-    assert records.count() == backfill.count()
+    decoded = records.select(
+        F.col("key").alias("username"), "window_start_ms", "window_end_ms",
+        F.get_json_object("value", "$.loginattempt").cast("long").alias("failattemptCount"),
+        F.get_json_object("value", "$.ipadress").alias("ipAddress"),
+        F.get_json_object("value", "$.timestamp").alias("timestamp"))
+    assert rows(decoded, cols) == rows(backfill, cols)
 
 
 def test_session_stream_replaces_merged_sessions(spark, tiny_dir):
