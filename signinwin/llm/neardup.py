@@ -6,10 +6,13 @@ half of the first with every half of the second. So the tables cost about the
 square root of the minhashes that separate ones would need. Candidates that share
 a key are confirmed on their full sets.
 
-Work stays linear in the copies of a text. Equal sets are joined first and stand
-for one another. In each bucket every member is compared with the smallest id;
-only members that it doesn't match are compared with the rest, after a test of the
-whole sketch. No bucket is capped and no link that shares a key is lost. With the
+Work stays about linear in the copies of a text. Equal sets are joined first and
+stand for one another. In each bucket every member is compared with the smallest
+id, and what matches becomes one group. Only members of other groups are then
+compared across groups, and of those only texts that can match anything: if over a
+fifth of a text's shingles are all its own, as in pages that merely share a passage,
+nothing can be similar to it. No bucket is capped and no link that shares a key is
+lost. With the
 defaults, a pair at exactly 0.8 shares no key once in 5,000 times, one at 0.9 once
 in 1.5 million.
 """
@@ -18,9 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,14 +110,69 @@ def _keys(halves: int, rows: int) -> Column:
         for i in range(halves) for j in range(halves)]))
 
 
-def _least_equal(n: int, share: float, miss: float = 1e-7) -> int:
-    """So many of ``n`` minhashes agree in all but ``miss`` of the pairs of similarity ``share``."""
-    total = 0.0
-    for k in range(n + 1):
-        total += comb(n, k) * share ** k * (1 - share) ** (n - k)
-        if total > miss:
-            return k
-    return n
+def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            s = shingle_set(text.as_buffer().to_pybytes(), words).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), doc_id)), pa.array(s)], ["doc_id", "shingle"])
+
+
+def _linkable(docs: DataFrame, ids: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``ids`` that could be linked with another of them.
+
+    A document can't be if too many of its shingles occur in no other: even a text
+    that had all the rest would not be similar enough.
+    """
+    shingles = (docs.where("text IS NOT NULL").join(ids, "doc_id", "left_semi")
+                .mapInArrow(partial(_shingle_rows, words=words), "doc_id BIGINT, shingle BIGINT"))
+    own = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    alone = own.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    sizes = shingles.groupBy("doc_id").agg(F.count("*").alias("n"))
+    return (sizes.join(alone, "doc_id", "left")
+            .where(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n")).select("doc_id"))
+
+
+def _across(x: pd.DataFrame, y: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """A link from each document of ``x`` to each other component of ``y`` that holds one like it."""
+    sets = [shingle_set(t.encode(), words) for t in y["text"]]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    shingles = np.concatenate([*sets, np.array([], np.uint64)])
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    ids, parts = y["doc_id"].to_numpy(), y["component"].to_numpy()
+    links = []
+    for doc_id, part, text in zip(x["doc_id"], x["component"], x["text"], strict=True):
+        s = shingle_set(text.encode(), words)
+        low, high = np.searchsorted(shingles, s, "left"), np.searchsorted(shingles, s, "right")
+        n = high - low
+        found = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        both = np.bincount(found, minlength=len(sets))
+        alike = (100 * both >= percent * (len(s) + sizes - both)) & (parts != part)
+        links += [(doc_id, ids[np.flatnonzero(alike & (parts == p))[0]]) for p in np.unique(parts[alike])]
+    return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+
+def _links_across(met: DataFrame, docs: DataFrame, words: int, percent: int, block: int = 512) -> DataFrame:
+    """Links (a, b) between components, for rows (first, doc_id, component, apart) that share ``first``.
+
+    Each row ``apart`` is compared with all rows of its set. Large sets are dealt
+    into blocks, so that a task holds two blocks of texts at most.
+    """
+    blocks = (met.groupBy("first").agg(F.ceil(F.count("*") / block).cast("int").alias("ys"),
+                                       F.ceil(F.count_if("apart") / block).cast("int").alias("xs"))
+              .where("xs > 0"))
+    rows = met.join(blocks, "first").join(docs.where("text IS NOT NULL"), "doc_id")
+
+    def dealt(own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias(own[0])
+        # New column names keep the two sides apart.
+        return (rows.toDF(*rows.columns)
+                .select("first", "doc_id", "component", "apart", "text", place,
+                        F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[0])))
+
+    task = ["first", "x", "y"]
+    return (dealt("xs", "ys").where("apart").groupBy(*task).cogroup(dealt("ys", "xs").groupBy(*task))
+            .applyInPandas(partial(_across, words=words, percent=percent), "a BIGINT, b BIGINT").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, halves: int = 9, rows: int = 2) -> DataFrame:
@@ -142,22 +200,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, halves:
     tried = stored(_confirm(buckets.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
                             docs, words, percent), "pairs")
 
-    # Members that differ from their bucket's first are tried with the bucket's other members.
-    others = tried.where("NOT alike").select(F.col("a").alias("first"), F.col("b").alias("doc_id"))
-    apart = buckets.join(others, ["first", "doc_id"], "left_semi").select("key", "doc_id", F.lit(True).alias("apart"))
-    open_keys = apart.select("key").distinct()
-    members = stored(buckets.join(open_keys, "key", "left_semi").join(apart, ["key", "doc_id"], "left")
-                     .join(nodes, "doc_id").select("key", "doc_id", "sketch", F.col("apart").isNotNull().alias("apart")),
-                     "members")
-    equal = sum((F.col("x.sketch")[i] == F.col("y.sketch")[i]).cast("int") for i in range(2 * halves * rows))
-    more = (members.where("apart").alias("x").join(
-        members.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") != F.col("y.doc_id"))
-        & (~F.col("y.apart") | (F.col("x.doc_id") < F.col("y.doc_id")))
-        & (equal >= _least_equal(2 * halves * rows, percent / 100)))
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-
-    links = tried.unionByName(_confirm(more.join(tried, ["a", "b"], "left_anti"), docs, words, percent)).where("alike")
-    groups = components(links.select("a", "b"))
+    links = tried.where("alike").select("a", "b")
+    groups = components(links)
+    # What the first of each bucket didn't gather is tried with the other groups that it met.
+    part = groups.withColumnRenamed("node", "doc_id")
+    first_part = groups.toDF("first", "first_component")
+    met = stored(buckets.select("first", "doc_id").distinct().join(part, "doc_id", "left")
+                 .join(first_part, "first", "left")
+                 .select("first", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+                         (F.coalesce("component", "doc_id") != F.coalesce("first_component", "first")).alias("apart")),
+                 "met")
+    apart = met.where("apart")
+    if not apart.isEmpty():
+        open_sets = met.join(apart.select("first").distinct(), "first", "left_semi")
+        able = _linkable(docs, open_sets.select("doc_id").union(open_sets.select("first")).distinct(), words, percent)
+        new = stored(_links_across(open_sets.join(able, "doc_id"), docs, words, percent), "links")
+        if not new.isEmpty():
+            groups = components(groups.toDF("a", "b").unionByName(new))
     linked = (classes.join(groups, F.col("doc_id") == F.col("node"), "left").where("n > 1 OR node IS NOT NULL")
               .select("set_id", F.coalesce("component", "doc_id").alias("component")))
     group = F.coalesce("component", "doc_id")
