@@ -34,6 +34,16 @@ LINE_CHECK_TYPE = T.StructType([
 REASONS = ("blank", "not_json", "not_object", "missing_field", "bad_type")
 
 
+def _integer(digits: str) -> int:
+    """``int(digits)``; beyond 64 bits any value that is out of range as well."""
+    return int(digits[:20])
+
+
+def _is_text(value) -> bool:
+    """A string that UTF-8 can hold; escapes can spell half of a surrogate pair, which it can't."""
+    return isinstance(value, str) and not any("\ud800" <= c <= "\udfff" for c in value)
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not a JSON literal: {name}")
 
@@ -47,8 +57,8 @@ def classify_line(line: str | None) -> tuple:
     if not text:
         return ("blank", None, None, None, None)
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
+        obj = json.loads(text, parse_constant=_reject_constant, parse_int=_integer)
+    except (ValueError, RecursionError):
         return ("not_json", None, None, None, None)
     if not isinstance(obj, dict):
         return ("not_object", None, None, None, None)
@@ -56,41 +66,49 @@ def classify_line(line: str | None) -> tuple:
     if any(obj.get(k) is None for k in fields):
         return ("missing_field", None, None, None, None)
     att = obj["loginattempt"]
-    if (any(not isinstance(obj[k], str) for k in REQUIRED_TEXT_FIELDS)
+    if (any(not _is_text(obj[k]) for k in REQUIRED_TEXT_FIELDS)
             or isinstance(att, bool) or not isinstance(att, int) or not INT_MIN <= att <= INT_MAX):
         return ("bad_type", None, None, None, None)
     return (None, obj["username"], obj["ipadress"], att, obj["timestamp"])
 
 
 @F.pandas_udf(LINE_CHECK_TYPE)
-def check_login_line(lines: pd.Series) -> pd.DataFrame:
+def _check_login_line(lines: pd.Series) -> pd.DataFrame:
     rows = [classify_line(x) for x in lines]
     out = pd.DataFrame(rows, columns=[f.name for f in LINE_CHECK_TYPE.fields])
     out["loginattempt"] = out["loginattempt"].astype("Int32")
     return out
 
 
+# Filters on the result must not be pushed below it, or every line is checked twice.
+check_login_line = _check_login_line.asNondeterministic()
+
 # Ship the line checker to Python workers by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def decode_login_value(value: Column) -> dict[str, Column]:
     """Typed columns of a JSON window value; see ``changelog_decode`` for the rules."""
-    v = F.try_parse_json(value)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows a first value; in brackets, anything after it is an error or a second element.
+    v = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    is_object = F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+                           & F.try_variant_get(v, "$[1]", "variant").isNull() & F.rtrim(value).endswith("}"), F.lit(False))
     is_delete = value.isNull()
     is_corrupt = ~is_delete & ~is_object
 
-    def field(path: str, typ: str) -> Column:
-        return F.when(is_object, F.try_variant_get(v, path, typ))
+    def field(name: str, typ: str, kind: str) -> Column:
+        """The field's value if it has the right JSON type."""
+        path = f"$[0].{name}"
+        typed = F.schema_of_variant(F.try_variant_get(v, path, "variant")) == kind
+        return F.when(is_object & typed, F.try_variant_get(v, path, typ))
 
     return {
         "is_delete": is_delete,
         "is_corrupt": is_corrupt,
-        "value_username": field("$.username", "string"),
-        "ipadress": field("$.ipadress", "string"),
-        "loginattempt": F.when(is_object, F.coalesce(F.try_variant_get(v, "$.loginattempt", "bigint"), F.lit(0).cast("long"))),
-        "timestamp": field("$.timestamp", "string"),
+        "value_username": field("username", "string", "STRING"),
+        "ipadress": field("ipadress", "string", "STRING"),
+        "loginattempt": F.when(is_object, F.coalesce(field("loginattempt", "bigint", "BIGINT"), F.lit(0).cast("long"))),
+        "timestamp": field("timestamp", "string", "STRING"),
     }
 
 

@@ -77,10 +77,13 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
         probs = [i / n_buckets for i in range(1, n_buckets)]
         cuts = sorted(set(stats_src.approxQuantile("_bkey", probs, min(0.01, 1.0 / n_buckets))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d", handleInvalid="keep")
     # One shuffle by (clock, bucket); the bucket maxima and the running max both read it.
-    bucketed = (bucketizer.transform(rows.withColumn("_bkey", key.cast("double")))
-                .withColumn("_bucket", F.col("_bucket_d").cast("long")).drop("_bkey", "_bucket_d")
+    keyed = rows.withColumn("_bkey", key.cast("double"))
+    if cuts:
+        keyed = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
+    else:
+        keyed = keyed.withColumn("_bucket_d", F.lit(0.0))
+    bucketed = (keyed.withColumn("_bucket", F.col("_bucket_d").cast("long")).drop("_bkey", "_bucket_d")
                 .repartition(clock_col, "_bucket"))
 
     bmax = bucketed.groupBy(clock_col, "_bucket").agg(F.max(time_col).alias("_bmax"))

@@ -31,20 +31,30 @@ def _value_aggs(order: str = "seq"):
 
 def hopping_totals(rows: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int = HOP_ADVANCE_MS) -> DataFrame:
     """Windows ``[k * advance, k * advance + size)`` containing each row (one or more per row)."""
+    return hops_with_arrival(rows, size_ms, advance_ms).drop("last_seq")
+
+
+def hops_with_arrival(rows: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int = HOP_ADVANCE_MS) -> DataFrame:
+    """As ``hopping_totals``, with the ``seq`` of the last arrival, by which totals can be merged."""
     t = F.col("event_ms")
     newest = t - F.pmod(t, F.lit(advance_ms))
     n = math.ceil(size_ms / advance_ms)
     starts = F.array(*[newest - F.lit(i * advance_ms) for i in range(n)])
     exploded = (rows.withColumn("window_start_ms", F.explode(starts))
                 .where(F.col("window_start_ms") + F.lit(size_ms) > t))
-    return (exploded.groupBy("username", "window_start_ms").agg(*_value_aggs())
+    return (exploded.groupBy("username", "window_start_ms").agg(*_value_aggs(), F.max("seq").alias("last_seq"))
             .select("username", "window_start_ms",
                     (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-                    "failattemptCount", "_last.ipAddress", "_last.timestamp"))
+                    "failattemptCount", "_last.ipAddress", "_last.timestamp", "last_seq"))
 
 
 def session_totals(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Sessions: a user's rows linked by steps of at most ``gap_ms``; bounds are first and last event."""
+    return sessions_with_arrival(rows, gap_ms, chunk_ms).drop("last_seq")
+
+
+def sessions_with_arrival(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """As ``session_totals``, with the ``seq`` of the last arrival, by which sessions can be merged."""
     t = F.col("event_ms")
     chunked = rows.withColumn("_chunk", F.floor(t / F.lit(chunk_ms)).cast("long"))
     in_chunk = Window.partitionBy("username", "_chunk").orderBy("event_ms", "seq")
@@ -67,9 +77,9 @@ def session_totals(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int
     start = F.coalesce(F.col("_run_start"), F.when(F.col("_first_start"), F.col("_min")), F.col("_carried"))
     return (joined.withColumn("session_start_ms", start)
             .groupBy("username", "session_start_ms")
-            .agg(F.max("event_ms").alias("session_end_ms"), *_value_aggs())
+            .agg(F.max("event_ms").alias("session_end_ms"), *_value_aggs(), F.max("seq").alias("last_seq"))
             .select("username", "session_start_ms", "session_end_ms", "failattemptCount", "n_rows",
-                    "_last.ipAddress", "_last.timestamp"))
+                    "_last.ipAddress", "_last.timestamp", "last_seq"))
 
 
 def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:

@@ -12,13 +12,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     The cluster names it with ``spark.checkpoint.dir``; when the session has
-    none (a local test run), a private folder is created and registered.
+    none, a local run gets a private folder; on a cluster that is an error,
+    because executors would each write to a disk of their own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if root is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="signinwin-ckpt-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a file stream over ``data_dir``: every new ``{name}*.parquet`` file is new input."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """The table as a file stream: new files ``{name}*.parquet``, and new files in folders of such names, are new input."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

@@ -18,6 +18,7 @@ from ..operators import joins, lookups, windows
 from ..session import default_parallelism, run_dir
 from ..sources import changelog, frames, lines, logins, sinks
 from ..sources.tables import read_table, stream_table
+from . import sessions
 from .batches import BatchFolder, latest_per_key, run_sink_to_end, run_to_end
 from .exact import ExactWindowJob
 
@@ -260,51 +261,53 @@ def stream_native_totals(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(f"{root}/sink")
 
 
-def _upsert_stream(spark: SparkSession, agg: DataFrame, root: str, schema: str) -> BatchFolder:
-    out = BatchFolder(f"{root}/sink", schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        out.write(batch, batch_id)
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(process)
-         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return out
-
-
 HOPPING = ("username STRING, window_start_ms BIGINT, window_end_ms BIGINT, failattemptCount BIGINT, "
-           "ipAddress STRING, timestamp STRING")
+           "ipAddress STRING, timestamp STRING, last_seq BIGINT")
 
 
 def stream_hopping_totals(spark: SparkSession, data_dir: str, root: str | None = None,
                           source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                          size_ms: int = windows.HOP_SIZE_MS, advance_ms: int = windows.HOP_ADVANCE_MS,
-                          allowed_lateness: str = "1 day") -> DataFrame:
-    """Hopping totals upserted per micro-batch; the sink keeps every window's latest value."""
+                          size_ms: int = windows.HOP_SIZE_MS, advance_ms: int = windows.HOP_ADVANCE_MS) -> DataFrame:
+    """Hopping totals upserted per micro-batch; the sink keeps every window's latest value.
+
+    A batch's totals are added to the stored ones of the same windows, so no row
+    is ever too late.
+    """
     root = _setup(spark, "stream_hopping_totals", root)
-    rows = _valid_stream(spark, source_dir or data_dir, max_files_per_trigger)
-    last = F.max_by(F.struct(F.col("ipadress").alias("ipAddress"), "timestamp"), "seq")
-    agg = (rows.withWatermark("event_time", allowed_lateness)
-           .groupBy("username", F.window("event_time", f"{size_ms} milliseconds",
-                                         f"{advance_ms} milliseconds").alias("w"))
-           .agg(F.sum(F.col("loginattempt").cast("long")).alias("failattemptCount"), last.alias("_last"))
-           .select("username", F.unix_millis(F.col("w.start")).alias("window_start_ms"),
-                   F.unix_millis(F.col("w.end")).alias("window_end_ms"), "failattemptCount",
-                   "_last.ipAddress", "_last.timestamp"))
-    out = _upsert_stream(spark, agg, root, HOPPING)
-    return latest_per_key(out.read(spark), ["username", "window_start_ms"])
+    out = BatchFolder(f"{root}/sink", HOPPING)
+    keys = ["username", "window_start_ms"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = windows.hops_with_arrival(_spread(batch), size_ms, advance_ms)
+        old = latest_per_key(out.read(spark).where(F.col("batch_id") < batch_id), keys)
+        both = new.unionByName(old.join(new.select(*keys), keys, "left_semi"))
+        last = F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last")
+        out.write(both.groupBy(*keys, "window_end_ms")
+                  .agg(F.sum("failattemptCount").alias("failattemptCount"), last, F.max("last_seq").alias("last_seq"))
+                  .select(*keys, "window_end_ms", "failattemptCount", "_last.ipAddress", "_last.timestamp", "last_seq"),
+                  batch_id)
+
+    run_to_end(_valid_stream(spark, source_dir or data_dir, max_files_per_trigger), process, f"{root}/checkpoint")
+    return latest_per_key(out.read(spark), keys).drop("last_seq")
 
 
 def stream_session_totals(spark: SparkSession, data_dir: str, root: str | None = None,
                           source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                          gap_ms: int = windows.SESSION_GAP_MS, allowed_lateness: str = "1 day") -> DataFrame:
-    """Session totals kept current per micro-batch; sessions merged by a later row replace their parts."""
-    from .sessions import OPS_SCHEMA, resolve_sessions, session_ops
+                          gap_ms: int = windows.SESSION_GAP_MS) -> DataFrame:
+    """Session totals kept current per micro-batch; sessions merged by a later row replace their parts.
+
+    However late a row is, it joins or bridges the stored sessions around it.
+    """
     root = _setup(spark, "stream_session_totals", root)
-    rows = _valid_stream(spark, source_dir or data_dir, max_files_per_trigger)
-    out = _upsert_stream(spark, session_ops(rows, gap_ms, allowed_lateness), root, OPS_SCHEMA)
-    return resolve_sessions(out.read(spark)).select(
-        "username", "session_start_ms", "session_end_ms", "failattemptCount", "n_rows", "ipAddress", "timestamp")
+    out = BatchFolder(f"{root}/sink", sessions.OPS_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = windows.sessions_with_arrival(_spread(batch), gap_ms)
+        old = sessions.resolve_sessions(out.read(spark).where(F.col("batch_id") < batch_id))
+        out.write(sessions.session_ops(old, new, gap_ms), batch_id)
+
+    run_to_end(_valid_stream(spark, source_dir or data_dir, max_files_per_trigger), process, f"{root}/checkpoint")
+    return sessions.resolve_sessions(out.read(spark)).drop("last_seq")
 
 
 def stream_windowed_join(spark: SparkSession, data_dir: str, root: str | None = None,

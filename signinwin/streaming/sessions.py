@@ -1,92 +1,45 @@
-"""Session totals as a stream, with merged sessions replacing their parts.
+"""Sessions kept current across micro-batches.
 
-Spark's native session windows cannot run in update mode, and append mode
-only emits a session after the watermark passes it.  This operator keeps each
-user's recent sessions in ``applyInPandasWithState`` and, per micro-batch,
-emits an ``upsert`` for every new or changed session and a ``delete`` for
-every session that a new row merged into another one.  Sessions that end
-before the watermark (less the gap) can no longer change and leave the state.
+Every batch's sessions are merged with the stored ones of the same users. The sink
+is a log of upserts and deletes per batch, so a retried batch is harmless.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OPS_SCHEMA = ("username STRING, op STRING, session_start_ms BIGINT, session_end_ms BIGINT, "
-              "failattemptCount BIGINT, n_rows BIGINT, ipAddress STRING, timestamp STRING")
-STATE_SCHEMA = "sessions STRING"
-
-
-def merge_sessions(sessions: list[list], rows: pd.DataFrame, gap_ms: int) -> list[list]:
-    """Merge point rows into sessions ``[start, end, total, n, last_seq, ip, ts]`` (gap inclusive)."""
-    items = [list(s) for s in sessions]
-    for r in rows.itertuples(index=False):
-        items.append([int(r.event_ms), int(r.event_ms), int(r.loginattempt), 1, int(r.seq), r.ipadress, r.timestamp])
-    items.sort(key=lambda s: (s[0], s[1]))
-    merged: list[list] = []
-    for s in items:
-        if merged and s[0] - merged[-1][1] <= gap_ms:
-            m = merged[-1]
-            m[1] = max(m[1], s[1])
-            m[2] += s[2]
-            m[3] += s[3]
-            if s[4] > m[4]:
-                m[4], m[5], m[6] = s[4], s[5], s[6]
-        else:
-            merged.append(list(s))
-    return merged
+              "failattemptCount BIGINT, n_rows BIGINT, ipAddress STRING, timestamp STRING, last_seq BIGINT")
+KEYS = ["username", "session_start_ms"]
 
 
-def session_updates(gap_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        old = json.loads(state.get[0]) if state.exists else []
-        rows = pd.concat(list(batches), ignore_index=True)
-        new = merge_sessions(old, rows, gap_ms)
-        old_by_start = {s[0]: s for s in old}
-        new_starts = {s[0] for s in new}
-        out = []
-        for s in new:
-            if old_by_start.get(s[0]) != s:
-                out.append((user, "upsert", s[0], s[1], s[2], s[3], s[5], s[6]))
-        for start, s in old_by_start.items():
-            if start not in new_starts:
-                out.append((user, "delete", start, s[1], None, None, None, None))
-        watermark = state.getCurrentWatermarkMs()
-        keep = [s for s in new if watermark <= 0 or s[1] + gap_ms >= watermark]
-        if keep:
-            state.update((json.dumps(keep),))
-        else:
-            state.remove()
-        yield pd.DataFrame(out, columns=["username", "op", "session_start_ms", "session_end_ms",
-                                         "failattemptCount", "n_rows", "ipAddress", "timestamp"])
-    return update
+def merge_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Join a user's sessions that are at most ``gap_ms`` apart."""
+    earlier = Window.partitionBy("username").orderBy("session_start_ms", "session_end_ms")
+    reached = F.max("session_end_ms").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("_first", F.coalesce(F.col("session_start_ms") - reached > gap_ms, F.lit(True)))
+    marked = marked.withColumn("_run", F.count_if("_first").over(
+        earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (marked.groupBy("username", "_run")
+            .agg(F.min("session_start_ms").alias("session_start_ms"), F.max("session_end_ms").alias("session_end_ms"),
+                 F.sum("failattemptCount").alias("failattemptCount"), F.sum("n_rows").alias("n_rows"),
+                 F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last"), F.max("last_seq").alias("last_seq"))
+            .select(*KEYS, "session_end_ms", "failattemptCount", "n_rows", "_last.ipAddress", "_last.timestamp", "last_seq"))
 
 
-def session_ops(rows: DataFrame, gap_ms: int, allowed_lateness: str) -> DataFrame:
-    """Stream of session upserts and deletes per user."""
-    return (rows.withWatermark("event_time", allowed_lateness)
-            .select("username", "event_ms", "event_time", "seq", "loginattempt", "ipadress", "timestamp")
-            .groupBy("username")
-            .applyInPandasWithState(session_updates(gap_ms), OPS_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
+def session_ops(stored: DataFrame, new: DataFrame, gap_ms: int) -> DataFrame:
+    """Upserts of the sessions that ``new`` ones change or start, and deletes of those they swallow."""
+    touched = stored.join(new.select("username").distinct(), "username", "left_semi")
+    merged = merge_sessions(touched.unionByName(new), gap_ms)
+    changed = merged.join(touched.select(*KEYS, "n_rows"), [*KEYS, "n_rows"], "left_anti")
+    gone = touched.join(merged, KEYS, "left_anti")
+    return changed.withColumn("op", F.lit("upsert")).unionByName(gone.withColumn("op", F.lit("delete")))
 
 
 def resolve_sessions(ops: DataFrame) -> DataFrame:
     """Current sessions: the latest op per (user, start), keeping upserts."""
-    cols = ["op", "session_end_ms", "failattemptCount", "n_rows", "ipAddress", "timestamp"]
-    latest = (ops.groupBy("username", "session_start_ms")
-              .agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-              .select("username", "session_start_ms", *[F.col(f"_v.{c}").alias(c) for c in cols]))
+    cols = ["op", "session_end_ms", "failattemptCount", "n_rows", "ipAddress", "timestamp", "last_seq"]
+    latest = (ops.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
+              .select(*KEYS, *[F.col(f"_v.{c}").alias(c) for c in cols]))
     return latest.where(F.col("op") == "upsert").drop("op")
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

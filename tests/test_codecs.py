@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from signinwin.functions.avro import encode_login_frame, read_login_body
-from signinwin.functions.jsonrec import classify_line
+from signinwin.functions.jsonrec import check_login_line, classify_line, decode_login_value
+from signinwin.operators import lookups
 from signinwin.sources import frames
 
 LOGIN_REGISTRY = [(1, "login-value", 1, "{}"), (5, "audit-value", 1, "{}")]
@@ -74,3 +75,28 @@ def test_line_reasons():
     }
     for line, reason in reasons.items():
         assert classify_line(line)[0] == reason, line
+
+
+# Made-up hostile lines and values.
+def test_hostile_lines_are_rejected_not_fatal(spark):
+    good = '"ipadress":"a","timestamp":"t"'
+    lines = ['{"username":"\\ud83d","loginattempt":1,%s}' % good, "[" * 100_000, '{"username":"u","loginattempt":%s,%s}' % (
+        "9" * 5000, good), '{"username":"u","loginattempt":1,%s}' % good]
+    df = spark.createDataFrame([(x,) for x in lines], "line STRING")
+    assert [r[0] for r in df.select(check_login_line("line")["reason"]).collect()] == ["bad_type", "not_json", "bad_type", None]
+
+
+def test_window_values_are_one_object_with_typed_fields(spark):
+    values = ['{"username":"u","loginattempt":7} x', '{"username":"u"} {"username":"v"}', '{"username":5,"loginattempt":"7"}',
+              ' {"username":"u","loginattempt":7} ', "[]", None]
+    df = spark.createDataFrame([(x,) for x in values], "value STRING")
+    cols = decode_login_value(F.col("value"))
+    rows = [tuple(r) for r in df.select(*[cols[c] for c in ("is_corrupt", "value_username", "loginattempt")]).collect()]
+    assert rows == [(True, None, None), (True, None, None), (False, None, 0), (False, "u", 7), (True, None, None),
+                    (False, None, None)]
+
+
+def test_exports_keep_null_addresses(spark):
+    table = spark.createDataFrame([("u", 0, 2, None)], "username STRING, window_start_ms BIGINT, failattemptCount BIGINT, ipAddress STRING")
+    assert lookups.json_export(table).first()["windows"] == '[{"username":"u","failattemptCount":2,"ipAddress":null}]'
+    assert lookups.text_lines(table).first()["line"] == "LoginFailCount(u,2,)"

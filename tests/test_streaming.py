@@ -1,15 +1,23 @@
 import os
+import shutil
 import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from signinwin.operators import windows
 from signinwin.plans import frames as frame_jobs
 from signinwin.plans import logins as login_jobs
 from signinwin.sources import changelog
+from signinwin.sources.logins import valid_logins
 from signinwin.sources.tables import read_table
 from signinwin.streaming import jobs
+from signinwin.streaming.exact import ExactWindowJob
+
+from .helpers import login_rows
 
 
 def split_table(src_dir: str, name: str, order: list[str], parts: int, dest: str, first: int = 0, last=None,
@@ -107,3 +115,36 @@ def test_frame_landing_survives_restart(spark, tiny_dir):
     assert rows(landed, order) == rows(decoded, order)
     quarantined = spark.read.parquet(f"{root}/quarantine").select(*order)
     assert quarantined.count() + landed.count() == read_table(spark, tiny_dir, "login_frames").count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny_dir, tmp_path):
+    spark.read.parquet(f"{tiny_dir}/login_events.parquet").repartition(3).write.parquet(str(tmp_path / "login_events.parquet"))
+    got = jobs.stream_exact_totals(spark, tiny_dir, source_dir=str(tmp_path))
+    assert got.count() == login_jobs.final_totals(spark, tiny_dir).count() > 0
+
+
+def test_rows_days_late_still_count(spark, tmp_path):
+    day = 86_400_000
+    batches = [[(1, "u", "a", 0), (2, "u", "b", 9_000)], [(3, "u", "c", 3 * day)], [(4, "u", "d", 4_500)]]
+    whole = login_rows(spark, [r for b in batches for r in b])
+    src, roots = tmp_path / "in", [str(tmp_path / "hop"), str(tmp_path / "session")]
+    for i, b in enumerate(batches):
+        part = str(tmp_path / f"part{i}")
+        login_rows(spark, b).coalesce(1).write.parquet(part)
+        (file,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        src.mkdir(exist_ok=True)
+        shutil.copy(os.path.join(part, file), src / f"login_events-{i}.parquet")
+        # Every file arrives after a restart.
+        hop = jobs.stream_hopping_totals(spark, "", root=roots[0], source_dir=str(src))
+        session = jobs.stream_session_totals(spark, "", root=roots[1], source_dir=str(src))
+    valid = valid_logins(whole)
+    assert {tuple(r) for r in hop.collect()} == {tuple(r) for r in windows.hopping_totals(valid).collect()}
+    found = {tuple(r) for r in session.collect()}
+    assert found == {tuple(r) for r in windows.session_totals(valid).collect()}
+    assert sorted(r[3] for r in found) == [1, 3]  # the late row joins the first two attempts
+
+
+def test_missing_state_stops_a_stream(spark, tmp_path):
+    job = ExactWindowJob(str(tmp_path), ["seq"], "stream_partition")
+    with pytest.raises(AnalysisException):
+        job.process(valid_logins(login_rows(spark, [(1, "u", "a", 0)])), 5)
