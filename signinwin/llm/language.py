@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +37,13 @@ SCHEMA = "doc_id BIGINT, lang_pred STRING, score DOUBLE, bits DOUBLE, n_letters
 class LanguageModel:
     """Automata of all languages in one transition table.
 
-    ``moves[state, code]`` is the next state. Where the phrase ends there, it is
+    ``alphabet`` has the code of every code point: 0 for all but letters, 1 for
+    letters outside the sample. ``moves[state, code]`` is the next state. Where the phrase ends there, it is
     ``~next``, next being the state after starting anew with that character.
     """
 
     languages: list[str]
-    codes: dict[str, int]
+    alphabet: np.ndarray
     moves: np.ndarray
     roots: np.ndarray
     phrase_bits: np.ndarray
@@ -109,7 +110,7 @@ def build_model(samples: dict[str, str], max_letters: int = 62) -> LanguageModel
         roots.append(at)
         bits.append(np.log2(max(2, len(sequence))))
         at += len(moves)
-    return LanguageModel(languages, codes, np.concatenate(tables) if tables else np.zeros((0, width), np.int32),
+    return LanguageModel(languages, _alphabet(codes), np.concatenate(tables) if tables else np.zeros((0, width), np.int32),
                          np.array(roots, np.int32), np.array(bits))
 
 
@@ -138,10 +139,7 @@ def learn(docs: DataFrame, where: Column, chars_per_language: int = 32_000, docs
     return build_model(samples)
 
 
-@cache
-def _alphabet(letters: tuple[tuple[str, int], ...]) -> np.ndarray:
-    """Code of every code point: its letter's number, 1 for other letters, 0 for the rest."""
-    codes = dict(letters)
+def _alphabet(codes: dict[str, int]) -> np.ndarray:
     table = np.zeros(0x110000, np.uint8)
     for i in range(0x110000):
         c = chr(i)
@@ -199,14 +197,13 @@ def _judge(texts: list[np.ndarray], model: LanguageModel) -> list[tuple[str, flo
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    m: LanguageModel = model.value
-    alphabet = _alphabet(tuple(sorted(m.codes.items())))
+    m = LanguageModel(**model.value)
     for batch in batches:
         rows: list[tuple] = []
         group: list[np.ndarray] = []
         size = 0
         for text in batch.column("text"):
-            group.append(_encode(text.as_py() or "", alphabet))
+            group.append(_encode(text.as_py() or "", m.alphabet))
             size += len(group[-1])
             if size >= AT_ONCE:
                 rows += _judge(group, m)
@@ -227,7 +224,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     0, as does everything if no language was learned. Equal bits go to the first
     language by name. ``n_phrases`` are the winner's phrases.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(vars(model))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_predict, model=sent), SCHEMA)
 
 
@@ -252,5 +249,5 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, phrase_chars: fl
     explains: their phrases average under ``phrase_chars`` letters.
     """
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema])
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(vars(model))
     return docs.mapInArrow(partial(_keep_known, model=sent, phrase_chars=phrase_chars), schema)

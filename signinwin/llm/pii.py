@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -37,7 +37,6 @@ _LOGIN = re.compile(r"([^\s/?#@]+)@[A-Za-z0-9\[]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
-@cache
 def _anchors() -> ahocorasick.Automaton:
     a = ahocorasick.Automaton()
     for cue in ("@", "+", *"0123456789"):
@@ -67,12 +66,12 @@ def _iban(number: str) -> bool:
     return 15 <= len(s) <= 34 and int("".join(str(int(c, 36)) for c in s)) % 97 == 1
 
 
-def find_pii(text: str) -> tuple[list[Span], list[Span]]:
+def find_pii(text: str, anchors: ahocorasick.Automaton | None = None) -> tuple[list[Span], list[Span]]:
     """The spans of the base kinds, and those of the other kinds."""
     base: list[Span] = []
     more: list[Span] = []
     email_end = ip_end = card_end = phone_end = iban_end = login_end = 0
-    for last, cue in _anchors().iter(text):
+    for last, cue in (anchors or _anchors()).iter(text):
         if cue == "0":
             # A digit inside a run that was already tried can't start a longer match.
             inside = last > 0 and text[last - 1] in _DIGITS
@@ -118,7 +117,7 @@ def find_pii(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return span_columns(batches, find_pii, BASE, KINDS)
+    return span_columns(batches, partial(find_pii, anchors=_anchors()), BASE, KINDS)
 
 
 def pii_spans(docs: DataFrame) -> DataFrame:
@@ -130,9 +129,9 @@ def pii_spans(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan, span_schema(BASE))
 
 
-def redact(text: str) -> str:
+def redact(text: str, anchors: ahocorasick.Automaton | None = None) -> str:
     """``text`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
-    base, more = find_pii(text)
+    base, more = find_pii(text, anchors)
     out, at = [], 0
     for start, end, kind in sorted(base + more, key=lambda s: (s[0], -s[1])):
         if start >= at:
@@ -142,9 +141,10 @@ def redact(text: str) -> str:
 
 
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    anchors = _anchors()
     for batch in batches:
         i = batch.schema.get_field_index("text")
-        texts = [None if t is None else redact(t) for t in (x.as_py() for x in batch.column(i))]
+        texts = [None if t is None else redact(t, anchors) for t in (x.as_py() for x in batch.column(i))]
         yield batch.set_column(i, batch.schema.field(i), pa.array(texts, batch.schema.field(i).type))
 
 

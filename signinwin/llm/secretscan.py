@@ -175,7 +175,7 @@ def find_secrets(text: str, model: ChainModel | None) -> tuple[list[Span], list[
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    return span_columns(batches, partial(find_secrets, model=model.value), BASE, KINDS)
+    return span_columns(batches, partial(find_secrets, model=model.value and ChainModel(**model.value)), BASE, KINDS)
 
 
 def secret_spans(docs: DataFrame, model: ChainModel | None) -> DataFrame:
@@ -185,5 +185,5 @@ def secret_spans(docs: DataFrame, model: ChainModel | None) -> DataFrame:
     (a long lower-case hexadecimal number) and ``crf`` (found by the model alone).
     Null and empty texts have no spans; without a model there are only patterns.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(model and vars(model))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_scan, model=sent), span_schema(BASE))
