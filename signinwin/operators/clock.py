@@ -107,6 +107,6 @@ def with_stream_time(rows: DataFrame, order_cols: list[str], clock_col: str,
     return Clocked(out, clocks, n_clocks)
 
 
-def small_broadcast(df: DataFrame, bound_rows: int) -> DataFrame:
+def small_broadcast(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_TABLE_ROWS) -> DataFrame:
     """Broadcast ``df`` when its measured row bound is small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if bound_rows <= BROADCAST_TABLE_ROWS else df
+    return F.broadcast(df) if bound_rows <= max_rows else df

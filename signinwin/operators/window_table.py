@@ -9,20 +9,16 @@ once its clock's stream time reaches ``end + grace``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import GRACE_MS, WINDOW_MS
 from .clock import small_broadcast
-from .grace import judge_arrivals
+from .closing import accept_arrivals, arrival_order
 
 TABLE_COLUMNS = ["username", "window_start_ms", "window_end_ms", "failattemptCount", "ipAddress", "timestamp"]
 
 
-def arrival_order(order_cols: list[str]) -> Column:
-    return F.col(order_cols[0]) if len(order_cols) == 1 else F.struct(*order_cols)
-
-
 def aggregate_windows(accepted: DataFrame, order_cols: list[str], clock_col: str,
                       window_ms: int = WINDOW_MS, keys=("username", "window_start_ms")) -> DataFrame:
     """Sum and last arrival per (user, window) over accepted rows."""
@@ -53,25 +49,35 @@ def with_finality(windows: DataFrame, clocks: DataFrame, clock_col: str, grace_m
 
 
 def build_window_table(valid: DataFrame, order_cols: list[str] = ("seq",), clock_col: str = "stream_partition",
-                       window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS,
-                       bucket_key: Column | None = None,
-                       stats_rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                       window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS) -> tuple[DataFrame, DataFrame]:
     """Window table (with ``is_final`` and the clock column) and the final clocks."""
     order_cols = list(order_cols)
-    judged = judge_arrivals(valid, order_cols, clock_col, window_ms, grace_ms, bucket_key=bucket_key,
-                            stats_rows=stats_rows)
+    judged = accept_arrivals(valid, order_cols, [clock_col], window_ms, grace_ms)
     windows = aggregate_windows(judged.rows.where("accepted"), order_cols, clock_col, window_ms)
-    return with_finality(windows, judged.clocks, clock_col, grace_ms, judged.n_clocks), judged.clocks
+    return with_finality(windows, judged.clocks, clock_col, grace_ms, judged.clock_bound), judged.clocks
 
 
-def running_totals(judged_rows: DataFrame) -> DataFrame:
-    """The window value after each accepted arrival."""
-    upto = (Window.partitionBy("username", "window_start_ms").orderBy("seq")
+def running_totals(judged_rows: DataFrame, stretch: int = 1_000_000) -> DataFrame:
+    """The window value after each accepted arrival.
+
+    A window's rows are summed in stretches of ``stretch`` arrivals, so that one
+    busy user's window spreads over tasks; each stretch starts from the total of
+    those before it.
+    """
+    rows = (judged_rows.where("accepted")
+            .select("seq", "username", "window_start_ms", F.col("loginattempt").cast("long").alias("weight"),
+                    F.col("ipadress").alias("ipAddress"), "timestamp",
+                    F.floor(F.col("seq") / F.lit(stretch)).alias("stretch")))
+    keys = ["username", "window_start_ms"]
+    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*keys, "stretch").agg(F.sum("weight").alias("weight"))
+               .select(*keys, "stretch", F.sum("weight").over(earlier).alias("carried"))
+               .where(F.col("carried").isNotNull()))
+    upto = (Window.partitionBy(*keys, "stretch").orderBy("seq")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (judged_rows.where("accepted")
-            .select("seq", "username", "window_start_ms",
-                    F.sum(F.col("loginattempt").cast("long")).over(upto).alias("failattemptCount"),
-                    F.col("ipadress").alias("ipAddress"), "timestamp"))
+    return (rows.join(carried, [*keys, "stretch"], "left")
+            .select("seq", *keys, (F.sum("weight").over(upto) + F.coalesce("carried", F.lit(0)))
+                    .alias("failattemptCount"), "ipAddress", "timestamp"))
 
 
 def retained(table: DataFrame, clocks: DataFrame, clock_col: str, retention_ms: int) -> DataFrame:
@@ -95,8 +101,7 @@ def merge_batch(table: DataFrame, clocks: DataFrame, batch_valid: DataFrame,
     clock_col = "stream_partition"
     applied = clocks.agg(F.max("applied_seq")).first()[0]
     batch = batch_valid if applied is None else batch_valid.where(F.col("seq") > F.lit(applied))
-    judged = judge_arrivals(batch, ["seq"], clock_col, window_ms, grace_ms,
-                            seed=clocks.select(clock_col, "stream_ms"))
+    judged = accept_arrivals(batch, ["seq"], [clock_col], window_ms, grace_ms, seed=clocks)
     delta = aggregate_windows(judged.rows.where("accepted"), ["seq"], clock_col, window_ms)
     t, d = table.alias("t"), delta.alias("d")
     has_d = F.col("d.failattemptCount").isNotNull()
@@ -111,4 +116,4 @@ def merge_batch(table: DataFrame, clocks: DataFrame, batch_valid: DataFrame,
     batch_max = batch.agg(F.max("seq")).first()[0]
     new_applied = max(x for x in (applied, batch_max, -1) if x is not None)
     new_clocks = judged.clocks.withColumn("applied_seq", F.lit(new_applied).cast("long"))
-    return with_finality(merged, new_clocks, clock_col, grace_ms, judged.n_clocks), new_clocks
+    return with_finality(merged, new_clocks, clock_col, grace_ms, judged.clock_bound), new_clocks

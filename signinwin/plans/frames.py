@@ -42,14 +42,18 @@ def decoded_valid(decoded: DataFrame) -> DataFrame:
 
 
 def final_totals_from_decoded(decoded: DataFrame) -> DataFrame:
-    table, _ = wt.build_window_table(decoded_valid(decoded), ARRIVAL, "_clock",
-                                     bucket_key=F.unix_micros(F.col("broker_time")))
+    table, _ = wt.build_window_table(decoded_valid(decoded), ARRIVAL, "_clock")
     return table.where("is_final").select(*wt.TABLE_COLUMNS)
 
 
 def frame_final_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: the closed windows the standing job emits for the archived topic."""
-    return final_totals_from_decoded(frames.decoded_frames(*_frames(spark, data_dir)))
+    """Backfill: the closed windows the standing job emits for the archived topic.
+
+    The typed rows are written first, since they are read twice and decoded only once.
+    """
+    decoded = sinks.write_parquet(frames.decoded_frames(*_frames(spark, data_dir)),
+                                  run_dir(spark, "frame_final_totals"))
+    return final_totals_from_decoded(decoded)
 
 
 def avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import GRACE_MS, RETENTION_MS, WINDOW_MS
 from ..operators import grace, joins, records, windows, window_table as wt
+from ..operators.closing import accept_arrivals
 from ..operators.stats import lower_median
 from ..session import run_dir
 from ..sources import logins, sinks
@@ -56,16 +57,14 @@ def tumbling_totals(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS
                     "failattemptCount", "n_rows", "_last.ipAddress", "_last.timestamp"))
 
 
-def _judged(spark: SparkSession, data_dir: str, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS):
-    # bucket sizing reads only seq and the clock column, without parsing timestamps
-    return grace.judge_arrivals(_valid(spark, data_dir), ["seq"], CLOCK, window_ms, grace_ms,
-                                stats_rows=_events(spark, data_dir))
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid logins with their window and whether the grace rule accepts them."""
+    return accept_arrivals(_valid(spark, data_dir), ["seq"], [CLOCK]).rows
 
 
 def window_table_with_clocks(spark: SparkSession, data_dir: str, window_ms: int = WINDOW_MS,
                              grace_ms: int = GRACE_MS) -> tuple[DataFrame, DataFrame]:
-    return wt.build_window_table(_valid(spark, data_dir), ["seq"], CLOCK, window_ms, grace_ms,
-                                 stats_rows=_events(spark, data_dir))
+    return wt.build_window_table(_valid(spark, data_dir), ["seq"], CLOCK, window_ms, grace_ms)
 
 
 def window_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +91,20 @@ def open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped by the grace rule, written to a side table."""
-    late = grace.late_rows(_judged(spark, data_dir).rows)
+    # sizing the arrival buckets reads only seq and the clock, without parsing timestamps
+    judged = grace.judge_arrivals(_valid(spark, data_dir), ["seq"], CLOCK, stats_rows=_events(spark, data_dir))
+    late = grace.late_rows(judged.rows)
     return sinks.write_parquet(late, run_dir(spark, "late_rows"))
 
 
 def late_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and window: attempts and weight kept and dropped by the grace rule."""
-    return grace.late_drop_summary(_judged(spark, data_dir).rows)
+    return grace.late_drop_summary(_judged(spark, data_dir))
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window's running total after each accepted arrival."""
-    return wt.running_totals(_judged(spark, data_dir).rows)
+    return wt.running_totals(_judged(spark, data_dir))
 
 
 def stream_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def address_fail_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client address: accepted failed attempts, distinct users targeted, user windows touched,
     and the first and last event time.  One address trying many accounts is the credential-stuffing
     pattern; the counts use accepted rows only, as the window totals do."""
-    acc = _judged(spark, data_dir).rows.where("accepted").withColumnRenamed("ipadress", "ipAddress")
+    acc = _judged(spark, data_dir).where("accepted").withColumnRenamed("ipadress", "ipAddress")
     # distinct counts as nested group-bys: every level is a hash aggregate, and the
     # hot address reaches the last level as one pre-combined row per user
     per_window = acc.groupBy("ipAddress", "username", "window_start_ms").agg(
