@@ -58,11 +58,12 @@ def closing_arrivals(valid: DataFrame, order_cols: list[str], clock_cols: list[s
 
 def accept_arrivals(valid: DataFrame, order_cols: list[str], clock_cols: list[str],
                     window_ms: int = WINDOW_MS, grace_ms: int | Column = GRACE_MS,
-                    seed: DataFrame | None = None) -> Accepted:
+                    seed: DataFrame | None = None, keep_closing: bool = False) -> Accepted:
     """Window every valid row and decide whether it is accepted.
 
     ``seed`` (clock columns, ``stream_ms``) carries stream times reached before
-    these rows. The closing table is written to the shared folder, so that it is
+    these rows. ``keep_closing`` leaves ``closed_at`` on the rows: the arrival that
+    closed their window, null while it is open. The closing table is written to the shared folder, so that it is
     computed once and its size is known before it is broadcast.
     """
     spark = valid.sparkSession
@@ -85,5 +86,5 @@ def accept_arrivals(valid: DataFrame, order_cols: list[str], clock_cols: list[st
         seed_rows = 0
     rows = (assign_window(valid, window_ms)
             .join(small_broadcast(closings, n, BROADCAST_WINDOWS), [*clock_cols, "window_start_ms"], "left")
-            .withColumn("accepted", accepted).drop("closed_at", "_before"))
-    return Accepted(rows, clocks, n + seed_rows)
+            .withColumn("accepted", accepted).drop("_before"))
+    return Accepted(rows if keep_closing else rows.drop("closed_at"), clocks, n + seed_rows)

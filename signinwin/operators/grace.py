@@ -43,10 +43,10 @@ def judge_arrivals(valid: DataFrame, order_cols: list[str], clock_col: str,
     return Judged(rows, clocked.clocks, clocked.n_clocks)
 
 
-def late_rows(judged: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
+def late_rows(judged: DataFrame, grace_ms: int = GRACE_MS, keys: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Rows dropped as late, with the stream time that closed their window and by how much."""
     return (judged.where(~F.col("accepted"))
-            .select("seq", "username", "event_ms", "window_start_ms", "stream_ms",
+            .select(*keys, "username", "event_ms", "window_start_ms", "stream_ms",
                     (F.col("stream_ms") - F.col("window_end_ms") - F.lit(grace_ms)).alias("overdue_ms"),
                     "loginattempt"))
 

@@ -80,7 +80,7 @@ def stream_exact_totals(spark: SparkSession, data_dir: str, root: str | None = N
 
 def _frames_job(root: str) -> ExactWindowJob:
     return ExactWindowJob(root, FRAME_ARRIVAL, "_clock", "INT",
-                          bucket_key=F.unix_micros(F.col("broker_time")), late_key="offset")
+                          bucket_key=F.unix_micros(F.col("broker_time")), late_keys=("partition INT", "offset BIGINT"))
 
 
 def run_frames(spark: SparkSession, data_dir: str, root: str, source_dir: str | None = None,
@@ -126,6 +126,28 @@ def stream_window_table(spark: SparkSession, data_dir: str, root: str | None = N
     return run_frames(spark, data_dir, root, source_dir, max_files_per_trigger).window_table(spark)
 
 
+def window_table_compaction(spark: SparkSession, data_dir: str, root: str | None = None,
+                            stretches: int = 3) -> DataFrame:
+    """Replay the archived topic in stretches, with the window table compacted after each.
+
+    Every stretch is a micro-batch of the standing job. The snapshot replaces the
+    stored upserts for readers; later stretches build on it.
+    """
+    root = _setup(spark, "window_table_compaction", root)
+    archive = read_table(spark, data_dir, "login_frames")
+    time = F.unix_micros("broker_time")
+    cuts = archive.select(time.cast("double").alias("t")).approxQuantile(
+        "t", [i / stretches for i in range(1, stretches)], 0.01)
+    bounds = [None, *sorted({int(c) for c in cuts}), None]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:], strict=False)):
+        part = archive if lo is None else archive.where(time >= lo)
+        part = part if hi is None else part.where(time < hi)
+        part.write.mode("overwrite").parquet(f"{root}/input/login_frames-{i}.parquet")
+        job = run_frames(spark, data_dir, root, source_dir=f"{root}/input")
+        job.compact(spark)
+    return job.window_table(spark)
+
+
 # ------------------------------------------------------------ landing
 
 def frame_landing(spark: SparkSession, data_dir: str, root: str | None = None,

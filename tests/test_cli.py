@@ -1,7 +1,9 @@
 import os
 import tempfile
 
-from signinwin.__main__ import job_table, main
+import pytest
+
+from signinwin.__main__ import job_options, job_table, main
 
 
 def test_job_table_lists_the_jobs():
@@ -10,10 +12,18 @@ def test_job_table_lists_the_jobs():
                  "stream_exact_totals", "stream_session_totals", "address_fail_totals"):
         assert name in jobs
     assert "window_table_with_clocks" not in jobs and "run_exact_logins" not in jobs
-    assert len(jobs) == 52
+    assert len(jobs) == 57
 
 
 def test_cli_writes_a_job_result(spark, tiny_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "clocks")
     main(["stream_clocks", tiny_dir, out])
     assert spark.read.parquet(out).count() >= 1
+
+
+def test_settings_become_job_parameters():
+    jobs = job_table()
+    assert job_options(jobs["lookup_user_windows"], ["username=a=b"]) == {"username": "a=b"}
+    assert job_options(jobs["tumbling_totals"], ["size_ms=5000"]) == {"size_ms": 5000}
+    with pytest.raises(ValueError):
+        job_options(jobs["tumbling_totals"], ["spark=1"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signinwin.operators import windows
 from signinwin.plans import frames as frame_jobs
 from signinwin.plans import logins as login_jobs
+from signinwin.plans import store as store_jobs
 from signinwin.sources import changelog
 from signinwin.sources.logins import valid_logins
 from signinwin.sources.tables import read_table
@@ -148,3 +149,34 @@ def test_missing_state_stops_a_stream(spark, tmp_path):
     job = ExactWindowJob(str(tmp_path), ["seq"], "stream_partition")
     with pytest.raises(AnalysisException):
         job.process(valid_logins(login_rows(spark, [(1, "u", "a", 0)])), 5)
+
+
+def test_compaction_keeps_the_window_table(spark, tiny_dir):
+    root = tempfile.mkdtemp(prefix="compact-")
+    got = jobs.window_table_compaction(spark, tiny_dir, root=root)
+    want = jobs.stream_window_table(spark, tiny_dir)
+    assert rows(got, want.columns) == rows(want, want.columns)
+    job = jobs._frames_job(root)
+    job.compact(spark)  # nothing new: no second snapshot
+    assert len(os.listdir(f"{root}/snapshots")) == 3
+    assert not any("/windows/" in f for f in job.window_table(spark).inputFiles())
+
+
+def test_lookups_read_the_maintained_table(spark):
+    job = ExactWindowJob(tempfile.mkdtemp(prefix="lookup-"), ["seq"], "stream_partition")
+    first = [(1, "ann", "a1", 0), (2, "bob", "b1", 500), (3, "ann", "a2", 900, 3)]
+    job.process(valid_logins(login_rows(spark, first)), 0)
+    stored = tempfile.mkdtemp(prefix="stored-")
+
+    def total(user, name):
+        job.window_table(spark).write.parquet(f"{stored}/{name}")
+        found = store_jobs.lookup_user_windows(spark, "", user, "2021-03-17T09:00:00Z", "2021-03-17T09:10:00Z",
+                                               table_dir=f"{stored}/{name}")
+        return [(r["failattemptCount"], r["ipAddress"]) for r in found.collect()]
+
+    assert total("ann", "before") == [(4, "a2")]
+    job.compact(spark)
+    assert total("ann", "after") == [(4, "a2")]
+    job.process(valid_logins(login_rows(spark, [(4, "ann", "a3", 950)])), 1)
+    assert total("ann", "later") == [(5, "a3")]
+    assert total("bob", "bob") == [(1, "b1")]
