@@ -138,19 +138,16 @@ def window_table_as_of(spark: SparkSession, data_dir: str, cutoff: int | None =
 
 
 def window_table_upsert(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
-    """Store the table at ``cutoff`` with its clocks, then merge the later arrivals into it (twice)."""
+    """Store the table at ``cutoff`` with its clocks, then merge the later arrivals into it."""
     c = _cutoff(spark, data_dir, cutoff)
     base = run_dir(spark, "window_table_upsert")
     valid = _valid(spark, data_dir)
     table, clocks = wt.build_window_table(valid.where(F.col("seq") <= F.lit(c)), ["seq"], CLOCK)
-    stored = sinks.write_parquet(table.select(*wt.TABLE_COLUMNS, CLOCK), f"{base}/v0/table")
-    stored_clocks = sinks.write_parquet(clocks.withColumn("applied_seq", F.lit(c).cast("long")), f"{base}/v0/clocks")
-    for version in (1, 2):  # the second merge must change nothing
-        merged, new_clocks = wt.merge_batch(stored, stored_clocks, valid)
-        stored = sinks.write_parquet(merged.select(*wt.TABLE_COLUMNS, CLOCK, "is_final"),
-                                     f"{base}/v{version}/table").drop("is_final")
-        stored_clocks = sinks.write_parquet(new_clocks, f"{base}/v{version}/clocks")
-    return wt.with_finality(stored, stored_clocks, CLOCK).select(*TABLE_COLS)
+    stored = sinks.write_parquet(table.select(*wt.TABLE_COLUMNS, CLOCK), f"{base}/before/table")
+    stored_clocks = sinks.write_parquet(clocks.withColumn("applied_seq", F.lit(c).cast("long")), f"{base}/before/clocks")
+    merged, new_clocks = wt.merge_batch(stored, stored_clocks, valid)
+    sinks.write_parquet(new_clocks, f"{base}/after/clocks")
+    return sinks.write_parquet(merged.select(*TABLE_COLS, CLOCK), f"{base}/after/table").select(*TABLE_COLS)
 
 
 def hopping_totals(spark: SparkSession, data_dir: str, size_ms: int = windows.HOP_SIZE_MS,

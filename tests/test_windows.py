@@ -123,3 +123,15 @@ def test_windowed_self_join_brute_force(spark):
     expect = {(i + 1, j + 1) for i in range(len(offsets)) for j in range(len(offsets))
               if i < j and users[i] == users[j] and abs(offsets[i] - offsets[j]) <= 5000}
     assert got == expect
+
+
+def test_merging_a_batch_again_changes_nothing(spark):
+    early = [(1, "ann", "a1", 0), (2, "bob", "b1", 500)]
+    late = [(3, "ann", "a2", 900, 3), (4, "eve", "e1", 11_000), (5, "bob", "b2", 700)]  # bob's window has closed
+    valid = logins.valid_logins(login_rows(spark, early + late))
+    table, clocks = wt.build_window_table(valid.where("seq <= 2"), ["seq"], "stream_partition")
+    once = wt.merge_batch(table, clocks.withColumn("applied_seq", F.lit(2).cast("long")), valid)
+    twice = wt.merge_batch(once[0].drop("is_final"), once[1], valid)
+    cols = ["username", "failattemptCount", "ipAddress", "is_final"]
+    want = {("ann", 4, "a2", True), ("bob", 1, "b1", True), ("eve", 1, "e1", False)}
+    assert as_set(once[0], cols) == as_set(twice[0], cols) == want
