@@ -45,9 +45,12 @@ def closing_arrivals(valid: DataFrame, order_cols: list[str], clock_cols: list[s
     # an arrival at t closes every window that starts before start(t - grace)
     firsts = (valid.groupBy(*clock_cols, start(t).alias("own"), start(t - grace).alias("reached"))
               .agg(F.min(arrival_order(order_cols)).alias("first"), F.max(t).alias("top_ms")))
-    own = firsts.select(*clock_cols, F.col("own").alias("window_start_ms"), "top_ms")
-    reached = firsts.select(*clock_cols, F.col("reached").alias("window_start_ms"), "first")
-    per_window = (own.unionByName(reached, allowMissingColumns=True)
+    # both windows of a group come from one pass over the rows
+    def none(name: str) -> Column:
+        return F.when(F.lit(False), F.col(name)).alias(name)
+    per_window = (firsts.select(*clock_cols, F.inline(F.array(
+                      F.struct(F.col("own").alias("window_start_ms"), none("first"), "top_ms"),
+                      F.struct(F.col("reached").alias("window_start_ms"), "first", none("top_ms")))))
                   .groupBy(*clock_cols, "window_start_ms")
                   .agg(F.min("first").alias("first"), F.max("top_ms").alias("top_ms")))
     newer = (Window.partitionBy(*clock_cols).orderBy(F.desc("window_start_ms"))
