@@ -9,7 +9,7 @@ once its clock's stream time reaches ``end + grace``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import GRACE_MS, WINDOW_MS
@@ -57,27 +57,36 @@ def build_window_table(valid: DataFrame, order_cols: list[str] = ("seq",), clock
     return with_finality(windows, judged.clocks, clock_col, grace_ms, judged.clock_bound), judged.clocks
 
 
-def running_totals(judged_rows: DataFrame, stretch: int = 1_000_000) -> DataFrame:
-    """The window value after each accepted arrival.
+def so_far(rows: DataFrame, order_cols: list[str], stretch: Column) -> DataFrame:
+    """Add ``total`` and ``last``: the sum of ``weight`` and the largest ``arrival`` of the rows
+    of the same user and window up to each row, those equal in ``order_cols`` included.
 
-    A window's rows are summed in stretches of ``stretch`` arrivals, so that one
-    busy user's window spreads over tasks; each stretch starts from the total of
-    those before it.
+    ``stretch`` never decreases along that order. It cuts a window into parts, so that
+    one busy user's window spreads over tasks; each part starts from what those before
+    it came to.
     """
+    keys = ["username", "window_start_ms"]
+    cut = rows.withColumn("_stretch", stretch)
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (cut.groupBy(*keys, "_stretch").agg(F.sum("weight").alias("_weight"), F.max("arrival").alias("_arrival"))
+               .select(*keys, "_stretch", F.sum("_weight").over(earlier).alias("_total"),
+                       F.max("_arrival").over(earlier).alias("_last"))
+               .where(F.col("_total").isNotNull()))
+    upto = (Window.partitionBy(*keys, "_stretch").orderBy(*order_cols)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (cut.join(carried, [*keys, "_stretch"], "left")
+            .select(*[F.col(c) for c in rows.columns],
+                    (F.sum("weight").over(upto) + F.coalesce("_total", F.lit(0))).alias("total"),
+                    F.greatest(F.max("arrival").over(upto), F.col("_last")).alias("last")))
+
+
+def running_totals(judged_rows: DataFrame, stretch: int = 1_000_000) -> DataFrame:
+    """The window value after each accepted arrival, summed in stretches of ``stretch`` arrivals."""
     rows = (judged_rows.where("accepted")
             .select("seq", "username", "window_start_ms", F.col("loginattempt").cast("long").alias("weight"),
-                    F.col("ipadress").alias("ipAddress"), "timestamp",
-                    F.floor(F.col("seq") / F.lit(stretch)).alias("stretch")))
-    keys = ["username", "window_start_ms"]
-    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy(*keys, "stretch").agg(F.sum("weight").alias("weight"))
-               .select(*keys, "stretch", F.sum("weight").over(earlier).alias("carried"))
-               .where(F.col("carried").isNotNull()))
-    upto = (Window.partitionBy(*keys, "stretch").orderBy("seq")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.join(carried, [*keys, "stretch"], "left")
-            .select("seq", *keys, (F.sum("weight").over(upto) + F.coalesce("carried", F.lit(0)))
-                    .alias("failattemptCount"), "ipAddress", "timestamp"))
+                    F.col("ipadress").alias("ipAddress"), "timestamp", F.col("seq").alias("arrival")))
+    return (so_far(rows, ["seq"], F.floor(F.col("seq") / F.lit(stretch)))
+            .select("seq", "username", "window_start_ms", F.col("total").alias("failattemptCount"), "ipAddress", "timestamp"))
 
 
 def retained(table: DataFrame, clocks: DataFrame, clock_col: str, retention_ms: int) -> DataFrame:

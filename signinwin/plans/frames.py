@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import records, window_table as wt
+from ..operators import lookups, records, window_table as wt
+from ..operators.closing import accept_arrivals
 from ..session import run_dir
 from ..sources import frames, logins, sinks
 from ..sources.tables import read_table
@@ -56,6 +57,28 @@ def frame_final_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_totals_from_decoded(decoded)
 
 
+def lookup_answers_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request answered from the standing job's window table as it stood when the request came in.
+
+    Frames and timestamps that can't be read, and requests that can't be answered, are
+    written to quarantine tables with the reason.
+    """
+    base = run_dir(spark, "lookup_answers_at_request")
+    requests = read_table(spark, data_dir, "lookup_requests")
+    lookups.request_rejects(requests).write.parquet(f"{base}/quarantine/requests")
+    read = sinks.write_parquet(frames.classify_frames(*_frames(spark, data_dir)), f"{base}/frames")
+    (read.where("reason IS NOT NULL").select("partition", "offset", "reason", "schema_id", "value")
+     .write.parquet(f"{base}/quarantine/frames"))
+    decoded = read.where("reason IS NULL").select("partition", "offset", "broker_time", *frames.LOGIN_FIELDS)
+    logins.timestamp_rejects(decoded, ("partition", "offset")).write.parquet(f"{base}/quarantine/timestamps")
+    judged = accept_arrivals(decoded_valid(decoded), ARRIVAL, ["_clock"]).rows
+    accepted = sinks.write_parquet(
+        judged.where("accepted").select("username", "window_start_ms", *ARRIVAL, "loginattempt", "ipadress"),
+        f"{base}/accepted")
+    table = sinks.write_parquet(lookups.windows_by_arrival(accepted), f"{base}/windows")
+    return lookups.answers_at_request(requests, accepted, table)
+
+
 def avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login rows encoded as framed Avro records, written to a topic folder."""
     rows = read_table(spark, data_dir, "login_events")

@@ -19,6 +19,7 @@ from ..session import default_parallelism, run_dir
 from ..sources import changelog, frames, lines, logins, sinks
 from ..sources.tables import read_table, stream_table
 from . import sessions
+from .alerts import BurstWatch
 from .batches import BatchFolder, latest_per_key, run_sink_to_end, run_to_end
 from .exact import ExactWindowJob
 
@@ -84,9 +85,10 @@ def _frames_job(root: str) -> ExactWindowJob:
 
 
 def run_frames(spark: SparkSession, data_dir: str, root: str, source_dir: str | None = None,
-               max_files_per_trigger: int | None = None) -> ExactWindowJob:
+               max_files_per_trigger: int | None = None, watch: BurstWatch | None = None) -> ExactWindowJob:
     """The standing job over the input topic: decode, quarantine, window on one clock."""
     job = _frames_job(root)
+    job.watch = watch
     registry = read_table(spark, data_dir, "schema_registry")
     src = stream_table(spark, source_dir or data_dir, "login_frames", max_files_per_trigger)
     bad_frames = BatchFolder(f"{root}/quarantine/frames", FRAME_REJECTS)
@@ -126,6 +128,16 @@ def stream_window_table(spark: SparkSession, data_dir: str, root: str | None = N
     return run_frames(spark, data_dir, root, source_dir, max_files_per_trigger).window_table(spark)
 
 
+def stream_burst_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
+                        source_dir: str | None = None, max_files_per_trigger: int | None = None,
+                        threshold: int = 5) -> DataFrame:
+    """One alert per user and window once its failed attempts reach ``threshold``, before the window closes."""
+    root = _setup(spark, "stream_burst_alerts", root)
+    watch = BurstWatch(root, threshold)
+    run_frames(spark, data_dir, root, source_dir, max_files_per_trigger, watch)
+    return watch.alerts(spark)
+
+
 def window_table_compaction(spark: SparkSession, data_dir: str, root: str | None = None,
                             stretches: int = 3) -> DataFrame:
     """Replay the archived topic in stretches, with the window table compacted after each.
