@@ -91,6 +91,9 @@ def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: in
     de-duplicated there without another shuffle.  A row near the end of its
     chunk is also copied into the next chunk, which covers both the backward
     frames of that chunk's rows and the forward windows that end inside it.
+
+    Rows of one user and millisecond are added up first, since they define the
+    same windows. So a frame has at most ``diff_ms + 1`` rows, however busy the user.
     """
     chunk_ms = max(chunk_ms, 2 * (diff_ms + 2))
     t = F.col("event_ms")
@@ -99,13 +102,16 @@ def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: in
     targets = F.array(
         F.struct(home.alias("c"), F.lit(True).alias("home")),
         F.when(offset >= chunk_ms - diff_ms - 1, F.struct((home + 1).alias("c"), F.lit(False).alias("home"))))
-    spread = (rows.select("username", "event_ms", "seq", "loginattempt", "ipadress",
-                          F.explode(F.array_compact(targets)).alias("_t"))
+    moments = rows.groupBy("username", "event_ms").agg(
+        F.sum(F.col("loginattempt").cast("long")).alias("weight"), F.count(F.lit(1)).alias("n"),
+        F.max_by("ipadress", "seq").alias("ipadress"), F.max("seq").alias("seq"))
+    spread = (moments.select("username", "event_ms", "seq", "weight", "n", "ipadress",
+                             F.explode(F.array_compact(targets)).alias("_t"))
               .select("*", F.col("_t.c").alias("_chunk"), F.col("_t.home").alias("_home")).drop("_t"))
     w = Window.partitionBy("username", "_chunk").orderBy("event_ms")
     back, fwd = w.rangeBetween(-diff_ms, 0), w.rangeBetween(1, diff_ms + 1)
-    w_sum = lambda fr: F.sum(F.col("loginattempt").cast("long")).over(fr)
-    w_cnt = lambda fr: F.count(F.lit(1)).over(fr)
+    w_sum = lambda fr: F.sum("weight").over(fr)
+    w_cnt = lambda fr: F.coalesce(F.sum("n").over(fr), F.lit(0).cast("long"))
     w_ip = lambda fr: F.max_by("ipadress", "seq").over(fr)
     framed = spread.select(
         "username", "event_ms", "_home", "_chunk",

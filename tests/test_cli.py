@@ -9,10 +9,11 @@ from signinwin.__main__ import job_options, job_table, main
 def test_job_table_lists_the_jobs():
     jobs = job_table()
     for name in ("final_totals", "window_table", "avro_decode", "jsonl_ingest", "lookup_user_windows",
-                 "stream_exact_totals", "stream_session_totals", "address_fail_totals"):
+                 "stream_exact_totals", "stream_session_totals", "address_fail_totals", "lookup_answers_at_request",
+                 "stream_burst_alerts"):
         assert name in jobs
     assert "window_table_with_clocks" not in jobs and "run_exact_logins" not in jobs
-    assert len(jobs) == 57
+    assert len(jobs) == 59
 
 
 def test_cli_writes_a_job_result(spark, tiny_dir):
