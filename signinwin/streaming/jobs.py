@@ -20,7 +20,7 @@ from ..sources import changelog, frames, lines, logins, sinks
 from ..sources.tables import read_table, stream_table
 from . import sessions
 from .alerts import BurstWatch
-from .batches import BatchFolder, latest_per_key, run_sink_to_end, run_to_end
+from .batches import BatchFolder, UpsertTable, run_sink_to_end, run_to_end
 from .exact import ExactWindowJob
 
 FRAME_ARRIVAL = ["broker_time", "partition", "offset"]
@@ -308,12 +308,12 @@ def stream_hopping_totals(spark: SparkSession, data_dir: str, root: str | None =
     is ever too late.
     """
     root = _setup(spark, "stream_hopping_totals", root)
-    out = BatchFolder(f"{root}/sink", HOPPING)
     keys = ["username", "window_start_ms"]
+    out = UpsertTable(f"{root}/sink", HOPPING, keys, f"{root}/snapshots")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = windows.hops_with_arrival(_spread(batch), size_ms, advance_ms)
-        old = latest_per_key(out.read(spark).where(F.col("batch_id") < batch_id), keys)
+        old = out.state_before(spark, batch_id)
         both = new.unionByName(old.join(new.select(*keys), keys, "left_semi"))
         last = F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last")
         out.write(both.groupBy(*keys, "window_end_ms")
@@ -322,7 +322,7 @@ def stream_hopping_totals(spark: SparkSession, data_dir: str, root: str | None =
                   batch_id)
 
     run_to_end(_valid_stream(spark, source_dir or data_dir, max_files_per_trigger), process, f"{root}/checkpoint")
-    return latest_per_key(out.read(spark), keys).drop("last_seq")
+    return out.newest(spark)[0].select(*keys, "window_end_ms", "failattemptCount", "ipAddress", "timestamp")
 
 
 def stream_session_totals(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -333,15 +333,16 @@ def stream_session_totals(spark: SparkSession, data_dir: str, root: str | None =
     However late a row is, it joins or bridges the stored sessions around it.
     """
     root = _setup(spark, "stream_session_totals", root)
-    out = BatchFolder(f"{root}/sink", sessions.OPS_SCHEMA)
+    out = UpsertTable(f"{root}/sink", sessions.OPS_SCHEMA, sessions.KEYS, f"{root}/snapshots")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = windows.sessions_with_arrival(_spread(batch), gap_ms)
-        old = sessions.resolve_sessions(out.read(spark).where(F.col("batch_id") < batch_id))
+        old = sessions.current_sessions(out.state_before(spark, batch_id))
         out.write(sessions.session_ops(old, new, gap_ms), batch_id)
 
     run_to_end(_valid_stream(spark, source_dir or data_dir, max_files_per_trigger), process, f"{root}/checkpoint")
-    return sessions.resolve_sessions(out.read(spark)).drop("last_seq")
+    return sessions.current_sessions(out.newest(spark)[0]).select(
+        *sessions.KEYS, "session_end_ms", "failattemptCount", "n_rows", "ipAddress", "timestamp")
 
 
 def stream_windowed_join(spark: SparkSession, data_dir: str, root: str | None = None,

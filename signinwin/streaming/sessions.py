@@ -37,9 +37,6 @@ def session_ops(stored: DataFrame, new: DataFrame, gap_ms: int) -> DataFrame:
     return changed.withColumn("op", F.lit("upsert")).unionByName(gone.withColumn("op", F.lit("delete")))
 
 
-def resolve_sessions(ops: DataFrame) -> DataFrame:
-    """Current sessions: the latest op per (user, start), keeping upserts."""
-    cols = ["op", "session_end_ms", "failattemptCount", "n_rows", "ipAddress", "timestamp", "last_seq"]
-    latest = (ops.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-              .select(*KEYS, *[F.col(f"_v.{c}").alias(c) for c in cols]))
-    return latest.where(F.col("op") == "upsert").drop("op")
+def current_sessions(latest_ops: DataFrame) -> DataFrame:
+    """Current sessions from the latest op per user and start."""
+    return latest_ops.where(F.col("op") == "upsert").drop("op")

@@ -1,3 +1,4 @@
+import glob
 import os
 import shutil
 import tempfile
@@ -15,6 +16,7 @@ from signinwin.plans import store as store_jobs
 from signinwin.sources import changelog
 from signinwin.sources.logins import valid_logins
 from signinwin.sources.tables import read_table
+from signinwin.streaming import batches as batch_tables
 from signinwin.streaming import jobs
 from signinwin.streaming.exact import ExactWindowJob
 
@@ -124,7 +126,9 @@ def test_streams_read_tables_stored_as_folders(spark, tiny_dir, tmp_path):
     assert got.count() == login_jobs.final_totals(spark, tiny_dir).count() > 0
 
 
-def test_rows_days_late_still_count(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 20])
+def test_rows_days_late_still_count(spark, tmp_path, monkeypatch, snapshot_every):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", snapshot_every)
     day = 86_400_000
     batches = [[(1, "u", "a", 0), (2, "u", "b", 9_000)], [(3, "u", "c", 3 * day)], [(4, "u", "d", 4_500)]]
     whole = login_rows(spark, [r for b in batches for r in b])
@@ -143,6 +147,9 @@ def test_rows_days_late_still_count(spark, tmp_path):
     found = {tuple(r) for r in session.collect()}
     assert found == {tuple(r) for r in windows.session_totals(valid).collect()}
     assert sorted(r[3] for r in found) == [1, 3]  # the late row joins the first two attempts
+    snapshots = {1: ["upto=0", "upto=1"], 2: ["upto=1"], 20: []}[snapshot_every]
+    for root in roots:
+        assert [os.path.basename(p) for p in sorted(glob.glob(f"{root}/snapshots/*"))] == snapshots
 
 
 def test_missing_state_stops_a_stream(spark, tmp_path):
