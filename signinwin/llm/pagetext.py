@@ -2,10 +2,12 @@
 
 The text of a page hangs on few tag paths from the root: paragraphs of the article
 on one, menu entries on another. Per path, length and punctuation of its text are
-added up and set against the number of its blocks: running text scores high, labels
-and links low. Scores are smoothed with those of the surrounding element, so that a
-headline counts with its article; fused with the share of text outside links; and
-paths under a share of the best one are dropped.
+added up and set against the number of its blocks, and the share of links is taken
+off: running text scores high, labels and links low. The scores only show where the
+content lies. It is the smallest element around all running text and the headline, and
+what stands in it belongs to it, short list items and table cells included. Only
+menus, blocks of links apart from running text, are left out. An ``<article>`` is
+content as a whole.
 
 What the markup itself declares not to be content (menus, footers, sidebars,
 adverts, forms, comments and so on, by tag, role or class) never competes.
@@ -49,7 +51,9 @@ class Block:
     """Text between two block boundaries."""
 
     path: tuple[str, ...]
+    nodes: tuple[int, ...]  # the elements of the path, numbered as they start
     in_article: bool
+    in_main: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -59,13 +63,13 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it starts something that isn't content
-        self.muted = self.links = self.articles = 0
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether it starts something that isn't content, number
+        self.muted = self.links = self.articles = self.mains = self.started = 0
         self.blocks: list[Block] = []
         self.fresh = True
 
     def _noisy(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _SKIPPED or tag == "header" and not self.articles:
+        if tag in _SKIPPED or tag == "header" and not self.articles + self.mains:
             return True
         if tag in ("html", "body", "main"):
             return False
@@ -85,19 +89,22 @@ class _Blocks(HTMLParser):
             if tag in _CLOSES:
                 self._close_to(*_CLOSES[tag])
         noisy = self._noisy(tag, attrs)
-        self.open.append((tag, noisy))
+        self.started += 1
+        self.open.append((tag, noisy, self.started))
         self.muted += noisy
         self.links += tag == "a"
-        self.articles += tag in ("article", "main")
+        self.articles += tag == "article"
+        self.mains += tag == "main"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def _pop(self) -> None:
-        tag, noisy = self.open.pop()
+        tag, noisy, _ = self.open.pop()
         self.muted -= noisy
         self.links -= tag == "a"
-        self.articles -= tag in ("article", "main")
+        self.articles -= tag == "article"
+        self.mains -= tag == "main"
 
     def _close_to(self, tags: set[str], scope: frozenset[str] | set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -119,33 +126,47 @@ class _Blocks(HTMLParser):
         if self.muted:
             return
         if self.fresh:
-            self.blocks.append(Block(tuple(t for t, _ in self.open if t not in _INLINE), self.articles > 0))
+            around = [(tag, node) for tag, _, node in self.open if tag not in _INLINE]
+            self.blocks.append(Block(tuple(t for t, _ in around), tuple(n for _, n in around),
+                                     self.articles > 0, self.mains > 0))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
             self.blocks[-1].linked += len(data.strip())
 
 
+def _content(blocks: list[tuple[Block, str]], threshold: float) -> list[tuple[Block, str]]:
+    """The blocks in an article, and those in the smallest element around the running text and the headline."""
+    totals: dict[tuple[str, ...], list[int]] = {}
+    for b, text in blocks:
+        for key, n in zip(range(4), (len(text), len(_PUNCTUATION.findall(text)), 1, b.linked), strict=True):
+            totals.setdefault(b.path, [0] * 4)[key] += n
+    unlinked = {path: max(0.0, 1 - linked / length) for path, (length, _, _, linked) in totals.items()}
+    score = {path: length / n * (1 + marks / n) * unlinked[path] for path, (length, marks, n, _) in totals.items()}
+    least = threshold * max(score.values(), default=0.0)
+    running = [b for b, _ in blocks if score[b.path] >= least and score[b.path] > 0]
+    around = [b.nodes[:-1] for b in running]
+    if running:
+        around += [b.nodes[:-1] for b, _ in blocks if b.path[-1:] == ("h1",)]
+    first, last = min(around, default=()), max(around, default=())
+    shared = {a for a, z in zip(first, last, strict=False) if a == z}
+    homes = {b.nodes[-2] for b in running if len(b.path) > 1 and b.path[-2] not in ("html", "body")}
+    return [(b, text) for b, text in blocks if b.in_article or running and shared.issubset(b.nodes)
+            and (unlinked[b.path] > 0.1 or not homes.isdisjoint(b.nodes))]
+
+
 def main_text(html: str, threshold: float = 0.05) -> str:
-    """The article of ``html``: its blocks in page order, parted by an empty line."""
+    """The article of ``html``: its blocks in page order, parted by an empty line.
+
+    Text counts as running from ``threshold`` times the best path's score.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := _SPACE.sub(" ", "".join(b.parts)).strip())]
-    if any(b.in_article for b, _ in blocks):
-        blocks = [x for x in blocks if x[0].in_article]
-    totals: dict[tuple[str, ...], list[int]] = {}
-    for b, text in blocks:
-        for key, n in zip(range(4), (len(text), len(_PUNCTUATION.findall(text)), 1, b.linked), strict=True):
-            totals.setdefault(b.path, [0] * 4)[key] += n
-    score = {path: length / n * (1 + marks / n) for path, (length, marks, n, _) in totals.items()}
-    around: dict[tuple[str, ...], float] = {}
-    for path, s in score.items():
-        around[path[:-1]] = max(around.get(path[:-1], 0.0), s)
-    fused = {path: (s + max(around[path[:-1]], around.get(path, 0.0))) / 2
-             * max(0.0, 1 - totals[path][3] / totals[path][0]) for path, s in score.items()}
-    least = threshold * max(fused.values(), default=0.0)
-    return "\n\n".join(text for b, text in blocks if fused[b.path] >= least and fused[b.path] > 0)
+    if any(b.in_article or b.in_main for b, _ in blocks):
+        blocks = [x for x in blocks if x[0].in_article or x[0].in_main]
+    return "\n\n".join(text for _, text in _content(blocks, threshold))
 
 
 def _extract(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

@@ -142,6 +142,17 @@ def test_page_text(spark):
     assert [rows[i]["text"] for i in (2, 3, 4)] == ["", "", "just text"]
 
 
+LONG = "A sentence of the article, with a comma and some more words to read. " * 6
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_page_text_keeps_short_blocks_beside_long_paragraphs(tag):
+    html = (f"<body><div><a href=/>Home</a></div><{tag}><div><h1>Headline</h1></div><div><p>{LONG}</p><p>{LONG}</p></div>"
+            f"<ul><li>First item<li>Second item</ul><table><tr><td>Cell<td>7</table></{tag}></body>")
+    assert pagetext.main_text(html).split("\n\n") == [
+        "Headline", LONG.strip(), LONG.strip(), "First item", "Second item", "Cell", "7"]
+
+
 @pytest.mark.parametrize("html", ["<p>" * 3000 + "deep", "<div><p>a</div></p></b><li>", "<", "<!--", "&#0;&#xD800;"])
 def test_page_text_of_broken_markup(html):
     assert isinstance(pagetext.main_text(html), str)
