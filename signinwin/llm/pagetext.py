@@ -10,7 +10,9 @@ menus, blocks of links apart from running text, are left out. An ``<article>`` i
 content as a whole.
 
 What the markup itself declares not to be content (menus, footers, sidebars,
-adverts, forms, comments and so on, by tag, role or class) never competes.
+adverts, forms, comments and so on, by tag, role or class) never competes. Names
+can also speak of the layout, as ``has-sidebar`` does, so a name does not count on a
+page where it stands around the article itself.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements that hold no text of the page, or only navigation, notices and input.
-_SKIPPED = frozenset("head script style template noscript svg math iframe object canvas audio video select textarea "
-                     "button nav footer aside form dialog menu".split())
+_SKIPPED = frozenset("head title script style template noscript svg math iframe object canvas audio video select textarea "
+                     "button nav footer aside dialog menu".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var".split())
@@ -44,6 +47,9 @@ _SCOPE = frozenset("html body table td th button article section div main".split
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 _SPACE = re.compile(r"\s+")
 _WORD = re.compile(r"[a-z]+")
+_HEADLINES = ("h1", "h2", "h3")
+#: Characters outside links from which a block below the headline is taken for the article's text.
+_SENTENCE = 80
 
 
 @dataclass
@@ -54,29 +60,42 @@ class Block:
     nodes: tuple[int, ...]  # the elements of the path, numbered as they start
     in_article: bool
     in_main: bool
+    names: frozenset[str]  # names of the elements around it that may mark what is not the article
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+def _noisy_names(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Names in class, id and role that hold a word of ``_NOISE``; a form is one by its tag."""
+    if tag in ("html", "body", "main"):
+        return frozenset()
+    names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()
+             if not _NOISE.isdisjoint(_WORD.findall(name))]
+    return frozenset([*names, "<form>"] if tag == "form" else names)
+
+
 class _Blocks(HTMLParser):
-    """Blocks of text with their tag paths; skipped and noisy elements leave none."""
+    """Blocks of text with their tag paths; skipped elements leave none."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it starts something that isn't content, number
+        self.open: list[tuple[str, bool, int, frozenset[str]]] = []  # tag, whether it is skipped, number, noisy names
         self.muted = self.links = self.articles = self.mains = self.started = 0
         self.blocks: list[Block] = []
         self.fresh = True
 
-    def _noisy(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _SKIPPED or tag == "header" and not self.articles + self.mains:
-            return True
-        if tag in ("html", "body", "main"):
-            return False
-        return any(k in ("class", "id", "role") and v and not _NOISE.isdisjoint(_WORD.findall(v.lower()))
-                   or k == "hidden" for k, v in attrs)
+    def _skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return (tag in _SKIPPED or tag == "header" and not self.articles + self.mains
+                or tag not in ("html", "body", "main") and any(k == "hidden" for k, _ in attrs))
+
+    def _close_head(self) -> None:
+        """The end tag of the head may be missing; the first content then ends it."""
+        if self.open and self.open[-1][0] == "head":
+            self._pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._close_head()
         if tag in _VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -88,10 +107,10 @@ class _Blocks(HTMLParser):
             self._close_to({"p"}, _SCOPE)  # a block ends an open paragraph
             if tag in _CLOSES:
                 self._close_to(*_CLOSES[tag])
-        noisy = self._noisy(tag, attrs)
+        skipped = self._skipped(tag, attrs)
         self.started += 1
-        self.open.append((tag, noisy, self.started))
-        self.muted += noisy
+        self.open.append((tag, skipped, self.started, _noisy_names(tag, attrs)))
+        self.muted += skipped
         self.links += tag == "a"
         self.articles += tag == "article"
         self.mains += tag == "main"
@@ -100,8 +119,8 @@ class _Blocks(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def _pop(self) -> None:
-        tag, noisy, _ = self.open.pop()
-        self.muted -= noisy
+        tag, skipped, _, _ = self.open.pop()
+        self.muted -= skipped
         self.links -= tag == "a"
         self.articles -= tag == "article"
         self.mains -= tag == "main"
@@ -123,18 +142,36 @@ class _Blocks(HTMLParser):
         self._close_to({tag}, frozenset() if tag not in _INLINE else _SCOPE)
 
     def handle_data(self, data: str) -> None:
+        if self.muted and data.strip():
+            self._close_head()
         if self.muted:
             return
         if self.fresh:
-            around = [(tag, node) for tag, _, node in self.open if tag not in _INLINE]
+            around = [(tag, node) for tag, _, node, _ in self.open if tag not in _INLINE]
             self.blocks.append(Block(tuple(t for t, _ in around), tuple(n for _, n in around),
-                                     self.articles > 0, self.mains > 0))
+                                     self.articles > 0, self.mains > 0, frozenset().union(*[x[3] for x in self.open])))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
             self.blocks[-1].linked += len(data.strip())
 
 
+def _without_noise(blocks: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
+    """The blocks outside elements with a noisy name.
+
+    A name does not count if it stands around the text that the headline leads to
+    and around more text than is left without any such name.
+    """
+    sizes = [max(0, len(text) - b.linked) for b, text in blocks]
+    clear = sum(n for n, (b, _) in zip(sizes, blocks, strict=True) if not b.names)
+    headline = min(((b.path[-1], i) for i, (b, _) in enumerate(blocks) if b.path and b.path[-1] in _HEADLINES),
+                   default=("", 0))[1]
+    least = min(_SENTENCE, max(sizes[headline:], default=0))
+    lead = next((b.names for n, (b, _) in zip(sizes[headline:], blocks[headline:], strict=True) if n >= least), frozenset())
+    layout = {name for name in lead if sum(n for n, (b, _) in zip(sizes, blocks, strict=True) if name in b.names) > clear}
+    return [x for x in blocks if x[0].names <= layout]
+
+
 def _content(blocks: list[tuple[Block, str]], threshold: float) -> list[tuple[Block, str]]:
     """The blocks in an article, and those in the smallest element around the running text and the headline."""
     totals: dict[tuple[str, ...], list[int]] = {}
@@ -164,6 +201,7 @@ def main_text(html: str, threshold: float = 0.05) -> str:
     parser.feed(html)
     parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := _SPACE.sub(" ", "".join(b.parts)).strip())]
+    blocks = _without_noise(blocks)
     if any(b.in_article or b.in_main for b, _ in blocks):
         blocks = [x for x in blocks if x[0].in_article or x[0].in_main]
     return "\n\n".join(text for _, text in _content(blocks, threshold))

@@ -153,6 +153,20 @@ def test_page_text_keeps_short_blocks_beside_long_paragraphs(tag):
         "Headline", LONG.strip(), LONG.strip(), "First item", "Second item", "Cell", "7"]
 
 
+@pytest.mark.parametrize("start", [
+    '<div class="content has-sidebar">', '<div class="layout no-sidebar"><div id="text">', '<article class="post comments-open">',
+    '<form action="/">', "<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>"])
+def test_page_text_inside_layout_names_and_open_heads(start):
+    html = (f'{start}<h2>Headline</h2><p>{LONG}</p><div class="sidebar"><p>Not this.</p></div><p>{LONG}</p>'
+            f'<div id="comments"><p>{LONG * 9}</p></div>')
+    assert pagetext.main_text(html).split("\n\n") == ["Headline", LONG.strip(), LONG.strip()]
+
+
+def test_page_text_leaves_out_comments_longer_than_the_article():
+    html = f'<div><h1>Headline</h1><p>{LONG}</p></div><div class="comments"><h3>Replies</h3><p>{LONG * 9}</p></div>'
+    assert pagetext.main_text(html) == f"Headline\n\n{LONG.strip()}"
+
+
 @pytest.mark.parametrize("html", ["<p>" * 3000 + "deep", "<div><p>a</div></p></b><li>", "<", "<!--", "&#0;&#xD800;"])
 def test_page_text_of_broken_markup(html):
     assert isinstance(pagetext.main_text(html), str)
