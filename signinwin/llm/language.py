@@ -123,10 +123,10 @@ def learn(docs: DataFrame, where: Column, chars_per_language: int = 32_000, docs
     ``chars_per_language`` in all.
     """
     labelled = docs.where(where & F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    share = F.lit(0.0)
-    for row in labelled.groupBy("lang").count().collect():
-        share = F.when(F.col("lang") == row["lang"], min(1.0, 8 * docs_per_language / row["count"])).otherwise(share)
     rank = F.xxhash64("text")
+    share = F.lit(0.0)
+    for row in labelled.groupBy("lang").agg(F.approx_count_distinct(rank).alias("texts")).collect():  # copies share a hash
+        share = F.when(F.col("lang") == row["lang"], min(1.0, 8 * docs_per_language / row["texts"])).otherwise(share)
     first = Window.partitionBy("lang").orderBy("rank")
     rows = (labelled.where(F.pmod(rank, F.lit(1 << 30)) < share * (1 << 30))
             .select("lang", rank.alias("rank"), F.substring("text", 1, chars_per_doc).alias("text"))

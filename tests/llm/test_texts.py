@@ -45,6 +45,12 @@ def test_language_on_held_out_texts_and_odd_rows(spark):
     assert [(r["doc_id"], r["lang"]) for r in kept.collect()] == [(3, "bb")] and kept.columns == odd.columns
 
 
+def test_languages_with_many_copies_of_few_texts_are_learned(spark):
+    copies = spark.range(3000).select(F.explode(F.array(*[F.lit(f"l{i}") for i in range(12)])).alias("lang"))
+    df = copies.select("lang", F.concat(F.lit("the only text in "), "lang").alias("text"))
+    assert len(language.learn(df, F.lit(True), docs_per_language=2).languages) == 12
+
+
 def test_language_without_labels(spark):
     df = docs(spark, ["some text", None])
     model = language.learn(df, F.lit(True))
