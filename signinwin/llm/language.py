@@ -12,6 +12,7 @@ space. Whole texts are parsed, in blocks of ``BLOCK`` characters side by side.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,6 +41,10 @@ class LanguageModel:
     ``alphabet`` has the code of every code point: 0 for all but letters, 1 for
     letters outside the sample. ``moves[state, code]`` is the next state. Where the phrase ends there, it is
     ``~next``, next being the state after starting anew with that character.
+
+    The table has columns for the most frequent letters only. Moves by others are few:
+    ``rare_keys`` has their ``state << 21 | code`` in order, ``rare_moves`` the next states.
+    ``signs`` tells which codes are letters that stand for a syllable or a word.
     """
 
     languages: list[str]
@@ -47,6 +52,9 @@ class LanguageModel:
     moves: np.ndarray
     roots: np.ndarray
     phrase_bits: np.ndarray
+    rare_keys: np.ndarray
+    rare_moves: np.ndarray
+    signs: np.ndarray
 
 
 def _codes(text: str, codes: dict[str, int]) -> list[int]:
@@ -89,29 +97,36 @@ def suffix_automaton(sequence: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def build_model(samples: dict[str, str], max_letters: int = 62) -> LanguageModel:
+def build_model(samples: dict[str, str], max_columns: int = 64) -> LanguageModel:
     """The model of ``samples``, a text per language."""
     languages = sorted(samples)
     letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-    codes = {c: i + 2 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:max_letters])}
-    width = len(codes) + 2
+    codes = {c: i + 2 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0])))}
+    width = min(len(codes) + 2, max_columns)
     tables, roots, bits, at = [], [], [], 0
+    rare: list[tuple[int, int]] = []
     for lang in languages:
         sequence = _codes(samples[lang], codes)
         moves = suffix_automaton(sequence)
         start = np.full(width, at, np.int32)
         for c, to in moves[0].items():
-            start[c] = at + to
+            if c < width:
+                start[c] = at + to
         table = np.tile(~start, (len(moves), 1))
         for state, row in enumerate(moves):
             for c, to in row.items():
-                table[state, c] = at + to
+                if c < width:
+                    table[state, c] = at + to
+                else:
+                    rare.append((at + state << 21 | c, at + to))
         tables.append(table)
         roots.append(at)
         bits.append(np.log2(max(2, len(sequence))))
         at += len(moves)
+    keys, nexts = np.array(sorted(rare), np.int64).reshape(-1, 2).T
+    signs = np.array([False, False, *[unicodedata.east_asian_width(c) == "W" for c in codes]])
     return LanguageModel(languages, _alphabet(codes), np.concatenate(tables) if tables else np.zeros((0, width), np.int32),
-                         np.array(roots, np.int32), np.array(bits))
+                         np.array(roots, np.int32), np.array(bits), keys.copy(), nexts.astype(np.int32), signs)
 
 
 def learn(docs: DataFrame, where: Column, chars_per_language: int = 32_000, docs_per_language: int = 128,
@@ -140,7 +155,7 @@ def learn(docs: DataFrame, where: Column, chars_per_language: int = 32_000, docs
 
 
 def _alphabet(codes: dict[str, int]) -> np.ndarray:
-    table = np.zeros(0x110000, np.uint8)
+    table = np.zeros(0x110000, np.int32)
     for i in range(0x110000):
         c = chr(i)
         if c.isalpha():
@@ -157,21 +172,40 @@ def _encode(text: str, alphabet: np.ndarray) -> np.ndarray:
     return codes[:-1] if len(codes) and not codes[-1] else codes
 
 
+def _rare_moves(state: np.ndarray, codes: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """As ``moves[state, code]``, for letters without a column; a row of states per language."""
+    def look_up(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = states.astype(np.int64) << 21 | codes
+        at = np.minimum(np.searchsorted(model.rare_keys, keys), len(model.rare_keys) - 1)
+        return model.rare_keys[at] == keys, model.rare_moves[at]
+
+    roots = model.roots[:, None]
+    known, onward = look_up(state)
+    starts, anew = look_up(roots)
+    return np.where(known, onward, ~np.where(starts, anew, roots))
+
+
 def count_phrases(texts: list[np.ndarray], model: LanguageModel) -> np.ndarray:
     """Phrases of every text (rows) in every language (columns)."""
     pieces = [(i, codes[at:at + BLOCK]) for i, codes in enumerate(texts) for at in range(0, len(codes), BLOCK)]
     pieces.sort(key=lambda p: -len(p[1]))
     lengths = np.array([len(p) for _, p in pieces])
-    block = np.zeros((len(pieces), BLOCK), np.uint8)
+    block = np.zeros((len(pieces), BLOCK), np.int32)
     for row, (_, codes) in zip(block, pieces, strict=True):
         row[:len(codes)] = codes
     steps = np.ascontiguousarray(block.T)
     flat, width = model.moves.ravel(), model.moves.shape[1]
+    has_rare = (steps >= width).any(1)
     state = np.repeat(model.roots[:, None], len(pieces), 1)
     phrases = np.ones(state.shape, np.int32)
     for t in range(lengths[0] if len(pieces) else 0):
         n = np.searchsorted(-lengths, -t, "left")
-        move = flat.take(state[:, :n] * width + steps[t, :n])
+        if has_rare[t]:
+            rare = steps[t, :n] >= width
+            move = flat.take(state[:, :n] * width + np.where(rare, 1, steps[t, :n]))
+            move[:, rare] = _rare_moves(state[:, :n][:, rare], steps[t, :n][rare], model)
+        else:
+            move = flat.take(state[:, :n] * width + steps[t, :n])
         ended = move >> 31
         phrases[:, :n] -= ended
         state[:, :n] = move ^ ended
@@ -179,37 +213,45 @@ def count_phrases(texts: list[np.ndarray], model: LanguageModel) -> np.ndarray:
     return np.stack([np.bincount(owner, p, len(texts)) for p in phrases], 1).astype(np.int64)
 
 
-def _judge(texts: list[np.ndarray], model: LanguageModel) -> list[tuple[str, float, float | None, int, int]]:
+def _judge(texts: list[np.ndarray], model: LanguageModel) -> list[tuple[str, float, float | None, int, int, int]]:
+    """Per text what ``SCHEMA`` has after doc_id, and the number of its known signs for syllables and words."""
     if not model.languages:
-        return [(UNKNOWN, 0.0, None, int((t > 0).sum()), 0) for t in texts]
+        return [(UNKNOWN, 0.0, None, int((t > 0).sum()), 0, 0) for t in texts]
     phrases = count_phrases(texts, model)
+    any_signs = model.signs.any()
     out = []
     for codes, n in zip(texts, phrases, strict=True):
         if not len(codes):
-            out.append((UNKNOWN, 0.0, None, 0, 0))
+            out.append((UNKNOWN, 0.0, None, 0, 0, 0))
             continue
         bits = n * model.phrase_bits / len(codes)
         best = int(bits.argmin())
         rest = np.delete(bits, best)
         score = 1 - bits[best] / rest.min() if len(rest) else 1.0
-        out.append((model.languages[best], float(score), float(bits[best]), int((codes > 0).sum()), int(n[best])))
+        signs = int(model.signs[codes].sum()) if any_signs else 0
+        out.append((model.languages[best], float(score), float(bits[best]), int((codes > 0).sum()), int(n[best]), signs))
     return out
 
 
+def _judge_all(texts: pa.Array, model: LanguageModel) -> list[tuple]:
+    """A column for each value of ``_judge``."""
+    rows: list[tuple] = []
+    group: list[np.ndarray] = []
+    size = 0
+    for text in texts:
+        group.append(_encode(text.as_py() or "", model.alphabet))
+        size += len(group[-1])
+        if size >= AT_ONCE:
+            rows += _judge(group, model)
+            group, size = [], 0
+    rows += _judge(group, model)
+    return list(zip(*rows, strict=True)) if rows else [()] * 6
+
+
 def _predict(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     m = LanguageModel(**model.value)
     for batch in batches:
-        rows: list[tuple] = []
-        group: list[np.ndarray] = []
-        size = 0
-        for text in batch.column("text"):
-            group.append(_encode(text.as_py() or "", m.alphabet))
-            size += len(group[-1])
-            if size >= AT_ONCE:
-                rows += _judge(group, m)
-                group, size = [], 0
-        rows += _judge(group, m)
-        lang, score, bits, letters, phrases = zip(*rows, strict=True) if rows else [()] * 5
+        lang, score, bits, letters, phrases, _ = _judge_all(batch.column("text"), m)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
              pa.array(bits, pa.float64()), pa.array(letters, pa.int64()), pa.array(phrases, pa.int64())],
@@ -229,24 +271,25 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _keep_known(batches: Iterator[pa.RecordBatch], model: Broadcast, phrase_chars: float) -> Iterator[pa.RecordBatch]:
+    m = LanguageModel(**model.value)
     for batch in batches:
-        texts = pa.RecordBatch.from_arrays([pa.nulls(len(batch), pa.int64()), batch.column("text")], ["doc_id", "text"])
-        for found in _predict(iter([texts]), model):
-            known = [lang != UNKNOWN and (phrases - 1) * phrase_chars <= letters for lang, phrases, letters in zip(
-                *(found.column(c).to_pylist() for c in ("lang_pred", "n_phrases", "n_letters")), strict=True)]
-            i = batch.schema.get_field_index("lang")
-            if i >= 0:
-                lang = pa.array([a if a is not None else b for a, b in zip(
-                    batch.column(i).to_pylist(), found.column("lang_pred").to_pylist(), strict=True)], pa.string())
-                batch = batch.set_column(i, "lang", lang.cast(batch.schema.field(i).type))
-            yield batch.filter(pa.array(known, pa.bool_()))
+        found, _, _, letters, phrases, signs = _judge_all(batch.column("text"), m)
+        known = [lang != UNKNOWN and (p - 1) * phrase_chars <= n + s
+                 for lang, p, n, s in zip(found, phrases, letters, signs, strict=True)]
+        i = batch.schema.get_field_index("lang")
+        if i >= 0:
+            lang = pa.array([a if a is not None else b for a, b in zip(
+                batch.column(i).to_pylist(), found, strict=True)], pa.string())
+            batch = batch.set_column(i, "lang", lang.cast(batch.schema.field(i).type))
+        yield batch.filter(pa.array(known, pa.bool_()))
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, phrase_chars: float = 2.0) -> DataFrame:
     """The rows of ``docs`` written in a learned language, with a null ``lang`` filled in.
 
     Rejected are null texts, texts without a letter, and texts that no language
-    explains: their phrases average under ``phrase_chars`` letters.
+    explains: their phrases average under ``phrase_chars`` letters. Learned signs that
+    stand for a syllable or a word, as in Chinese, Japanese and Korean, count as two.
     """
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema])
     sent = docs.sparkSession.sparkContext.broadcast(vars(model))

@@ -51,6 +51,37 @@ def test_languages_with_many_copies_of_few_texts_are_learned(spark):
     assert len(language.learn(df, F.lit(True), docs_per_language=2).languages) == 12
 
 
+def test_languages_in_many_scripts(spark):
+    def letters(first, n, step=1):
+        return [chr(first + i * step) for i in range(n)]
+
+    # Invented words in the letters of each script; two languages share the Cyrillic ones, two the Chinese ones.
+    scripts = {"latin": letters(0x61, 26), "greek": letters(0x3b1, 17), "ru": letters(0x430, 32), "uk": letters(0x430, 32),
+               "arabic": letters(0x628, 19), "zh": letters(0x4e00, 900), "zh2": letters(0x4e00, 900), "korean": letters(0xac00, 600, 7)}
+    texts, langs = [], []
+    for lang, signs in scripts.items():
+        r = random.Random(lang)
+        pairs = ["".join(r.choices(signs, k=2)) for _ in range(300)]
+        for i in range(60):
+            texts.append(prose(f"{lang}{i}", pairs, 120))
+            langs.append(lang)
+    df = docs(spark, texts, langs)
+    model = language.learn(df, F.col("doc_id") % 3 != 0)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict(df, model).collect()}
+    assert [found[i] for i in range(0, len(langs), 3)] == langs[::3]
+    unseen = prose("x", letters(0x10d0, 33), 200)  # Georgian
+    kept = language.keep_known_languages(docs(spark, [*texts[::3], unseen]), model)
+    assert [r["lang"] for r in kept.orderBy("doc_id").collect()] == langs[::3]
+
+
+def test_moves_of_letters_without_a_column_are_the_same():
+    samples = {"a": prose(1, LANGS["aa"], 400), "b": prose(2, LANGS["bb"] + LANGS["cc"], 400)}
+    full, narrow = language.build_model(samples), language.build_model(samples, max_columns=5)
+    texts = [prose(i, LANGS["aa"] + LANGS["bb"] + ["xyz"], 150) for i in range(9)]
+    counts = [language.count_phrases([language._encode(t, m.alphabet) for t in texts], m) for m in (full, narrow)]
+    assert len(narrow.rare_keys) and (counts[0] == counts[1]).all()
+
+
 def test_language_without_labels(spark):
     df = docs(spark, ["some text", None])
     model = language.learn(df, F.lit(True))
