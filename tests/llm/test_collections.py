@@ -79,11 +79,21 @@ def test_leaks(spark):
              " ".join(changed), " ".join(words(r, 3) + edge), " ".join(items[2][:20]), None, "", " ".join(items[4])]
     docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)] + [(None, texts[0], None, None)], DOC)
     found = {(r["doc_id"], r["item_id"]): r for r in leaks.leaked_items(docs, bench).collect()}
-    assert set(found) == {(0, 1), (None, 1), (1, 0), (3, 3)}
+    assert set(found) == {(0, 1), (None, 1), (1, 0), (3, 3), (7, 4)}
     assert found[0, 1]["first_word"] == 30 and found[0, 1]["similarity"] == 1 and 0.8 <= found[3, 3]["similarity"] < 1
-    assert sorted(r["doc_id"] for r in leaks.without_leaks(docs, bench).collect()) == [2, 4, 5, 6, 7]
+    assert sorted(r["doc_id"] for r in leaks.without_leaks(docs, bench).collect()) == [2, 4, 5, 6]
     assert leaks.leaked_items(docs, bench.limit(0)).count() == 0
-    assert leaks.leaked_items(docs, bench, max_broadcast=0).count() == 4
+    assert leaks.leaked_items(docs, bench, max_broadcast=0).count() == 5
+
+
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    bench = spark.createDataFrame([(0, "Who was it?"), (1, "水在什么温度下会沸腾"), (2, "น้ำเดือดที่อุณหภูมิเท่าใด"), (3, "?!"), (4, "zebra")],
+                                  "item_id BIGINT, text STRING")
+    texts = ["they asked: who was it, who was it", "请问水在什么温度下会沸腾？谢谢", "ถามว่าน้ำเดือดที่อุณหภูมิเท่าใดครับ", "who was that it", "a zebra!", "水会沸腾"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {(r["doc_id"], r["item_id"]): r for r in leaks.leaked_items(docs, bench).collect()}
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (4, 4)} and all(r["similarity"] == 1 for r in found.values())
+    assert (found[0, 0]["first_word"], found[0, 0]["n_words"], found[1, 1]["first_word"]) == (2, 3, 2)
 
 
 def test_mixing_reaches_its_weights(spark):
