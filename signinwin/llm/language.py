@@ -3,8 +3,9 @@
 Each language is a suffix automaton over a bounded sample of its labelled text.
 A text is cut greedily into the longest phrases that the automaton knows; the
 fewer phrases, the closer the text is to the language. Phrases are normalised by
-what it costs to point at one, ``log2`` of the sample's length, per character of
-the text, which estimates the cross entropy in bits per character.
+what it costs to point at one, ``log2`` of the longest sample's length, per character of
+the text, which estimates the cross entropy in bits per character. All languages pay
+the same price, so one with little labelled text doesn't come cheap.
 
 Case, digits and punctuation carry no weight: everything but letters becomes one
 space. Whole texts are parsed, in blocks of ``BLOCK`` characters side by side.
@@ -51,7 +52,7 @@ class LanguageModel:
     alphabet: np.ndarray
     moves: np.ndarray
     roots: np.ndarray
-    phrase_bits: np.ndarray
+    phrase_bits: float
     rare_keys: np.ndarray
     rare_moves: np.ndarray
     signs: np.ndarray
@@ -103,7 +104,7 @@ def build_model(samples: dict[str, str], max_columns: int = 64) -> LanguageModel
     letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
     codes = {c: i + 2 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0])))}
     width = min(len(codes) + 2, max_columns)
-    tables, roots, bits, at = [], [], [], 0
+    tables, roots, longest, at = [], [], 2, 0
     rare: list[tuple[int, int]] = []
     for lang in languages:
         sequence = _codes(samples[lang], codes)
@@ -121,12 +122,12 @@ def build_model(samples: dict[str, str], max_columns: int = 64) -> LanguageModel
                     rare.append((at + state << 21 | c, at + to))
         tables.append(table)
         roots.append(at)
-        bits.append(np.log2(max(2, len(sequence))))
+        longest = max(longest, len(sequence))
         at += len(moves)
     keys, nexts = np.array(sorted(rare), np.int64).reshape(-1, 2).T
     signs = np.array([False, False, *[unicodedata.east_asian_width(c) == "W" for c in codes]])
     return LanguageModel(languages, _alphabet(codes), np.concatenate(tables) if tables else np.zeros((0, width), np.int32),
-                         np.array(roots, np.int32), np.array(bits), keys.copy(), nexts.astype(np.int32), signs)
+                         np.array(roots, np.int32), float(np.log2(longest)), keys.copy(), nexts.astype(np.int32), signs)
 
 
 def learn(docs: DataFrame, where: Column, chars_per_language: int = 32_000, docs_per_language: int = 128,

@@ -45,6 +45,16 @@ def test_language_on_held_out_texts_and_odd_rows(spark):
     assert [(r["doc_id"], r["lang"]) for r in kept.collect()] == [(3, "bb")] and kept.columns == odd.columns
 
 
+def test_a_language_with_one_short_text_takes_no_others(spark):
+    langs = [lang for lang in LANGS for _ in range(20)]
+    texts = [prose(f"{lang}{i}", LANGS[lang], 60) for i, lang in enumerate(langs)]
+    model = language.learn(docs(spark, [*texts, "ok"], [*langs, "xx"]), F.lit(True))
+    assert "xx" in model.languages
+    more = docs(spark, [prose(f"new{i}", LANGS[lang], 60) for i, lang in enumerate(langs)])
+    assert [r["lang_pred"] for r in language.predict(more, model).orderBy("doc_id").collect()] == langs
+    assert language.keep_known_languages(more, model).count() == len(langs)
+
+
 def test_languages_with_many_copies_of_few_texts_are_learned(spark):
     copies = spark.range(3000).select(F.explode(F.array(*[F.lit(f"l{i}") for i in range(12)])).alias("lang"))
     df = copies.select("lang", F.concat(F.lit("the only text in "), "lang").alias("text"))
