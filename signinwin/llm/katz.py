@@ -6,40 +6,46 @@ to the words that never followed it: their chance is looked up one level down, a
 single words, times the predecessor's backoff weight, which makes all chances add up to exactly 1. Single
 words are discounted alike, and what is left there belongs to unknown ones.
 
-No task ever holds the model. Texts are numbered in chunks of bounded size. Each chunk sends its
-different words and pairs to be counted. The counts come back as tables partitioned
-by chunk, with only those pairs that other chunks have too and only the backoff weights
-that the chunk needs. A task reads its chunk's part and scores every token.
+No task ever holds the model. Texts are stored in chunks of bounded size, a file each. Every chunk sends its
+different words to be counted, then its pairs, but for those after words that no other
+chunk has. The counts come back as tables partitioned by chunk, with only those pairs that other
+chunks have too and only the backoff weights that the chunk can't work out itself. A
+task reads its chunk's part and scores every token.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
 
-from ..session import run_dir
-from .tables import stored
+from ..session import default_parallelism, run_dir
 
 SCORES = ("doc_id BIGINT, learned BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, "
           "score DOUBLE")
-PAIRS = "chunk BIGINT, context BIGINT, salt INT, words ARRAY<BIGINT>, times ARRAY<INT>, counts ARRAY<BIGINT>"
+PAIRS = ("chunk BIGINT, cell BIGINT, contexts ARRAY<BIGINT>, words ARRAY<BIGINT>, times ARRAY<INT>, counts ARRAY<BIGINT>, "
+         "alone ARRAY<BIGINT>")
 #: Counts up to this one are discounted.
 MOST = 5
 #: Part of a count that every context keeps for words that never followed it, beside what discounts leave.
 SPARE = 0.1
 #: Pairs of a context that occurs more often than this spread over several tasks.
 _HOT = 1_000_000
+#: So many of the most frequent words have short ids, which halves what is shuffled.
+_COMMON = 65_536
 
 
 def _word_id(word: bytes) -> int:
@@ -126,73 +132,106 @@ def _part(folder: str, chunk: int) -> pa.Table | None:
     return pq.read_table(path, filesystem=store) if store.get_file_info(path).type != fs.FileType.NotFound else None
 
 
-def _numbered(rows: list[pa.RecordBatch], chunk: int, words: str) -> tuple:
-    """The chunk's tokens as places in its sorted vocabulary, and what else both passes need.
+@dataclass
+class _Chunk:
+    """A chunk's tokens as places in its vocabulary. The place after the last stands for the start of a text."""
 
-    Gives vocabulary, counts, tokens, sizes, learned, contexts. The context of a first token is the
-    place after the vocabulary's last.
-    """
+    names: np.ndarray     # word ids by place, short ones for common words
+    counts: np.ndarray    # how often the word of each place occurs in all training texts
+    followed: np.ndarray  # how often each place is a context there
+    alone: np.ndarray     # whether no other chunk has the word of the place
+    places: np.ndarray    # the word of each token
+    sizes: np.ndarray     # tokens of each text
+    pairs: np.ndarray     # different pairs, as context * len(names) + word
+    pair: np.ndarray      # the pair of each token
+    times: np.ndarray     # how often each pair occurs in the chunk's training texts
+
+
+def _numbered(rows: list[pa.RecordBatch], chunk: int, words: str, common: np.ndarray) -> _Chunk:
     tokens, sizes, learned = _tokens(rows)
     table = _part(words, chunk)
-    vocabulary, first = np.unique(table["word"].to_numpy(), return_index=True)
-    counts = table["count"].to_numpy()[first]
+    order = np.argsort(table["word"].to_numpy())
+    vocabulary, counts = table["word"].to_numpy()[order], table["count"].to_numpy()[order]
     places = np.searchsorted(vocabulary, tokens)
     contexts = np.roll(places, 1)
     contexts[np.cumsum(sizes) - sizes] = len(vocabulary)
-    return vocabulary, counts, places, sizes, learned, contexts
+    short = np.minimum(np.searchsorted(common, vocabulary), len(common) - 1)
+    names = np.append(np.where(common[short] == vocabulary, short, vocabulary), START)
+    pairs, pair = np.unique(contexts * len(names) + places, return_inverse=True)
+    end = np.searchsorted(vocabulary, END)  # a text starts as often as it ends
+    alone = table["alone"].to_numpy()[order]
+    return _Chunk(names, counts, np.append(counts, counts[end]), np.append(alone, alone[end]), places, sizes, pairs, pair,
+                  np.bincount(pair, learned).astype(np.int64))
 
 
-def _context_counts(vocabulary: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each place is a context: as often as the word occurs, and a start as often as an end."""
-    return np.append(counts, counts[np.searchsorted(vocabulary, END)])
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch], words: str) -> Iterator[pa.RecordBatch]:
-    """A row per context and chunk, with its words and how often they follow in the chunk and occur at all."""
+def _count_pairs(batches: Iterator[pa.RecordBatch], words: str, common: Broadcast, cells: int) -> Iterator[pa.RecordBatch]:
+    """A row per chunk and cell of contexts, with the pairs to be counted; ``alone`` tells how many others occur once, twice and so on."""
     for chunk, rows in _chunks(batches):
-        vocabulary, counts, places, _, learned, contexts = _numbered(rows, chunk, words)
-        n = len(vocabulary) + 1
-        pairs, at = np.unique(contexts * n + places, return_inverse=True)
-        times = np.bincount(at, learned).astype(np.int32)
-        context, word = pairs // n, pairs % n
-        salt = vocabulary[word] % (_context_counts(vocabulary, counts)[context] // _HOT + 1)
-        order = np.lexsort((salt, context))
-        context, word, salt, times = context[order], word[order], salt[order], times[order]
-        starts = np.flatnonzero(np.append(True, (np.diff(context) != 0) | (np.diff(salt) != 0)))
-        ends = pa.array(np.append(starts, len(context)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (vocabulary[word], times, counts[word])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(starts), chunk)), pa.array(np.append(vocabulary, START)[context[starts]]),
-             pa.array(salt[starts].astype(np.int32)), *lists], [f.split()[0] for f in PAIRS.split(", ")])
-
-
-def _score(batches: Iterator[pa.RecordBatch], words: str, answers: str, total: int, different: int, one: Sequence[float],
-           two: Sequence[float], unknown: float) -> Iterator[pa.RecordBatch]:
+        c = _numbered(rows, chunk, words, common.value)
+        context, word = c.pairs // len(c.names), c.pairs % len(c.names)
+        alone = np.bincount(c.times[c.alone[context]], minlength=MOST + 2)[1:MOST + 2]
+        sent = np.flatnonzero(~c.alone[context])
+        context, word, times = context[sent], word[sent], c.times[sent]
+        cell = (c.names[context] + c.names[word] % (c.followed[context] // _HOT + 1)) % cells
+        order = np.argsort(cell, kind="stable")
+        starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        ends = np.append(starts, len(order)).astype(np.int32)
+        counts = np.where((c.names[word] >= 0) & (c.names[word] < _COMMON), 0, c.counts[word])  # sent once, with the short ids
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x[order]))
+                 for x in (c.names[context], c.names[word], times.astype(np.int32), counts)]
+        names = [f.split()[0] for f in PAIRS.split(", ")]
+        n = len(starts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), pa.array(cell[order][starts]), *lists,
+                                          pa.nulls(n, pa.list_(pa.int64()))], names)
+        nothing = [pa.array([None], x.type) for x in lists]
+        yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % cells]), *nothing, pa.array([alone.tolist()])], names)
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """What holds for the whole model."""
+
+    total: int        # training tokens
+    different: int    # different ones
+    one: list[float]  # what the discounts keep of counts of single words
+    two: list[float]  # and of pairs
+    unknown: float    # the chance of a word that isn't in the training texts
+
+
+def _weights(c: _Chunk, single: np.ndarray, two: Sequence[float]) -> np.ndarray:
+    """The backoff weight of each context, right for those that no other chunk has."""
+    seen = np.flatnonzero(c.times)
+    context, word = c.pairs[seen] // len(c.names), c.pairs[seen] % len(c.names)
+    follows = _kept(c.times[seen], two) / (c.followed[context] + SPARE)
+    left, below = (1 - np.bincount(context, x, len(c.names)) for x in (follows, single[word]))
+    return left / below
+
+
+def _score(batches: Iterator[pa.RecordBatch], words: str, answers: str, common: Broadcast, m: _Totals) -> Iterator[pa.RecordBatch]:
     for chunk, rows in _chunks(batches):
-        vocabulary, counts, places, sizes, learned, contexts = _numbered(rows, chunk, words)
-        n = len(vocabulary) + 1
-        pairs, at = np.unique(contexts * n + places, return_inverse=True)
-        times = np.bincount(at, learned).astype(np.int64)
-        weights = np.ones(n)
-        if (table := _part(answers, chunk)) is not None:
-            everywhere = np.append(vocabulary, START)
-            order = np.argsort(everywhere)
-            context = order[np.searchsorted(everywhere, table["context"].to_numpy(), sorter=order)]
-            is_pair = table["word"].is_valid().to_numpy()
-            word = np.searchsorted(vocabulary, table["word"].filter(pa.array(is_pair)).to_numpy())
-            times[np.searchsorted(pairs, context[is_pair] * n + word)] = table["count"].filter(pa.array(is_pair)).to_numpy()
-            weights[context[~is_pair]] = table["weight"].filter(pa.array(~is_pair)).to_numpy()
+        c = _numbered(rows, chunk, words, common.value)
         # One level down first: the chance of each word by itself.
-        single = np.where(counts > 0, _kept(counts, one) / (total + SPARE), unknown)
-        context, word = pairs // n, pairs % n
-        follows = _kept(times, two) / (_context_counts(vocabulary, counts)[context] + SPARE)
-        chance = np.log10(np.where(times > 0, follows, weights[context] * single[word]))[at]
-        base = np.log10((counts + 0.1) / (total + 0.1 * (different + 1)))[places]
-        first = np.cumsum(sizes) - sizes
-        columns = [np.add.reduceat(x, first) for x in ((counts > 0)[places].astype(np.int64), base, chance)]
+        single = np.where(c.counts > 0, _kept(c.counts, m.one) / (m.total + SPARE), m.unknown)
+        times, weights = c.times.copy(), _weights(c, single, m.two)
+        if (table := _part(answers, chunk)) is not None:
+            order = np.argsort(c.names)
+
+            def place(ids: pa.ChunkedArray, order: np.ndarray = order, names: np.ndarray = c.names) -> np.ndarray:
+                return order[np.searchsorted(names, ids.to_numpy(), sorter=order)]
+
+            pairs, contexts = table.filter(pc.is_valid(table["word"])), table.filter(pc.is_null(table["word"]))
+            keys = place(pairs["context"]) * len(c.names) + place(pairs["word"])
+            times[np.searchsorted(c.pairs, keys)] = pairs["count"].to_numpy()
+            weights[place(contexts["context"])] = contexts["weight"].to_numpy()
+        context, word = c.pairs // len(c.names), c.pairs % len(c.names)
+        follows = _kept(times, m.two) / (c.followed[context] + SPARE)
+        chance = np.log10(np.where(times > 0, follows, weights[context] * single[word]))[c.pair]
+        base = np.log10((c.counts + 0.1) / (m.total + 0.1 * (m.different + 1)))[c.places]
+        first = np.cumsum(c.sizes) - c.sizes
+        known, base, chance = (np.add.reduceat(x, first) for x in ((c.counts > 0)[c.places].astype(np.int64), base, chance))
         yield pa.RecordBatch.from_arrays(
             [pa.concat_arrays([r.column("doc_id") for r in rows]), pa.concat_arrays([r.column("learned") for r in rows]),
-             pa.array(sizes), pa.array(columns[0]), pa.array(np.full(len(sizes), total)), pa.array(columns[1]), pa.array(columns[2])],
+             pa.array(c.sizes), pa.array(known), pa.array(np.full(len(c.sizes), m.total)), pa.array(base), pa.array(chance)],
             [f.split()[0] for f in SCORES.split(", ")])
 
 
@@ -221,43 +260,54 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 16_000_000) -
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learned"))
     n, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     per_chunk = max(1, int(chunk_bytes * n / max(1, size or 0)))
-    rows = stored(rows.withColumn("chunk", F.floor(F.monotonically_increasing_id() / per_chunk)), "chunks")
+    # A chunk is named by the number of its first row. A file each, it is always read as a whole.
+    row = F.monotonically_increasing_id()
+    chunk = row - row.bitwiseAND(F.lit((1 << 33) - 1)) % per_chunk
+    path = run_dir(spark, "chunks")
+    rows.withColumn("chunk", chunk).write.option("maxRecordsPerFile", per_chunk).parquet(path)
+    rows = spark.read.schema("doc_id BIGINT, text STRING, learned BOOLEAN, chunk BIGINT").parquet(path)
 
     same_word = Window.partitionBy("word")
     counted = (rows.mapInArrow(_count_words, "chunk BIGINT, word BIGINT, times BIGINT")
                .withColumn("first", F.row_number().over(same_word.orderBy("chunk")) == 1)
-               .select("chunk", "word", "first", F.sum("times").over(same_word).alias("count")))
+               .select("chunk", "word", "first", F.sum("times").over(same_word).alias("count"),
+                       (F.count("*").over(same_word) == 1).alias("alone")))
     words = _stored_by_chunk(counted, "word-counts")
-    singles = (spark.read.schema("word BIGINT, first BOOLEAN, count BIGINT, chunk BIGINT").parquet(words).where("first")
-               .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count_if(F.col("count") > 0).alias("different"),
-                    *_seen("count")).first())
-    total, one = singles["total"], discounts(singles[2:])
-    unknown = 1 - (total - sum((1 - d) * r * singles[f"n{r}"] for r, d in enumerate(one, 1))) / (total + SPARE)
-
-    # Contexts stay together, so that one shuffle serves pairs and contexts.
-    pairs = (rows.mapInArrow(partial(_count_pairs, words=words), PAIRS).repartition("context", "salt")
-             .select("chunk", "context", "salt", F.inline(F.arrays_zip("words", "times", "counts"))))
-    same_pair = Window.partitionBy("context", "salt", "words")
+    once = spark.read.schema("word BIGINT, first BOOLEAN, count BIGINT, chunk BIGINT").parquet(words).where("first")
+    singles = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), *_seen("count")).first()
+    total, one = singles[0], discounts(singles[2:])
+    left = sum((1 - d) * r * seen for r, (d, seen) in enumerate(zip(one, singles[2:], strict=False), 1))
+    top = sorted(once.orderBy(F.desc("count"), "word").limit(_COMMON).select("word", "count").collect())
+    common = spark.sparkContext.broadcast(np.array([w for w, _ in top] or [START]))
+    short = F.broadcast(spark.createDataFrame([(i, n) for i, (_, n) in enumerate(top)], "words BIGINT, common BIGINT"))
+
+    # The pairs of a context stay in one cell, so that one shuffle serves both.
+    cells = 8 * default_parallelism(spark)
+    sent = rows.mapInArrow(partial(_count_pairs, words=words, common=common, cells=cells), PAIRS).repartition("cell")
+    pairs = (sent.select("chunk", "cell", F.inline(F.arrays_zip("contexts", "words", "times", "counts"))).join(short, "words", "left")
+             .select("chunk", "cell", F.col("contexts").alias("context"), F.col("words").alias("word"), "times",
+                     F.coalesce("common", "counts").alias("single")))
+    same_pair = Window.partitionBy("cell", "context", "word")
     pairs = (pairs.withColumn("first", F.row_number().over(same_pair.orderBy("chunk")) == 1)
              .withColumn("count", F.sum("times").over(same_pair)))
-    share = F.get(F.array(*map(F.lit, [0.0, *one, 1.0])), F.least(F.col("counts"), F.lit(MOST + 1)).cast("int"))
-    contexts = (pairs.where("first AND count > 0").groupBy("context", "salt")
-                .agg(F.sum("count").alias("count"), F.sum(share * F.col("counts") / (total + SPARE)).alias("below"), *_seen("count")))
-    asked = pairs.where("count = 0").select("chunk", "context").distinct()
-    found = _by_kind({"contexts": contexts, "asked": asked,
-                      "shared": pairs.where("count <> times").select("chunk", "context", F.col("words").alias("word"), "count")})
-
-    sums = [F.sum(c).alias(c) for c in ("count", "below", *[f"n{r}" for r in range(1, MOST + 2)])]
-    contexts = found["contexts"].groupBy("context").agg(*sums)
-    seen = found["contexts"].agg(*[F.coalesce(F.sum(f"n{r}"), F.lit(0)) for r in range(1, MOST + 2)]).first()
-    two = discounts(seen)
-    left = sum(((1 - d) * r * F.col(f"n{r}") for r, d in enumerate(two, 1)), F.lit(SPARE)) / (F.col("count") + SPARE)
-    weights = (found["asked"].select("chunk", "context").join(contexts, "context")
-               .select("chunk", "context", (left / (1 - F.col("below"))).alias("weight")))
+    share = F.get(F.array(*map(F.lit, [0.0, *one, 1.0])), F.least(F.col("single"), F.lit(MOST + 1)).cast("int"))
+    found = _by_kind({
+        "contexts": pairs.where("first AND count > 0").groupBy("cell", "context")
+                    .agg(F.sum("count").alias("count"), F.sum(share * F.col("single") / (total + SPARE)).alias("below"), *_seen("count")),
+        "alone": sent.where("alone IS NOT NULL").select(*[F.get("alone", F.lit(r)).alias(f"n{r + 1}") for r in range(MOST + 1)]),
+        "asked": pairs.where("count = 0").select("chunk", "context"),
+        "shared": pairs.where("count <> times").select("chunk", "context", "word", "count")})
+
+    numbers = [f"n{r}" for r in range(1, MOST + 2)]
+    two = discounts(found["contexts"].unionByName(found["alone"]).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in numbers]).first())
+    contexts = found["contexts"].groupBy("context").agg(*[F.sum(c).alias(c) for c in ("count", "below", *numbers)])
+    spare = sum(((1 - d) * r * F.col(f"n{r}") for r, d in enumerate(two, 1)), F.lit(SPARE)) / (F.col("count") + SPARE)
+    weights = (found["asked"].select("chunk", "context").distinct().join(contexts, "context")
+               .select("chunk", "context", (spare / (1 - F.col("below"))).alias("weight")))
     answers = _stored_by_chunk(found["shared"].select("chunk", "context", "word", "count")
                                .unionByName(weights, allowMissingColumns=True), "pair-counts")
-    return rows.mapInArrow(partial(_score, words=words, answers=answers, total=total, different=singles["different"], one=one,
-                                   two=two, unknown=unknown), SCORES)
+    model = _Totals(total, singles[1], one, two, 1 - (total - left) / (total + SPARE))
+    return rows.mapInArrow(partial(_score, words=words, answers=answers, common=common, m=model), SCORES)
 
 
 def _by_kind(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
