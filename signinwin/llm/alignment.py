@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ _KEPT_CHARS = 64
 #: Characters of output after which a task hands on its rows.
 _AT_ONCE = 16_000_000
 
-#: Tokens of each side, groups as text, and the linked ids.
-Alignment = tuple[int, int, int, str, tuple[tuple[int, int], ...]]
+#: Tokens of each side, groups, groups as text, and the linked ids as ``a << 32 | b``.
+Alignment = tuple[int, int, int, str, tuple[int, ...]]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -49,10 +50,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def byte_ends(spans: Sequence[tuple[int, int]], tokens: Sequence[bytes]) -> list[int]:
-    """Where each token ends: at its span's end, or by its own bytes if the span doesn't fit them."""
+def byte_ends(spans: Sequence[int], tokens: Sequence[bytes]) -> list[int]:
+    """Where each token ends: with its span, or by its own bytes if the span doesn't fit them."""
     ends, at = [], 0
-    for (_, end), token in zip(spans, tokens, strict=True):
+    for end, token in zip(spans, tokens, strict=True):
         at = end if end - at == len(token) else at + len(token)
         ends.append(at)
     return ends
@@ -75,7 +76,7 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes.fromhex(m[1]) if (m := _BYTE.fullmatch(p)) else p.replace(_SPACE, " ").encode() for p in pieces]
         self.by_word = not any(_SPACE in p.lstrip(_SPACE) for p in pieces)
-        self.known = lru_cache(100_000)(self.align)
+        self.known = lru_cache(200_000)(self.align)
 
     def words(self, text: str) -> list[str]:
         """``text`` cut at single spaces, which belong to the word after them."""
@@ -84,48 +85,51 @@ class Aligner:
     def align(self, word: str) -> Alignment | None:
         """The alignment of a space and ``word``; None if a tokenizer alters the text."""
         text = f" {word}"
-        a = self.a.encode(text, add_special_tokens=False)
-        b = self.b.encode(word, return_type="proto").pieces
-        a_ids, b_ids = a.ids, [p.id for p in b]
-        a_tokens, b_tokens = [self.a_bytes.get(i, b"") for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
+        a, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(word, return_type="proto").pieces
+        a_ids, b_ids = a.ids, [p.id for p in pieces]
+        b_tokens = [self.b_bytes[i] for i in b_ids]
+        if b"".join(b_tokens) != text.encode():
             return None
-        spans = a.offsets
-        if not text.isascii():
+        b_ends = [p.end + 1 for p in pieces]  # the space comes before the word
+        if text.isascii():
+            a_ends = [e for _, e in a.offsets]
+        else:  # tokens can hold parts of characters
             place = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
-            spans = [(place[s], place[e]) for s, e in spans]
-        a_ends = byte_ends(spans, a_tokens)
-        b_ends = byte_ends([(p.begin + 1, p.end + 1) for p in b], b_tokens)  # the space comes before the word
-        both = set(a_ends).intersection(b_ends)
-        groups, links, i, j = [], [], 0, 0
-        for x, y in zip([k for k, e in enumerate(a_ends, 1) if e in both], [k for k, e in enumerate(b_ends, 1) if e in both],
-                        strict=True):
-            groups.append(f"{','.join(map(str, a_ids[i:x]))}|{','.join(map(str, b_ids[j:y]))}")
-            links.append((a_ids[x - 1], b_ids[y - 1]))
-            i, j = x, y
+            a_tokens = [self.a_bytes[i] for i in a_ids]
+            if b"".join(a_tokens) != text.encode():
+                return None
+            a_ends, b_ends = byte_ends([place[e] for _, e in a.offsets], a_tokens), byte_ends(b_ends, b_tokens)
+        groups, links, i, j, y = [], [], 0, 0, 0
+        for x, end in enumerate(a_ends, 1):
+            while b_ends[y] < end:
+                y += 1
+            if b_ends[y] == end:
+                groups.append(f"{','.join(map(str, a_ids[i:x]))}|{','.join(map(str, b_ids[j:y + 1]))}")
+                links.append(a_ids[x - 1] << 32 | b_ids[y])
+                i, j = x, y + 1
         return len(a_ids), len(b_ids), len(groups), ";".join(groups), tuple(links)
 
-    def align_text(self, text: str) -> tuple[int, int, int, str, dict[tuple[int, int], int]]:
+    def align_text(self, text: str) -> tuple[int, int, int, str, dict[int, int]]:
         """As ``align`` for a whole text, with how often each pair of ids is linked."""
         words = self.words(text) if text else []
         times = Counter(words)
         found = {w: self.known(w) if len(w) <= _KEPT_CHARS else self.align(w) for w in times}
         if not text or None in found.values():
             return 0, 0, 0, "", {}
-        links: dict[tuple[int, int], int] = {}
-        totals = [0, 0, 0]
+        links: dict[int, int] = {}
+        n_a = n_b = n_groups = 0
         for word, n in times.items():
-            *sizes, _, linked = found[word]
-            totals = [t + n * size for t, size in zip(totals, sizes, strict=True)]
+            a, b, groups, _, linked = found[word]
+            n_a, n_b, n_groups = n_a + n * a, n_b + n * b, n_groups + n * groups
             for pair in linked:
                 links[pair] = links.get(pair, 0) + n
-        return *totals, ";".join([found[w][3] for w in words]), links
+        return n_a, n_b, n_groups, ";".join([found[w][3] for w in words]), links
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     ids, n_a, n_b, n_groups, groups, links = zip(*rows, strict=True)
-    flat = np.array([(a, b, n) for x in links for (a, b), n in x.items()], np.int64).reshape(-1, 3)
-    pairs = pa.StructArray.from_arrays([pa.array(flat[:, 0], pa.int32()), pa.array(flat[:, 1], pa.int32()), pa.array(flat[:, 2])],
+    pair, n = (np.fromiter(chain.from_iterable(x), np.int64) for x in (links, [x.values() for x in links]))
+    pairs = pa.StructArray.from_arrays([pa.array((pair >> 32).astype(np.int32)), pa.array(pair.astype(np.int32)), pa.array(n)],
                                        ["a", "b", "n"])
     starts = np.cumsum([0, *map(len, links)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(

@@ -33,6 +33,7 @@ from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
 
 from ..session import default_parallelism, run_dir
+from .tables import stored
 
 SCORES = ("doc_id BIGINT, learned BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, "
           "score DOUBLE")
@@ -40,6 +41,9 @@ PAIRS = ("chunk BIGINT, cell BIGINT, contexts ARRAY<BIGINT>, words ARRAY<BIGINT>
          "alone ARRAY<BIGINT>")
 #: Counts up to this one are discounted.
 MOST = 5
+_SEEN = [f"n{r}" for r in range(1, MOST + 2)]
+COUNTED = ("kind STRING, chunk BIGINT, context BIGINT, word BIGINT, count BIGINT, below DOUBLE, "
+           + ", ".join(f"{c} BIGINT" for c in _SEEN))
 #: Part of a count that every context keeps for words that never followed it, beside what discounts leave.
 SPARE = 0.1
 #: Pairs of a context that occurs more often than this spread over several tasks.
@@ -187,6 +191,43 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], words: str, common: Broadcas
         yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % cells]), *nothing, pa.array([alone.tolist()])], names)
 
 
+def _count_cell(rows: pa.Table, common_counts: Broadcast, one: Sequence[float], total: int) -> pa.Table:
+    """Counts of a cell's pairs over all chunks, as rows of three kinds.
+
+    ``context`` adds up what follows a context, ``shared`` is a pair whose count a chunk doesn't know,
+    and ``asked`` a context whose backoff weight it needs. Pairs that were counted where they occur
+    come as a ``context`` without a name.
+    """
+    context, word, times, single = (pc.list_flatten(rows[c]).to_numpy() for c in ("contexts", "words", "times", "counts"))
+    chunk = np.repeat(rows["chunk"].to_numpy(), pc.fill_null(pc.list_value_length(rows["contexts"]), 0).to_numpy())
+    alone = np.array([x for x in rows["alone"].to_pylist() if x], np.int64).reshape(-1, MOST + 1).sum(0)
+    tables = [("context", {"context": [None], **{c: alone[[i]] for i, c in enumerate(_SEEN)}})]
+    if len(context):
+        order = np.lexsort((word, context))
+        context, word, times, single, chunk = (x[order] for x in (context, word, times.astype(np.int64), single, chunk))
+        starts = np.flatnonzero(np.append(True, (np.diff(context) != 0) | (np.diff(word) != 0)))
+        sums = np.add.reduceat(times, starts)
+        count = np.repeat(sums, np.diff(starts, append=len(context)))
+        shared, asked = count != times, count == 0
+        tables += [("shared", {"chunk": chunk[shared], "context": context[shared], "word": word[shared], "count": count[shared]}),
+                   ("asked", {"chunk": chunk[asked], "context": context[asked]})]
+        starts, sums = starts[sums > 0], sums[sums > 0]
+        if len(starts):
+            word, single = word[starts], single[starts].copy()
+            short = (word >= 0) & (word < _COMMON)
+            single[short] = common_counts.value[word[short]]
+            first = np.flatnonzero(np.diff(context[starts], prepend=context[starts[0]] - 1))
+            tables.append(("context", {
+                "context": context[starts][first], "count": np.add.reduceat(sums, first),
+                "below": np.add.reduceat(_kept(single, one) / (total + SPARE), first),
+                **{c: np.add.reduceat((sums == r).astype(np.int64), first) for r, c in enumerate(_SEEN, 1)}}))
+    fields = [f.split() for f in COUNTED.split(", ")[1:]]
+    types = {"DOUBLE": pa.float64(), "BIGINT": pa.int64()}
+    return pa.concat_tables(pa.table({"kind": pa.array([kind] * len(columns["context"]), pa.string())} | {
+        c: pa.array(columns[c], types[t]) if c in columns else pa.nulls(len(columns["context"]), types[t]) for c, t in fields})
+        for kind, columns in tables)
+
+
 @dataclass(frozen=True)
 class _Totals:
     """What holds for the whole model."""
@@ -235,18 +276,13 @@ def _score(batches: Iterator[pa.RecordBatch], words: str, answers: str, common:
             [f.split()[0] for f in SCORES.split(", ")])
 
 
-def _seen(count: str) -> list[Column]:
-    """How many things occur once, twice and so on."""
-    return [F.count_if(F.col(count) == r).alias(f"n{r}") for r in range(1, MOST + 2)]
-
-
 def _stored_by_chunk(df: DataFrame, name: str) -> str:
     path = run_dir(df.sparkSession, name)
     df.repartition("chunk").write.partitionBy("chunk").parquet(path)
     return path
 
 
-def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 16_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): log10 probabilities under a model of the rows that fulfil ``learn``.
 
     Tokens are words parted by ASCII white space, A-Z in lower case, and one end per text. Columns are
@@ -274,49 +310,27 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 16_000_000) -
                        (F.count("*").over(same_word) == 1).alias("alone")))
     words = _stored_by_chunk(counted, "word-counts")
     once = spark.read.schema("word BIGINT, first BOOLEAN, count BIGINT, chunk BIGINT").parquet(words).where("first")
-    singles = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), *_seen("count")).first()
+    singles = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), *[F.count_if(F.col("count") == r) for r in range(1, MOST + 2)]).first()
     total, one = singles[0], discounts(singles[2:])
     left = sum((1 - d) * r * seen for r, (d, seen) in enumerate(zip(one, singles[2:], strict=False), 1))
     top = sorted(once.orderBy(F.desc("count"), "word").limit(_COMMON).select("word", "count").collect())
     common = spark.sparkContext.broadcast(np.array([w for w, _ in top] or [START]))
-    short = F.broadcast(spark.createDataFrame([(i, n) for i, (_, n) in enumerate(top)], "words BIGINT, common BIGINT"))
-
-    # The pairs of a context stay in one cell, so that one shuffle serves both.
-    cells = 8 * default_parallelism(spark)
-    sent = rows.mapInArrow(partial(_count_pairs, words=words, common=common, cells=cells), PAIRS).repartition("cell")
-    pairs = (sent.select("chunk", "cell", F.inline(F.arrays_zip("contexts", "words", "times", "counts"))).join(short, "words", "left")
-             .select("chunk", "cell", F.col("contexts").alias("context"), F.col("words").alias("word"), "times",
-                     F.coalesce("common", "counts").alias("single")))
-    same_pair = Window.partitionBy("cell", "context", "word")
-    pairs = (pairs.withColumn("first", F.row_number().over(same_pair.orderBy("chunk")) == 1)
-             .withColumn("count", F.sum("times").over(same_pair)))
-    share = F.get(F.array(*map(F.lit, [0.0, *one, 1.0])), F.least(F.col("single"), F.lit(MOST + 1)).cast("int"))
-    found = _by_kind({
-        "contexts": pairs.where("first AND count > 0").groupBy("cell", "context")
-                    .agg(F.sum("count").alias("count"), F.sum(share * F.col("single") / (total + SPARE)).alias("below"), *_seen("count")),
-        "alone": sent.where("alone IS NOT NULL").select(*[F.get("alone", F.lit(r)).alias(f"n{r + 1}") for r in range(MOST + 1)]),
-        "asked": pairs.where("count = 0").select("chunk", "context"),
-        "shared": pairs.where("count <> times").select("chunk", "context", "word", "count")})
-
-    numbers = [f"n{r}" for r in range(1, MOST + 2)]
-    two = discounts(found["contexts"].unionByName(found["alone"]).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in numbers]).first())
-    contexts = found["contexts"].groupBy("context").agg(*[F.sum(c).alias(c) for c in ("count", "below", *numbers)])
+    common_counts = spark.sparkContext.broadcast(np.array([n for _, n in top]))
+
+    # All pairs of a context lie in one cell, or in a few if they are many. A cell has some million pairs at most.
+    cells = max(8 * default_parallelism(spark), total // 2_000_000)
+
+    def count_cell(rows: pa.Table) -> pa.Table:
+        return _count_cell(rows, common_counts, one, total)
+
+    found = stored(rows.mapInArrow(partial(_count_pairs, words=words, common=common, cells=cells), PAIRS)
+                   .groupBy("cell").applyInArrow(count_cell, COUNTED), "pairs")
+    contexts = found.where("kind = 'context'").groupBy("context").agg(*[F.sum(c).alias(c) for c in ("count", "below", *_SEEN)])
+    two = discounts(found.where("kind = 'context'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _SEEN]).first())
     spare = sum(((1 - d) * r * F.col(f"n{r}") for r, d in enumerate(two, 1)), F.lit(SPARE)) / (F.col("count") + SPARE)
-    weights = (found["asked"].select("chunk", "context").distinct().join(contexts, "context")
+    weights = (found.where("kind = 'asked'").select("chunk", "context").distinct().join(contexts, "context")
                .select("chunk", "context", (spare / (1 - F.col("below"))).alias("weight")))
-    answers = _stored_by_chunk(found["shared"].select("chunk", "context", "word", "count")
+    answers = _stored_by_chunk(found.where("kind = 'shared'").select("chunk", "context", "word", "count")
                                .unionByName(weights, allowMissingColumns=True), "pair-counts")
     model = _Totals(total, singles[1], one, two, 1 - (total - left) / (total + SPARE))
     return rows.mapInArrow(partial(_score, words=words, answers=answers, common=common, m=model), SCORES)
-
-
-def _by_kind(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables, stored by one job, so that what they have in common is computed once."""
-    every = None
-    for kind, table in tables.items():
-        table = table.withColumn("kind", F.lit(kind))
-        every = table if every is None else every.unionByName(table, allowMissingColumns=True)
-    path = run_dir(every.sparkSession, "pairs")
-    every.write.partitionBy("kind").parquet(path)
-    back = every.sparkSession.read.schema(every.schema).parquet(path)
-    return {kind: back.where(F.col("kind") == kind) for kind in tables}
