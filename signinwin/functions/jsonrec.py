@@ -89,10 +89,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def decode_login_value(value: Column) -> dict[str, Column]:
     """Typed columns of a JSON window value; see ``changelog_decode`` for the rules."""
-    # The parser ignores what follows a first value; in brackets, anything after it is an error or a second element.
+    # The parser ignores what follows a first value. In brackets, a second value is an error or another
+    # element; what closes the brackets early doesn't close an object around the value as well.
     v = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
     is_object = F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
-                           & F.try_variant_get(v, "$[1]", "variant").isNull() & F.rtrim(value).endswith("}"), F.lit(False))
+                           & F.try_variant_get(v, "$[1]", "variant").isNull() & alone, F.lit(False))
     is_delete = value.isNull()
     is_corrupt = ~is_delete & ~is_object
 

@@ -5,7 +5,7 @@ optional fraction of 1 to 9 digits, then ``Z``; it must name a real UTC
 calendar instant that is not before 1970.  The instant is truncated to whole
 milliseconds.
 
-The shape test maps every ASCII digit to ``#`` with ``translate`` and compares
+The shape test maps every ASCII digit to ``#`` (and a ``#`` to a letter) with ``translate`` and compares
 the result with the ten allowed shapes; a strict ``try_to_timestamp`` with an
 explicit zone then rejects impossible dates and times.  No regular
 expressions run per row and the session time zone plays no part.
@@ -32,7 +32,7 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def shape_ok(text: Column) -> Column:
-    return F.coalesce(F.translate(text, "0123456789", "##########").isin(*VALID_SHAPES), F.lit(False))
+    return F.coalesce(F.translate(text, "0123456789#", "##########x").isin(*VALID_SHAPES), F.lit(False))
 
 
 def instant_ms(text: Column) -> Column:

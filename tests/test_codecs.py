@@ -96,6 +96,17 @@ def test_window_values_are_one_object_with_typed_fields(spark):
                     (False, None, None)]
 
 
+def test_only_a_single_json_object_is_a_window_value(spark):
+    # Made-up values: an object with white space around it, and objects with something after them.
+    good = '{"username":"u","loginattempt":7}'
+    right = [good, good + "\n", "\t" + good + " \r\n", "{}", '{"username":"]}"}']
+    wrong = [good + x for x in ("]", "}", "] x}", "]}", ",", ",1", ',"a":1', ',"a":{}', "x", "],[{}", "} {")] + [
+        "", " ", "7", "null", "[1]", good[:-1], "x" + good]
+    df = spark.createDataFrame([(x,) for x in right + wrong], "value STRING")
+    rows = df.select(decode_login_value(F.col("value"))["is_corrupt"]).collect()
+    assert [r[0] for r in rows] == [False] * len(right) + [True] * len(wrong)
+
+
 def test_exports_keep_null_addresses(spark):
     table = spark.createDataFrame([("u", 0, 2, None)], "username STRING, window_start_ms BIGINT, failattemptCount BIGINT, ipAddress STRING")
     assert lookups.json_export(table).first()["windows"] == '[{"username":"u","failattemptCount":2,"ipAddress":null}]'

@@ -18,6 +18,7 @@ CASES = [
     ("", None, "bad_format"),
     ("N/A", None, "bad_format"),
     ("2021-03-17T09:02:00.0000000000Z", None, "bad_format"),
+    ("2026-11-0#T08:30:00Z", None, "bad_format"),
     ("2021-02-30T09:02:00Z", None, "bad_date"),
     ("2021-13-02T09:02:00Z", None, "bad_date"),
     ("2021-03-17T24:00:00Z", None, "bad_date"),
