@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from .. import GRACE_MS, WINDOW_MS
 from ..session import run_dir
-from .clock import small_broadcast
-from .grace import assign_window
+from .clock import arrival_order, small_broadcast, with_stream_time
+from .grace import assign_window, late_rows
 
 #: A closing table of up to this many rows (three numbers each) is broadcast.
 BROADCAST_WINDOWS = 1_000_000
@@ -30,10 +30,6 @@ class Accepted:
     clock_bound: int    # upper bound on the rows of ``clocks``
 
 
-def arrival_order(order_cols: list[str]) -> Column:
-    return F.col(order_cols[0]) if len(order_cols) == 1 else F.struct(*order_cols)
-
-
 def closing_arrivals(valid: DataFrame, order_cols: list[str], clock_cols: list[str],
                      window_ms: int = WINDOW_MS, grace_ms: int | Column = GRACE_MS) -> DataFrame:
     """Per clock and window start: ``closed_at``, the first arrival that reached the window's end
@@ -91,3 +87,19 @@ def accept_arrivals(valid: DataFrame, order_cols: list[str], clock_cols: list[st
             .join(small_broadcast(closings, n, BROADCAST_WINDOWS), [*clock_cols, "window_start_ms"], "left")
             .withColumn("accepted", accepted).drop("_before"))
     return Accepted(rows if keep_closing else rows.drop("closed_at"), clocks, n + seed_rows)
+
+
+def late_arrivals(judged: DataFrame, valid: DataFrame, order_cols: list[str], clock_col: str, grace_ms: int = GRACE_MS,
+                  keys: tuple[str, ...] = ("seq",), seed: DataFrame | None = None,
+                  bucket_key: Column | None = None) -> DataFrame:
+    """The late rows of ``judged``, with the stream time that closed their window and by how much.
+
+    ``judged`` are the rows of ``accept_arrivals`` over ``valid``. The late ones are written to the
+    shared folder; only they are sorted by arrival.
+    """
+    late = judged.where("NOT accepted")
+    path = run_dir(valid.sparkSession, "late_arrivals")
+    late.write.parquet(path)
+    late = valid.sparkSession.read.schema(late.schema).parquet(path)
+    timed = with_stream_time(late, order_cols, clock_col, seed=seed, bucket_key=bucket_key, arrivals=valid)
+    return late_rows(timed.rows, grace_ms, keys)

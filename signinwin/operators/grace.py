@@ -28,19 +28,20 @@ def assign_window(df: DataFrame, size_ms: int = WINDOW_MS, time_col: str = "even
 class Judged:
     rows: DataFrame    # valid rows + window bounds, stream_ms, accepted
     clocks: DataFrame  # clock column, final stream_ms
-    n_clocks: int      # measured upper bound on the rows of ``clocks``
 
 
 def judge_arrivals(valid: DataFrame, order_cols: list[str], clock_col: str,
                    window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS,
-                   seed: DataFrame | None = None, bucket_key: Column | None = None,
-                   stats_rows: DataFrame | None = None) -> Judged:
-    """Window every valid row, give it its stream time and decide whether it is accepted."""
-    clocked = with_stream_time(assign_window(valid, window_ms), order_cols, clock_col,
-                               seed=seed, bucket_key=bucket_key, stats_rows=stats_rows)
+                   seed: DataFrame | None = None, bucket_key: Column | None = None) -> Judged:
+    """Window every valid row, give it its stream time and decide whether it is accepted.
+
+    Where only the late rows need their stream time, ``closing.late_arrivals`` spares the others a shuffle.
+    """
+    clocked = with_stream_time(assign_window(valid, window_ms), order_cols, clock_col, seed=seed,
+                               bucket_key=bucket_key)
     rows = clocked.rows.withColumn(
         "accepted", F.col("window_end_ms") + F.lit(grace_ms) > F.col("stream_ms"))
-    return Judged(rows, clocked.clocks, clocked.n_clocks)
+    return Judged(rows, clocked.clocks)
 
 
 def late_rows(judged: DataFrame, grace_ms: int = GRACE_MS, keys: tuple[str, ...] = ("seq",)) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import GRACE_MS, WINDOW_MS
-from .clock import small_broadcast
-from .closing import accept_arrivals, arrival_order
+from .clock import arrival_order, small_broadcast
+from .closing import accept_arrivals
 
 TABLE_COLUMNS = ["username", "window_start_ms", "window_end_ms", "failattemptCount", "ipAddress", "timestamp"]
 

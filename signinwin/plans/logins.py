@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import GRACE_MS, RETENTION_MS, WINDOW_MS
 from ..operators import grace, joins, records, windows, window_table as wt
-from ..operators.closing import accept_arrivals
+from ..operators.closing import accept_arrivals, late_arrivals
 from ..operators.stats import lower_median
 from ..session import run_dir
 from ..sources import logins, sinks
@@ -91,9 +91,8 @@ def open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped by the grace rule, written to a side table."""
-    # sizing the arrival buckets reads only seq and the clock, without parsing timestamps
-    judged = grace.judge_arrivals(_valid(spark, data_dir), ["seq"], CLOCK, stats_rows=_events(spark, data_dir))
-    late = grace.late_rows(judged.rows)
+    valid = _valid(spark, data_dir)
+    late = late_arrivals(accept_arrivals(valid, ["seq"], [CLOCK]).rows, valid, ["seq"], CLOCK)
     return sinks.write_parquet(late, run_dir(spark, "late_rows"))
 
 

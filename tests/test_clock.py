@@ -1,4 +1,4 @@
-"""The two-phase stream-time scan equals a plain running max, however rows are bucketed."""
+"""Stream time by record steps equals a plain running max, however the rows are parted."""
 
 import random
 
@@ -19,7 +19,7 @@ def brute_force(rows, seed):
     return out
 
 
-def test_bucketed_scan_matches_running_max(spark):
+def test_record_steps_match_running_max(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(600):
@@ -30,10 +30,12 @@ def test_bucketed_scan_matches_running_max(spark):
     seed = spark.createDataFrame(list(seed_map.items()), "clock INT, stream_ms BIGINT")
     for s, sm in ((None, {}), (seed, seed_map)):
         want = brute_force(rows, sm)
-        for target in (7, 10_000_000):  # many tiny buckets, then one bucket per clock
-            got = with_stream_time(df, ["seq"], "clock", seed=s, target_rows_per_bucket=target)
+        for target in (7, 10_000_000):  # many tiny parts, then few
+            got = with_stream_time(df, ["seq"], "clock", seed=s, target_rows_per_part=target)
             res = {(r["seq"], r["id"]): r["stream_ms"] for r in got.rows.collect()}
             assert res == want
+            some = with_stream_time(df.where("id % 9 = 0"), ["seq"], "clock", seed=s, arrivals=df, target_rows_per_part=target)
+            assert {(r["seq"], r["id"]): r["stream_ms"] for r in some.rows.collect()} == {k: v for k, v in want.items() if k[1] % 9 == 0}
             clocks = {r["clock"]: r["stream_ms"] for r in got.clocks.collect()}
             for c in {r[1] for r in rows}:
                 assert clocks[c] == max([r[2] for r in rows if r[1] == c] + [sm.get(c, -1)])
