@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import GRACE_MS
+from ..functions.networks import network_of
 from ..operators.closing import accept_arrivals
 from ..session import run_dir
 from ..sources import logins, sinks
@@ -77,3 +78,13 @@ def grace_period_tradeoff(spark: SparkSession, data_dir: str,
         F.sum("late").alias("late_rows"), F.sum("weight").alias("late_weight"),
         F.count_if(F.col("late") > 0).alias("short_windows"), F.count_if("open").alias("open_windows"))
     return choices.join(totals, "grace_ms", "left").na.fill(0)
+
+
+def network_fail_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed attempts and accounts per network: shows attacks that spread over many addresses.
+
+    Addresses are cleaned after they are added up, so that each spelling is read once per user.
+    """
+    sent = (_judged(spark, data_dir).where("accepted").groupBy("ipadress", "username").agg(F.sum(_weight()).alias("weight")))
+    per_user = (sent.withColumn("network", network_of("ipadress")).groupBy("network", "username").agg(F.sum("weight").alias("weight")))
+    return per_user.groupBy("network").agg(F.sum("weight").alias("failattemptCount"), F.count("*").alias("users"))

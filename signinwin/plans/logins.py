@@ -15,6 +15,7 @@ from ..operators.stats import lower_median
 from ..session import run_dir
 from ..sources import logins, sinks
 from ..sources.tables import read_table
+from ..sources.window_store import HourlyHistory, WindowStore
 
 CLOCK = "stream_partition"
 TABLE_COLS = wt.TABLE_COLUMNS + ["is_final"]
@@ -137,16 +138,29 @@ def window_table_as_of(spark: SparkSession, data_dir: str, cutoff: int | None =
 
 
 def window_table_upsert(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
-    """Store the table at ``cutoff`` with its clocks, then merge the later arrivals into it."""
+    """Store the table at ``cutoff``, then merge the later arrivals into it; only dates with open windows are rewritten."""
     c = _cutoff(spark, data_dir, cutoff)
-    base = run_dir(spark, "window_table_upsert")
+    store = WindowStore(spark, run_dir(spark, "window_table_upsert"))
     valid = _valid(spark, data_dir)
-    table, clocks = wt.build_window_table(valid.where(F.col("seq") <= F.lit(c)), ["seq"], CLOCK)
-    stored = sinks.write_parquet(table.select(*wt.TABLE_COLUMNS, CLOCK), f"{base}/before/table")
-    stored_clocks = sinks.write_parquet(clocks.withColumn("applied_seq", F.lit(c).cast("long")), f"{base}/before/clocks")
-    merged, new_clocks = wt.merge_batch(stored, stored_clocks, valid)
-    sinks.write_parquet(new_clocks, f"{base}/after/clocks")
-    return sinks.write_parquet(merged.select(*TABLE_COLS, CLOCK), f"{base}/after/table").select(*TABLE_COLS)
+    store.merge(valid.where(F.col("seq") <= F.lit(c)))
+    store.merge(valid)
+    return store.read().select(*TABLE_COLS)
+
+
+def hourly_user_history(spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
+    """Hourly totals of closed windows per user, with the hour's busiest window, kept when old windows are gone.
+
+    Arrivals are merged in ``runs`` stretches, and each adds the windows that it closed. Give the same
+    ``root`` again to go on from the stored table and history.
+    """
+    store = WindowStore(spark, root or run_dir(spark, "hourly_user_history"))
+    history = HourlyHistory(store)
+    valid = _valid(spark, data_dir)
+    cuts = _events(spark, data_dir).approxQuantile("seq", [i / runs for i in range(1, runs)], 0.01) if runs > 1 else []
+    for cut in [*sorted(set(cuts)), None]:
+        store.merge(valid if cut is None else valid.where(F.col("seq") <= F.lit(int(cut))))
+        history.update()
+    return history.read()
 
 
 def hopping_totals(spark: SparkSession, data_dir: str, size_ms: int = windows.HOP_SIZE_MS,
