@@ -9,8 +9,11 @@ the same ``root`` resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import GRACE_MS, WINDOW_MS
 from ..functions.jsonrec import login_value_json
@@ -20,8 +23,9 @@ from ..sources import changelog, frames, lines, logins, sinks
 from ..sources.tables import read_table, stream_table
 from . import sessions
 from .alerts import BurstWatch
-from .batches import BatchFolder, UpsertTable, run_sink_to_end, run_to_end
+from .batches import BatchFolder, UpsertTable, run_sink_to_end, run_to_end, start
 from .exact import ExactWindowJob
+from .service import LookupDesk
 
 FRAME_ARRIVAL = ["broker_time", "partition", "offset"]
 LANDED = ("partition INT, offset BIGINT, broker_time TIMESTAMP, username STRING, ipadress STRING, "
@@ -89,8 +93,15 @@ def run_frames(spark: SparkSession, data_dir: str, root: str, source_dir: str |
     """The standing job over the input topic: decode, quarantine, window on one clock."""
     job = _frames_job(root)
     job.watch = watch
-    registry = read_table(spark, data_dir, "schema_registry")
     src = stream_table(spark, source_dir or data_dir, "login_frames", max_files_per_trigger)
+    run_to_end(src, _frame_batches(job, read_table(spark, data_dir, "schema_registry")), f"{root}/checkpoint")
+    return job
+
+
+def _frame_batches(job: ExactWindowJob, registry: DataFrame,
+                   before: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """Feeds micro-batches of frames to ``job``; ``before`` sees each batch's valid rows first."""
+    root = job.root
     bad_frames = BatchFolder(f"{root}/quarantine/frames", FRAME_REJECTS)
     bad_times = BatchFolder(f"{root}/quarantine/timestamps", TS_REJECTS)
 
@@ -104,12 +115,51 @@ def run_frames(spark: SparkSession, data_dir: str, root: str, source_dir: str |
                 "partition", "offset", "timestamp", F.col("ts_reason").alias("reason")), batch_id)
             valid = decoded.where(F.col("ts_reason").isNull()).select(
                 "partition", "offset", "broker_time", *frames.LOGIN_FIELDS, "event_ms", "event_time")
+            if before:
+                before(valid, batch_id)
             job.process(valid.withColumn("_clock", F.lit(0)), batch_id)
         finally:
             classified.unpersist()
 
-    run_to_end(src, process, f"{root}/checkpoint")
-    return job
+    return process
+
+
+def start_lookup_service(spark: SparkSession, data_dir: str, root: str, source_dir: str | None = None,
+                         max_files_per_trigger: int | None = None, every: str | None = "10 seconds") -> StreamingQuery:
+    """Start the standing job over topic and lookup requests; it runs until stopped, or to the end of input without ``every``.
+
+    Meanwhile ``running_table`` reads its window table. Started again with the same ``root`` it goes on where
+    it stopped.
+    """
+    job, desk = _frames_job(root), LookupDesk(root)
+    job.watch = desk.keep
+    consume = _frame_batches(job, read_table(spark, data_dir, "schema_registry"), desk.mark)
+    topic, requests = (stream_table(spark, source_dir or data_dir, name, max_files_per_trigger) for name in ("login_frames", "lookup_requests"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            arrived = batch.where("asks IS NULL").select(topic.columns)
+            consume(arrived, batch_id)
+            desk.serve(batch.where("asks").select(requests.columns), arrived, batch_id)
+        finally:
+            batch.unpersist()
+
+    both = topic.unionByName(requests.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+    return start(both, process, f"{root}/checkpoint", every)
+
+
+def running_table(spark: SparkSession, root: str) -> DataFrame:
+    """The window table of a job that runs, or ran, over the topic with ``root``: one row per user and window."""
+    return _frames_job(root).window_table(spark)
+
+
+def stream_lookup_service(spark: SparkSession, data_dir: str, root: str | None = None, source_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every answerable request answered by the standing job from its own table as it stood at the request."""
+    root = _setup(spark, "stream_lookup_service", root)
+    start_lookup_service(spark, data_dir, root, source_dir, max_files_per_trigger, every=None).awaitTermination()
+    return LookupDesk(root).all_answers(spark)
 
 
 def stream_final_totals(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -296,7 +346,7 @@ def stream_native_totals(spark: SparkSession, data_dir: str, root: str | None =
 
 
 HOPPING = ("username STRING, window_start_ms BIGINT, window_end_ms BIGINT, failattemptCount BIGINT, "
-           "ipAddress STRING, timestamp STRING, last_seq BIGINT")
+           "ipAddress STRING, timestamp STRING, last_seq BIGINT, part BIGINT")
 
 
 def stream_hopping_totals(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -309,17 +359,22 @@ def stream_hopping_totals(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = _setup(spark, "stream_hopping_totals", root)
     keys = ["username", "window_start_ms"]
-    out = UpsertTable(f"{root}/sink", HOPPING, keys, f"{root}/snapshots")
+    out = UpsertTable(f"{root}/sink", HOPPING, [*keys, "part"], f"{root}/snapshots", "part")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = windows.hops_with_arrival(_spread(batch), size_ms, advance_ms)
-        old = out.state_before(spark, batch_id)
-        both = new.unionByName(old.join(new.select(*keys), keys, "left_semi"))
-        last = F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last")
-        out.write(both.groupBy(*keys, "window_end_ms")
-                  .agg(F.sum("failattemptCount").alias("failattemptCount"), last, F.max("last_seq").alias("last_seq"))
-                  .select(*keys, "window_end_ms", "failattemptCount", "_last.ipAddress", "_last.timestamp", "last_seq"),
-                  batch_id)
+        new = (windows.hops_with_arrival(_spread(batch), size_ms, advance_ms)
+               .withColumn("part", sessions.part_of("window_start_ms")).persist())
+        try:
+            # only the hours of the batch's own windows are read
+            old = out.state_before(spark, batch_id, [r[0] for r in new.select("part").distinct().collect()])
+            both = new.unionByName(old.join(new.select(*keys), keys, "left_semi"))
+            last = F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last")
+            out.write(both.groupBy(*keys, "window_end_ms", "part")
+                      .agg(F.sum("failattemptCount").alias("failattemptCount"), last, F.max("last_seq").alias("last_seq"))
+                      .select(*keys, "window_end_ms", "failattemptCount", "_last.ipAddress", "_last.timestamp", "last_seq", "part"),
+                      batch_id, ["part"])
+        finally:
+            new.unpersist()
 
     run_to_end(_valid_stream(spark, source_dir or data_dir, max_files_per_trigger), process, f"{root}/checkpoint")
     return out.newest(spark)[0].select(*keys, "window_end_ms", "failattemptCount", "ipAddress", "timestamp")
@@ -333,12 +388,18 @@ def stream_session_totals(spark: SparkSession, data_dir: str, root: str | None =
     However late a row is, it joins or bridges the stored sessions around it.
     """
     root = _setup(spark, "stream_session_totals", root)
-    out = UpsertTable(f"{root}/sink", sessions.OPS_SCHEMA, sessions.KEYS, f"{root}/snapshots")
+    out = UpsertTable(f"{root}/sink", sessions.OPS_SCHEMA, [*sessions.KEYS, "part"], f"{root}/snapshots", "part")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = windows.sessions_with_arrival(_spread(batch), gap_ms)
-        old = sessions.current_sessions(out.state_before(spark, batch_id))
-        out.write(sessions.session_ops(old, new, gap_ms), batch_id)
+        new = windows.sessions_with_arrival(_spread(batch), gap_ms).persist()
+        try:
+            # a session can only join stored ones within the gap, so only those hours are read
+            hours = [r[0] for r in sessions.in_parts(new, gap_ms).select("part").distinct().collect()]
+            old = out.state_before(spark, batch_id, hours).where("op = 'upsert'").drop("op")
+            ops = sessions.session_ops(sessions.neighbours(old, new, gap_ms), new, gap_ms)
+            out.write(sessions.in_parts(ops), batch_id, ["part"])
+        finally:
+            new.unpersist()
 
     run_to_end(_valid_stream(spark, source_dir or data_dir, max_files_per_trigger), process, f"{root}/checkpoint")
     return sessions.current_sessions(out.newest(spark)[0]).select(

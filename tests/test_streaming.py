@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from signinwin.operators import windows
+from signinwin.operators import records, windows
 from signinwin.plans import frames as frame_jobs
 from signinwin.plans import logins as login_jobs
 from signinwin.plans import store as store_jobs
@@ -187,3 +187,66 @@ def test_lookups_read_the_maintained_table(spark):
     job.process(valid_logins(login_rows(spark, [(4, "ann", "a3", 950)])), 1)
     assert total("ann", "later") == [(5, "a3")]
     assert total("bob", "bob") == [(1, "b1")]
+
+
+def test_other_parts_of_stored_state_are_not_read(spark, tmp_path):
+    stored = batch_tables.UpsertTable(str(tmp_path / "t"), "k BIGINT, v BIGINT, part BIGINT", ["k", "part"], str(tmp_path / "s"), "part")
+    for batch in range(2):
+        df = spark.createDataFrame([(batch, 1, 5), (7, batch, 9)], "k BIGINT, v BIGINT, part BIGINT")
+        stored.write(df, batch, ["part"])
+    for file in glob.glob(str(tmp_path / "t" / "*" / "part=5" / "*.parquet")):
+        with open(file, "wb") as f:
+            f.write(b"unreadable")
+    assert [tuple(r) for r in stored.newest(spark, 2, [9])[0].select("k", "v").collect()] == [(7, 1)]
+    with pytest.raises(Exception, match="(?i)parquet"):
+        stored.newest(spark, 2)[0].collect()
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_lookup_service_answers_as_of_the_request(spark, tiny_dir, tmp_path, parts):
+    src, root = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(src)
+    split_table(tiny_dir, "login_frames", ["broker_time", "partition", "offset"], parts, src, 0, parts)
+    split_table(tiny_dir, "lookup_requests", ["requested_at"], parts, src, 0, parts)
+    got = jobs.stream_lookup_service(spark, tiny_dir, root=root, source_dir=src, max_files_per_trigger=1)
+    want = frame_jobs.lookup_answers_at_request(spark, tiny_dir)
+    assert rows(got, want.columns) == rows(want, want.columns)
+    again = jobs.stream_lookup_service(spark, tiny_dir, root=root, source_dir=src)  # nothing new
+    assert rows(again, got.columns) == rows(got, got.columns)
+    table = jobs.running_table(spark, root)
+    assert rows(table, table.columns) == rows(jobs.stream_window_table(spark, tiny_dir), table.columns)
+
+
+def test_lookups_between_micro_batches_of_a_running_job(spark, tiny_dir, tmp_path):
+    src, root = tmp_path / "in", str(tmp_path / "out")
+    src.mkdir()
+
+    def land(name, df):
+        df.coalesce(1).write.parquet(str(tmp_path / name))
+        (file,) = glob.glob(str(tmp_path / name / "*.parquet"))
+        shutil.copy(file, src / f"{name}.part")
+        os.rename(src / f"{name}.part", src / f"{name}.parquet")
+
+    def frames(first, attempts):
+        logins_ = login_rows(spark, [(i, user, address, i * 100) for i, (user, address) in enumerate(attempts, first)])
+        return (records.login_frames(logins_, ["seq"]).select(
+            F.lit(0).alias("partition"), F.col("seq").alias("offset"), F.timestamp_seconds("seq").alias("broker_time"), "key", "value"))
+
+    def looked_up(total):
+        until = time.monotonic() + 120
+        while time.monotonic() < until:
+            found = {r["username"]: r["failattemptCount"] for r in jobs.running_table(spark, root).collect()}
+            if found == total:
+                return True
+            time.sleep(0.5)
+        return False
+
+    land("login_frames-0", frames(1, [("mike", "m1"), ("andrew", "a1"), ("mike", "m2"), ("andrew", "a2")]))
+    land("lookup_requests-0", spark.read.parquet(f"{tiny_dir}/lookup_requests.parquet").limit(0))
+    query = jobs.start_lookup_service(spark, tiny_dir, root, source_dir=str(src), every="1 second")
+    try:
+        assert looked_up({"mike": 2, "andrew": 2}) and query.isActive
+        land("login_frames-1", frames(5, [("mike", "m3"), ("andrew", "a3"), ("mike", "m4"), ("andrew", "a4"), ("andrew", "a5")]))
+        assert looked_up({"mike": 4, "andrew": 5}) and query.isActive
+    finally:
+        query.stop()
