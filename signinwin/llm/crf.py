@@ -11,14 +11,16 @@ Example = tuple[list[list[str]], list[int]]
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights[feature]`` scores the tags of a token, ``moves[a, b]`` tag b after tag a."""
+    """``weights[feature]`` scores the tags of a token, ``moves[a, b]`` tag b after tag a, ``first`` the first tag."""
 
     weights: dict[str, np.ndarray]
     moves: np.ndarray
+    first: np.ndarray
 
 
-def _scores(features: list[list[str]], weights: dict[str, np.ndarray], tags: int) -> np.ndarray:
-    out = np.zeros((len(features), tags))
+def _scores(features: list[list[str]], weights: dict[str, np.ndarray], first: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(features), len(first)))
+    out[0] = first
     for row, names in zip(out, features, strict=True):
         for name in names:
             if (w := weights.get(name)) is not None:
@@ -41,19 +43,24 @@ def _marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.exp(forward + backward - total), pairs
 
 
-def train(examples: list[Example], tags: int, forbidden: list[tuple[int, int]], epochs: int = 15, rate: float = 0.3,
-          decay: float = 1e-4) -> ChainModel:
-    """Maximise the likelihood of the tags by stochastic gradient steps that shrink per weight."""
+def train(examples: list[Example], tags: int, forbidden: list[tuple[int, int]], not_first: list[int], epochs: int = 15,
+          rate: float = 0.3, decay: float = 1e-4) -> ChainModel:
+    """Maximise the likelihood of the tags by stochastic gradient steps that shrink per weight.
+
+    ``forbidden`` pairs of tags never follow each other, and no chain starts with a tag of ``not_first``.
+    """
     weights: dict[str, np.ndarray] = {}
     seen: dict[str, np.ndarray] = {}
     moves, moved = np.zeros((tags, tags)), np.full((tags, tags), 1e-6)
     for pair in forbidden:
         moves[pair] = -1e4
+    first = np.zeros(tags)
+    first[not_first] = -1e4
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(examples)):
             features, gold = examples[i]
-            chance, pairs = _marginals(_scores(features, weights, tags), moves)
+            chance, pairs = _marginals(_scores(features, weights, first), moves)
             slope = np.eye(tags)[gold] - chance
             for names, g in zip(features, slope, strict=True):
                 for name in names:
@@ -66,12 +73,12 @@ def train(examples: list[Example], tags: int, forbidden: list[tuple[int, int]],
                 np.add.at(pairs := -pairs, (gold[:-1], gold[1:]), 1)
                 moved += pairs * pairs
                 moves += rate * pairs / np.sqrt(moved)
-    return ChainModel(weights, moves)
+    return ChainModel(weights, moves, first)
 
 
 def viterbi(features: list[list[str]], model: ChainModel) -> list[int]:
     """The likeliest tags of the chain; of equal ones, the lowest."""
-    scores = _scores(features, model.weights, len(model.moves))
+    scores = _scores(features, model.weights, model.first)
     back = []
     best = scores[0]
     for row in scores[1:]:

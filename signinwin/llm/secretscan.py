@@ -2,12 +2,12 @@
 
 The field tags tokens as the beginning of a secret, its inside, or outside, from
 the token's shape, the words and signs beside it, and how code-like the file is.
-Only tokens of eight or more characters with a digit can belong to a secret; all
-others are outside by definition. That splits a text into short chains that Viterbi
-decodes one by one, with the same result as over the whole text.
+Only tokens of eight or more characters can belong to a secret, and only with a digit or after a
+colon, an equals sign or a quote; all others are outside by definition. That splits a text into short
+chains that Viterbi decodes one by one, with the same result as over the whole text.
 
 It learns from the corpus itself. Values that the patterns find in a bounded sample
-are the secrets, also respelled in other alphabets so that shape and context count
+are the secrets, also respelled in other alphabets and as passphrases so that shape and context count
 rather than one format; all other candidates of the sample are not.
 """
 
@@ -16,8 +16,10 @@ from __future__ import annotations
 import json
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -34,12 +36,15 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_DIGITS = re.compile(r"[0-9]+")
+#: Where a candidate may lie: at a digit, or right after a sign that comes before values.
+_CANDIDATE = re.compile(r"""[0-9]|(?<=[=:"'])[ "']{0,3}([A-Za-z+/_-]{8})""")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 _TOKEN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 _LAST_WORD = re.compile(r"([A-Za-z_]+)([^A-Za-z_]*)$")
 _NEXT_WORD = re.compile(r"[^A-Za-z_]*([A-Za-z_]+)")
 _CODE = re.compile(r"[{}();<>\[\]=]")
+#: The patterns in one, to tell which documents hold an example.
+_ANY = (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{16}""")
 _ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
@@ -62,14 +67,33 @@ def base_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return spans, values
 
 
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover together, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _covered(start: int, end: int, stretches: tuple[list[int], list[int]]) -> int | None:
+    """The number of a stretch that meets the span, if any."""
+    i = bisect_right(stretches[1], start)
+    return i if i < len(stretches[0]) and stretches[0][i] < end else None
+
+
 def chains(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of tokens that could belong to a secret, without another word in between."""
     run: list[tuple[int, int]] = []
     end = 0
-    for m in _DIGITS.finditer(text):
-        if m.start() < end:
+    for m in _CANDIDATE.finditer(text):
+        start = max(m.start(), m.start(1))
+        if start < end:
             continue
-        start = m.start()
         while start > end and text[start - 1] in _TOKEN_CHARS:
             start -= 1
         before, end = end, _TOKEN.match(text, start).end()
@@ -115,10 +139,11 @@ def examples(text: str, most: int) -> list[Example]:
     file = _file(text)
 
     def tagged(text: str, values: list[tuple[int, int]]) -> Iterator[Example]:
+        stretches = _joined(values)
         for chain in chains(text):
             tags, last = [], None
             for start, end in chain:
-                value = next((v for v in values if v[0] < end and start < v[1]), None)
+                value = _covered(start, end, stretches)
                 tags.append(OUTSIDE if value is None else INSIDE if value == last else BEGIN)
                 last = value
             yield [token_features(text, s, e, file) for s, e in chain], tags
@@ -126,9 +151,12 @@ def examples(text: str, most: int) -> list[Example]:
     out = [x for x, _ in zip(tagged(text, values), range(most), strict=False)]
     spell = random.Random(len(text))
     for start, end in values[:most]:
-        for alphabet in _ALPHABETS:
-            new = "".join(spell.choices(alphabet, k=spell.randint(16, 48))) + "7"
-            left = text[max(0, start - 40):start]
+        left = text[max(0, start - 40):start]
+        for alphabet in (*_ALPHABETS, ""):
+            if alphabet:
+                new = "".join(spell.choices(alphabet, k=spell.randint(16, 48))) + "7"
+            else:
+                new = "-".join("".join(spell.choices(ascii_lowercase, k=spell.randint(4, 8))) for _ in range(spell.randint(3, 5)))
             out += tagged(left + new + text[end:end + 30], [(len(left), len(left) + len(new))])
     return out
 
@@ -141,21 +169,26 @@ def _examples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
 
 def learn_secrets(docs: DataFrame, max_docs: int = 20_000, max_per_doc: int = 20,
                   max_examples: int = 20_000) -> ChainModel | None:
-    """Train on a sample of about ``max_docs`` documents chosen by hash; None if it holds no secret.
+    """Train on a sample of about ``max_docs`` documents chosen by hash; None if no document holds a secret.
 
-    Only this sample is bounded: at most ``max_per_doc`` chains of a document and
-    ``max_examples`` in all take part.
+    Half of the sample are documents in which a pattern finds something, however rare they are. Only this
+    sample is bounded: at most ``max_per_doc`` chains of a document and ``max_examples`` of either
+    half take part.
     """
-    rows = docs.count()
-    share = min(1.0, max_docs / max(1, rows))
-    place = F.xxhash64("text")
-    sample = docs.where(F.col("text").isNotNull() & (F.pmod(place, F.lit(1 << 30)) < share * (1 << 30))).select("text")
-    found = sample.mapInArrow(partial(_examples, most=max_per_doc), "example STRING").distinct()
-    rows = found.orderBy(F.xxhash64("example"), "example").limit(max_examples).collect()
-    data: list[Example] = [tuple(json.loads(r["example"])) for r in rows]
+    texts = docs.where("text IS NOT NULL").select("text", F.col("text").rlike(_ANY).alias("secret"))
+    with_secret, without = texts.agg(F.count_if("secret"), F.count_if(~F.col("secret"))).first()
+    if not with_secret:
+        return None
+    data: list[Example] = []
+    for secret, n in ((True, with_secret), (False, without)):
+        share = min(1.0, max_docs / 2 / max(1, n))
+        sample = texts.where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)) & (F.col("secret") == secret)).select("text")
+        found = sample.mapInArrow(partial(_examples, most=max_per_doc), "example STRING").distinct()
+        rows = found.orderBy(F.xxhash64("example"), "example").limit(max_examples // 2).collect()
+        data += [tuple(json.loads(r["example"])) for r in rows]
     if not any(BEGIN in tags for _, tags in data):
         return None
-    return train(data, 3, [(OUTSIDE, INSIDE)])
+    return train(data, 3, [(OUTSIDE, INSIDE)], [INSIDE])
 
 
 def find_secrets(text: str, model: ChainModel | None) -> tuple[list[Span], list[Span]]:
@@ -167,11 +200,12 @@ def find_secrets(text: str, model: ChainModel | None) -> tuple[list[Span], list[
         file = file or _file(text)
         tags = viterbi([token_features(text, s, e, file) for s, e in chain], model)
         for (start, end), tag in zip(chain, tags, strict=True):
-            if tag == BEGIN or tag == INSIDE and not more:
+            if tag == BEGIN:
                 more.append((start, end, "crf"))
             elif tag == INSIDE:
                 more[-1] = (more[-1][0], end, "crf")
-    return base, [m for m in more if not any(b[0] < m[1] and m[0] < b[1] for b in base)]
+    known = _joined([(start, end) for start, end, _ in base])
+    return base, [m for m in more if _covered(m[0], m[1], known) is None]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,6 +174,42 @@ def test_secrets(spark):
     assert secretscan.secret_spans(df, None).where("n_hex = 1 AND n_assign = 1").count() == 40
 
 
+def test_secrets_in_parts_and_without_digits(spark):
+    r = random.Random(6)
+
+    def part(n, signs="abcdefghijklmnopqrstuvwxyz0123456789"):
+        return "".join(r.choices(signs, k=n - 1)) + "4"
+
+    # Made-up credentials: values in dotted parts, in prose with numbers and colons.
+    texts = [f"{prose(i, LANGS['cc'], 30)} token: {part(20)}.{part(24)}.{part(12)} {prose(i + 500, LANGS['cc'], 30)}, see: "
+             f"{prose(i + 900, LANGS['cc'], 12)} in 2026{i:04d}77." for i in range(150)]
+    plain = [f"{prose(-i, LANGS['aa'], 40)}: {prose(-i - 999, LANGS['cc'], 9)} 2026{i:04d}31 then \"{prose(i, LANGS['bb'], 5)}\"" for i in range(150)]
+    model = secretscan.learn_secrets(docs(spark, texts + plain))
+    for text in texts + plain:
+        assert all(end - start < 30 and " " not in text[start:end] for start, end, _ in secretscan.find_secrets(text, model)[1])
+    assert not any(secretscan.find_secrets(text, model)[1] for text in plain)
+    for text in ("passphrase: correct-horse-battery-staple", 'the client_key: "kqpLmzvTyBnnxKqWwRtUplkHgfDsa" here'):
+        (start, end, _), = secretscan.find_secrets(text, model)[1]
+        assert len(text[start:end]) > 20 and " " not in text[start:end]
+
+
+def test_rare_secrets_are_learned_from(spark):
+    # One made-up credential among many texts.
+    texts = [prose(i, LANGS["aa"], 12) + f" 2026{i:05d}" for i in range(600)] + ["api_key = " + "q7Zk" * 8]
+    assert secretscan.learn_secrets(docs(spark, texts), max_docs=40) is not None
+
+
+def test_many_secrets_take_linear_time():
+    r = random.Random(1)
+    line = ["".join(r.choices("0123456789abcdef", k=40)) + "  file" for _ in range(20_000)]
+    _, texts = secretscan.base_spans("\n".join(line[:9]))
+    model = secretscan.train([secretscan.examples("\n".join(line[:9]), 20)[0]], 3, [(0, 2)], [2])
+    started = time.process_time()
+    base, more = secretscan.find_secrets("\n".join(line), model)
+    assert len(base) == len(line) and not more and len(texts) == 9
+    assert time.process_time() - started < 60  # comparing all with all takes many minutes
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
 <nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies, as all do.</div>
 <article><h1>The &amp; title</h1><p>First   line,<br>second <b>line</b>.<p>Next, one: two.</p>
