@@ -147,6 +147,18 @@ def test_url_parts_and_rules(spark):
                     ("b.net", "/fr/2://x", "net/fr/", "block"), ("h.com", "", None, "allow"), ("Ü.net", "/es/", "net/es/", "block")]
 
 
+def test_url_method_blocks_like_templates_and_spares_other_sections(spark):
+    given = [f"http://shop.net/section{i}/page{j}" for i in range(25) for j in range(4)]
+    given += [f"http://{host}.net/fr/page{j}" for host in ("shop", "a", "b") for j in range(30)]
+    given += [f"http://blog.org/fr/page{j}" for j in range(5)] + [f"http://blog.org/it/page{j}" for j in range(5)] + [None, "no url"]
+    df = spark.createDataFrame(list(enumerate(given)), "page_id BIGINT, url STRING")
+    rows = {given[r["page_id"]]: (r["rule"], r["verdict"]) for r in urls.judge_urls(df, ["com/"], ["net/fr/"]).collect()}
+    for url, (rule, verdict) in rows.items():
+        assert verdict == ("block" if url and "/fr/" in url else "allow"), url
+        assert rule == ("net/fr/" if url and ".net/fr/" in url else None)
+    assert urls.judge_urls(df.limit(0), ["com/"], ["net/fr/"]).count() == 0
+
+
 def test_url_templates_carry_labels_to_their_other_pages(spark):
     r = random.Random(1)
     rows = [(f"shop/{w}", True) for w in words(r, 40)] + [(f"shop/{w}", None) for w in words(r, 40)]
