@@ -251,6 +251,26 @@ def test_page_text_leaves_out_comments_longer_than_the_article():
     assert pagetext.main_text(html) == f"Headline\n\n{LONG.strip()}"
 
 
+def test_page_text_is_not_replaced_by_teasers():
+    teaser = "<article><h2>Other story</h2><p>It goes on, as told here.</p></article>"
+    html = f"<body><div><h1>Headline</h1><p>{LONG}</p><p>{LONG}</p><ul><li>Item</ul></div>{teaser}{teaser}</body>"
+    want = ["Headline", LONG.strip(), LONG.strip()]
+    assert pagetext.main_text(html).split("\n\n") == [*want, "Item"]
+    html = f"<body><main><h1>Headline</h1></main><div><p>{LONG}</p><p>{LONG}</p></div></body>"
+    assert pagetext.main_text(html).split("\n\n") == want
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<div>x</section>", '<div class="ad">x', "<b>x", "<li><b>x"])
+def test_page_text_of_deeply_nested_tags(piece):
+    started = time.process_time()
+    pagetext.main_text(piece * 100_000)
+    assert time.process_time() - started < 60
+
+
+def test_pages_without_rows(spark):
+    assert pagetext.page_texts(spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING")).count() == 0
+
+
 @pytest.mark.parametrize("html", ["<p>" * 3000 + "deep", "<div><p>a</div></p></b><li>", "<", "<!--", "&#0;&#xD800;"])
 def test_page_text_of_broken_markup(html):
     assert isinstance(pagetext.main_text(html), str)
