@@ -140,7 +140,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 20,
-                  max_broadcast: int = 200_000) -> DataFrame:
-    """``docs`` without the rows that hold a passage of the benchmark; all columns stay."""
+                  max_broadcast: int = 200_000, min_words: int = 3) -> DataFrame:
+    """``docs`` without the rows that hold a passage of the benchmark; all columns stay.
+
+    Items of fewer than ``min_words`` words, such as the answer "Yes", remove nothing: clean texts are
+    full of them.
+    """
+    benchmark = benchmark.where(F.size(_words("text")) >= min_words)
     found = stored(_matches(docs, benchmark, similarity, radius, max_broadcast).select("text_id").distinct(), "leaks")
     return docs.join(small(found, max_broadcast), F.md5(docs["text"]) == found["text_id"], "left_anti")

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import default_parallelism
+
 FOUND = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
@@ -92,7 +94,7 @@ def _search_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Da
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 16_384,
-          group_rows: int = 512) -> DataFrame:
+          group_bytes: int = 64_000_000) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that ``is_query``, its ``k`` best among all others.
 
     ``vectors`` has vec_id and embedding. Components become floor(256 * x); the
@@ -106,8 +108,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 16
     rows = (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
                            is_query.alias("is_query"))
             .where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))))
-    n, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    blocks, groups = -(-n // block_rows) or 1, -(-asked // group_rows) or 1
+    n, asked, width = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
+    blocks = -(-n // block_rows) or 1
+    # Vectors are copied once per group of queries, so groups are as large as a task's memory allows.
+    groups = max(-(-asked * 8 * (width or 1) // group_bytes), -(-default_parallelism(vectors.sparkSession) // blocks)) or 1
 
     def part(parts: int, seed: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(parts)).cast("int")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import run_dir
+from ..session import default_parallelism, run_dir
 from .tables import stored
 
 INDEX = ("page_id BIGINT, url STRING, payload_digest STRING, record_type STRING, file STRING, "
@@ -148,12 +148,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names)
 
 
-def read_records(selected: DataFrame, max_gap: int = 65_536, range_bytes: int = 4_000_000) -> DataFrame:
+def read_records(selected: DataFrame, max_gap: int = 65_536, range_bytes: int = 4_000_000,
+                 task_bytes: int = 64_000_000) -> DataFrame:
     """The records that rows of an index select, read by byte range (columns: ``RECORDS``).
 
     Records of one archive share a range if at most ``max_gap`` unwanted bytes lie
-    between them; ranges are cut about every ``range_bytes``. Bodies are checked
-    against their digests.
+    between them; ranges are cut about every ``range_bytes``, and a task reads about ``task_bytes``.
+    Bodies are checked against their digests. Rows selected twice are read twice; no rows give none.
     """
     place = Window.partitionBy("file").orderBy("offset")
     gap = F.col("offset") - F.lag(F.col("offset") + F.col("length")).over(place)
@@ -162,5 +163,8 @@ def read_records(selected: DataFrame, max_gap: int = 65_536, range_bytes: int =
               .groupBy("file", "run", F.floor(F.col("offset") / range_bytes).alias("part"))
               .agg(F.min("offset").alias("start"), F.max(F.col("offset") + F.col("length")).alias("stop"),
                    F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records")))
-    return (ranges.select("file", "start", (F.col("stop") - F.col("start")).alias("size"), "records")
+    # The index is small, the records aren't: tasks are dealt by what they read.
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    parts = max(default_parallelism(selected.sparkSession), -(-total // task_bytes))
+    return (ranges.select("file", "start", (F.col("stop") - F.col("start")).alias("size"), "records").repartition(parts)
             .mapInArrow(_read, RECORDS))

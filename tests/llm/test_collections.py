@@ -82,7 +82,11 @@ def test_leaks(spark):
     assert set(found) == {(0, 1), (None, 1), (1, 0), (3, 3), (7, 4)}
     assert found[0, 1]["first_word"] == 30 and found[0, 1]["similarity"] == 1 and 0.8 <= found[3, 3]["similarity"] < 1
     assert sorted(r["doc_id"] for r in leaks.without_leaks(docs, bench).collect()) == [2, 4, 5, 6]
-    assert leaks.leaked_items(docs, bench.limit(0)).count() == 0
+    assert leaks.leaked_items(docs, bench.limit(0)).count() == leaks.leaked_items(docs.limit(0), bench).count() == 0
+    short = spark.createDataFrame([(1, "Yes"), (2, "What is dew?")], "item_id BIGINT, text STRING")
+    said = spark.createDataFrame([(1, "She said yes to the plan."), (2, "Asked: what is dew? Water.")], "doc_id BIGINT, text STRING")
+    assert leaks.leaked_items(said, short).count() == 2
+    assert [r["doc_id"] for r in leaks.without_leaks(said, short).collect()] == [1]
     assert leaks.leaked_items(docs, bench, max_broadcast=0).count() == 5
 
 
@@ -130,7 +134,7 @@ def test_top_k_equals_brute_force(spark):
         if q % 10 == 0:
             best = sorted((-int(v @ w), i) for i, w in zip(ids, whole, strict=True) if i != q)[:5]
             expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
-    found = topk.top_k(df, F.col("vec_id") % 10 == 0, block_rows=150, group_rows=16)
+    found = topk.top_k(df, F.col("vec_id") % 10 == 0, block_rows=150, group_bytes=1_500)
     assert {tuple(r) for r in found.collect()} == expected
     assert topk.top_k(df.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
     assert topk.top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
