@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
@@ -282,6 +282,15 @@ def _stored_by_chunk(df: DataFrame, name: str) -> str:
     return path
 
 
+def _drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files that no plan needs any more.
+
+    It does so once the JVM collects the plans of finished steps, which it may put off until much disk
+    is in use.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): log10 probabilities under a model of the rows that fulfil ``learn``.
 
@@ -309,6 +318,7 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) ->
                .select("chunk", "word", "first", F.sum("times").over(same_word).alias("count"),
                        (F.count("*").over(same_word) == 1).alias("alone")))
     words = _stored_by_chunk(counted, "word-counts")
+    _drop_finished_shuffles(spark)
     once = spark.read.schema("word BIGINT, first BOOLEAN, count BIGINT, chunk BIGINT").parquet(words).where("first")
     singles = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), *[F.count_if(F.col("count") == r) for r in range(1, MOST + 2)]).first()
     total, one = singles[0], discounts(singles[2:])
@@ -325,6 +335,7 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) ->
 
     found = stored(rows.mapInArrow(partial(_count_pairs, words=words, common=common, cells=cells), PAIRS)
                    .groupBy("cell").applyInArrow(count_cell, COUNTED), "pairs")
+    _drop_finished_shuffles(spark)
     contexts = found.where("kind = 'context'").groupBy("context").agg(*[F.sum(c).alias(c) for c in ("count", "below", *_SEEN)])
     two = discounts(found.where("kind = 'context'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _SEEN]).first())
     spare = sum(((1 - d) * r * F.col(f"n{r}") for r, d in enumerate(two, 1)), F.lit(SPARE)) / (F.col("count") + SPARE)
@@ -332,5 +343,6 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) ->
                .select("chunk", "context", (spare / (1 - F.col("below"))).alias("weight")))
     answers = _stored_by_chunk(found.where("kind = 'shared'").select("chunk", "context", "word", "count")
                                .unionByName(weights, allowMissingColumns=True), "pair-counts")
+    _drop_finished_shuffles(spark)
     model = _Totals(total, singles[1], one, two, 1 - (total - left) / (total + SPARE))
     return rows.mapInArrow(partial(_score, words=words, answers=answers, common=common, m=model), SCORES)
