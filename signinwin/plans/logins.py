@@ -77,10 +77,16 @@ def window_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed windows with their totals; invalid timestamps go to a quarantine table."""
+    """Closed windows with their totals; invalid timestamps go to a quarantine table.
+
+    Timestamps are parsed once: valid and rejected rows are written as two partitions, from which the rest reads.
+    """
     out = run_dir(spark, "final_totals")
-    sinks.write_parquet(logins.timestamp_rejects(_events(spark, data_dir)), f"{out}/timestamp_rejects")
-    table, _ = window_table_with_clocks(spark, data_dir)
+    parsed = logins.with_event_time(_events(spark, data_dir)).drop("event_time")
+    parsed = sinks.write_parquet(parsed.withColumn("rejected", F.col("ts_reason").isNotNull().cast("int")), f"{out}/parsed", ["rejected"])
+    (parsed.where("rejected = 1").select("seq", "username", "timestamp", F.col("ts_reason").alias("reason"))
+     .write.parquet(f"{out}/timestamp_rejects"))
+    table, _ = wt.build_window_table(parsed.where("rejected = 0").drop("rejected", "ts_reason"), ["seq"], CLOCK)
     return table.where("is_final").select(*wt.TABLE_COLUMNS)
 
 
@@ -92,9 +98,11 @@ def open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped by the grace rule, written to a side table."""
-    valid = _valid(spark, data_dir)
+    out = run_dir(spark, "late_rows")
+    # read several times, so the timestamps are parsed once
+    valid = sinks.write_parquet(_valid(spark, data_dir).select("seq", CLOCK, "username", "event_ms", "loginattempt"), f"{out}/valid")
     late = late_arrivals(accept_arrivals(valid, ["seq"], [CLOCK]).rows, valid, ["seq"], CLOCK)
-    return sinks.write_parquet(late, run_dir(spark, "late_rows"))
+    return sinks.write_parquet(late, f"{out}/late")
 
 
 def late_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def test_job_table_lists_the_jobs():
                  "stream_burst_alerts"):
         assert name in jobs
     assert "window_table_with_clocks" not in jobs and "run_exact_logins" not in jobs
-    assert len(jobs) == 59
+    assert len(jobs) == 64
 
 
 def test_cli_writes_a_job_result(spark, tiny_dir):
