@@ -22,7 +22,7 @@ COLS = ["username", "window_start_ms", "failattemptCount", "ipAddress", "is_fina
 
 
 def files(root):
-    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/windows/*/*.parquet")}
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/merges/*/windows/*/*.parquet")}
 
 
 def test_a_merge_rewrites_only_dates_with_open_windows(spark, tmp_path):
@@ -31,27 +31,29 @@ def test_a_merge_rewrites_only_dates_with_open_windows(spark, tmp_path):
     valid = valid_logins(login_rows(spark, rows))
     stored = WindowStore(spark, str(tmp_path))
     stored.merge(valid.where("seq <= 3"))
-    before = files(tmp_path)
-    assert len({os.path.dirname(f) for f in before}) == 3
+    before, dates = files(tmp_path), stored.dates()
+    assert len(dates) == 3
     stored.merge(valid)
     after = files(tmp_path)
-    kept = {f for f in before if f in after and before[f] == after[f]}
-    assert len({os.path.dirname(f) for f in kept}) == 2 and len({os.path.dirname(f) for f in after}) == 3
+    assert before.items() <= after.items()  # earlier files stay untouched
+    assert [day for day, folder in stored.dates().items() if folder != dates.get(day)] == [max(dates)]
     whole = logins.wt.build_window_table(valid, ["seq"], "stream_partition")[0]
     assert as_set(stored.read(), COLS) == as_set(whole, COLS)
     stored.merge(valid)  # nothing new
-    assert files(tmp_path) == after and stored.merges() == [3, 6]
+    assert files(tmp_path) == after and list(stored.merges()) == [3, 6]
 
 
-def test_an_interrupted_merge_is_completed(spark, tmp_path, monkeypatch):
+def test_an_interrupted_merge_is_done_again(spark, tmp_path, monkeypatch):
     rng = random.Random(3)
     rows = [(i, f"u{rng.randrange(4)}", f"a{i}", i * 9_000_000 - rng.randrange(12_000)) for i in range(1, 60)]
     valid = valid_logins(login_rows(spark, rows))
     stored = WindowStore(spark, str(tmp_path))
     stored.merge(valid.where("seq <= 20"))
     with monkeypatch.context() as m:
-        m.setattr(WindowStore, "_put", lambda self, merge: None)  # stopped before the dates are in place
+        m.setattr(WindowStore, "_complete", lambda self, clocks, folder: None)  # stopped before the end
         stored.merge(valid.where("seq <= 40"))
+    assert list(stored.merges()) == [20]
+    stored.merge(valid.where("seq <= 40"))
     history = HourlyHistory(stored)
     stored.merge(valid)
     history.update()
