@@ -8,9 +8,9 @@ words are discounted alike, and what is left there belongs to unknown ones.
 
 No task ever holds the model. Texts are stored in chunks of bounded size, a file each. Every chunk sends its
 different words to be counted, then its pairs, but for those after words that no other
-chunk has. The counts come back as tables partitioned by chunk, with only those pairs that other
-chunks have too and only the backoff weights that the chunk can't work out itself. A
-task reads its chunk's part and scores every token.
+chunk has. The counts come back as bare lists in the order in which the pairs were sent, together with
+the backoff weights that the chunk can't work out itself. A task reads its chunk's part and
+scores every token.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ PAIRS = ("chunk BIGINT, cell BIGINT, contexts ARRAY<BIGINT>, words ARRAY<BIGINT>
 #: Counts up to this one are discounted.
 MOST = 5
 _SEEN = [f"n{r}" for r in range(1, MOST + 2)]
-COUNTED = ("kind STRING, chunk BIGINT, context BIGINT, word BIGINT, count BIGINT, below DOUBLE, "
+COUNTED = ("kind STRING, chunk BIGINT, cell BIGINT, elsewhere ARRAY<BIGINT>, context BIGINT, count BIGINT, below DOUBLE, "
            + ", ".join(f"{c} BIGINT" for c in _SEEN))
 #: Part of a count that every context keeps for words that never followed it, beside what discounts leave.
 SPARE = 0.1
@@ -60,10 +60,35 @@ def _word_id(word: bytes) -> int:
 START, END = _word_id(b" "), _word_id(b"\n")
 
 
-class _WordIds(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = _word_id(word)
-        return found
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A number per byte, the same for a capital letter A-Z and its small one.
+_CODES = np.array([xxh3_64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
+#: Words up to this many bytes have polynomials of their bytes as ids. Those of longer ones could be made to collide.
+_LONG = 512
+_POWERS = np.multiply.accumulate(np.full(_LONG, 0x9E3779B97F4A7C15, np.uint64))
+#: Bytes of text whose words are found at once.
+_PIECE = 1 << 20
+
+
+def _words(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words of texts that lie one after the other, and how many each text has. ``ends`` tells where the texts end."""
+    inside = ~_IS_SPACE[text]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    starts = ends[:-1][ends[:-1] < len(text)]
+    begins[starts] = inside[starts]
+    sizes = np.diff(np.searchsorted(np.flatnonzero(begins), ends), prepend=0)
+    letters, first = text[inside], np.flatnonzero(begins[inside])
+    if not len(first):
+        return np.empty(0, np.int64), sizes
+    lengths = np.diff(first, append=len(letters))
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    ids = np.add.reduceat(_CODES[letters] * _POWERS[np.minimum(place, _LONG - 1)], first)
+    ids = (ids ^ (ids >> np.uint64(32))) * _POWERS[0]
+    ids = (ids ^ (ids >> np.uint64(29))).view(np.int64)
+    for i in np.flatnonzero(lengths > _LONG):
+        ids[i] = _word_id(letters[first[i]:first[i] + lengths[i]].tobytes().lower())
+    return ids, sizes
 
 
 def discounts(seen: Sequence[int]) -> list[float]:
@@ -109,14 +134,22 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Re
 
 def _tokens(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word ids of all texts one after the other, each with its end; tokens per text; whether a token teaches."""
-    ids, out, learned = _WordIds(), [], []
+    out, sizes = [], []
     for batch in rows:
-        for text, learn in zip(batch.column("text"), batch.column("learned").to_pylist(), strict=True):
-            words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-            out.append(np.fromiter(map(ids.__getitem__, (*words, b"\n")), np.int64, len(words) + 1))
-            learned.append(learn)
-    sizes = np.array([len(x) for x in out])
-    return np.concatenate(out), sizes, np.repeat(np.array(learned, bool), sizes)
+        texts = pc.fill_null(batch.column("text"), "").cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)
+        pieces = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // _PIECE)) + 1
+        for start, end in pairwise([0, *pieces.tolist(), len(texts)]):
+            words, n = _words(data[offsets[start]:offsets[end]], offsets[start + 1:end + 1] - offsets[start])
+            tokens = np.full(len(words) + len(n), END)
+            tokens[np.arange(len(words)) + np.repeat(np.arange(len(n)), n)] = words
+            out.append(tokens)
+            sizes.append(n + 1)
+    learned = np.concatenate([r.column("learned").to_numpy(zero_copy_only=False) for r in rows])
+    per_text = np.concatenate(sizes)
+    return np.concatenate(out), per_text, np.repeat(learned, per_text)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +183,15 @@ class _Chunk:
     pair: np.ndarray      # the pair of each token
     times: np.ndarray     # how often each pair occurs in the chunk's training texts
 
+    def sent(self, cells: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs to be counted with those of other chunks, in order of their cells, and the cell of each."""
+        context, word = np.divmod(self.pairs, len(self.names))
+        sent = np.flatnonzero(~self.alone[context])
+        context, word = context[sent], word[sent]
+        cell = (self.names[context] + self.names[word] % (self.followed[context] // _HOT + 1)) % cells
+        order = np.argsort(cell, kind="stable")
+        return sent[order], cell[order]
+
 
 def _numbered(rows: list[pa.RecordBatch], chunk: int, words: str, common: np.ndarray) -> _Chunk:
     tokens, sizes, learned = _tokens(rows)
@@ -172,20 +214,17 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], words: str, common: Broadcas
     """A row per chunk and cell of contexts, with the pairs to be counted; ``alone`` tells how many others occur once, twice and so on."""
     for chunk, rows in _chunks(batches):
         c = _numbered(rows, chunk, words, common.value)
-        context, word = c.pairs // len(c.names), c.pairs % len(c.names)
-        alone = np.bincount(c.times[c.alone[context]], minlength=MOST + 2)[1:MOST + 2]
-        sent = np.flatnonzero(~c.alone[context])
-        context, word, times = context[sent], word[sent], c.times[sent]
-        cell = (c.names[context] + c.names[word] % (c.followed[context] // _HOT + 1)) % cells
-        order = np.argsort(cell, kind="stable")
-        starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
-        ends = np.append(starts, len(order)).astype(np.int32)
+        alone = np.bincount(c.times[c.alone[c.pairs // len(c.names)]], minlength=MOST + 2)[1:MOST + 2]
+        sent, cell = c.sent(cells)
+        context, word = np.divmod(c.pairs[sent], len(c.names))
+        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+        ends = np.append(starts, len(cell)).astype(np.int32)
         counts = np.where((c.names[word] >= 0) & (c.names[word] < _COMMON), 0, c.counts[word])  # sent once, with the short ids
-        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x[order]))
-                 for x in (c.names[context], c.names[word], times.astype(np.int32), counts)]
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x))
+                 for x in (c.names[context], c.names[word], c.times[sent].astype(np.int32), counts)]
         names = [f.split()[0] for f in PAIRS.split(", ")]
         n = len(starts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), pa.array(cell[order][starts]), *lists,
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), pa.array(cell[starts]), *lists,
                                           pa.nulls(n, pa.list_(pa.int64()))], names)
         nothing = [pa.array([None], x.type) for x in lists]
         yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % cells]), *nothing, pa.array([alone.tolist()])], names)
@@ -194,12 +233,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], words: str, common: Broadcas
 def _count_cell(rows: pa.Table, common_counts: Broadcast, one: Sequence[float], total: int) -> pa.Table:
     """Counts of a cell's pairs over all chunks, as rows of three kinds.
 
-    ``context`` adds up what follows a context, ``shared`` is a pair whose count a chunk doesn't know,
-    and ``asked`` a context whose backoff weight it needs. Pairs that were counted where they occur
-    come as a ``context`` without a name.
+    ``context`` adds up what follows a context, ``counts`` tells a chunk how often other chunks have each pair
+    that it sent, and ``asked`` is a context whose backoff weight it needs. Pairs that were counted where they
+    occur come as a ``context`` without a name.
     """
     context, word, times, single = (pc.list_flatten(rows[c]).to_numpy() for c in ("contexts", "words", "times", "counts"))
-    chunk = np.repeat(rows["chunk"].to_numpy(), pc.fill_null(pc.list_value_length(rows["contexts"]), 0).to_numpy())
+    lengths = pc.fill_null(pc.list_value_length(rows["contexts"]), 0).to_numpy()
+    chunk = np.repeat(rows["chunk"].to_numpy(), lengths)
     alone = np.array([x for x in rows["alone"].to_pylist() if x], np.int64).reshape(-1, MOST + 1).sum(0)
     tables = [("context", {"context": [None], **{c: alone[[i]] for i, c in enumerate(_SEEN)}})]
     if len(context):
@@ -208,9 +248,13 @@ def _count_cell(rows: pa.Table, common_counts: Broadcast, one: Sequence[float],
         starts = np.flatnonzero(np.append(True, (np.diff(context) != 0) | (np.diff(word) != 0)))
         sums = np.add.reduceat(times, starts)
         count = np.repeat(sums, np.diff(starts, append=len(context)))
-        shared, asked = count != times, count == 0
-        tables += [("shared", {"chunk": chunk[shared], "context": context[shared], "word": word[shared], "count": count[shared]}),
-                   ("asked", {"chunk": chunk[asked], "context": context[asked]})]
+        elsewhere = np.empty_like(count)
+        elsewhere[order] = count - times
+        filled = lengths > 0
+        asked = np.unique(np.stack([chunk, context])[:, count == 0], axis=1)
+        tables += [("counts", {"chunk": rows["chunk"].to_numpy()[filled], "cell": rows["cell"].to_numpy()[filled],
+                               "elsewhere": np.split(elsewhere, np.cumsum(lengths[filled])[:-1])}),
+                   ("asked", {"chunk": asked[0], "context": asked[1]})]
         starts, sums = starts[sums > 0], sums[sums > 0]
         if len(starts):
             word, single = word[starts], single[starts].copy()
@@ -222,10 +266,11 @@ def _count_cell(rows: pa.Table, common_counts: Broadcast, one: Sequence[float],
                 "below": np.add.reduceat(_kept(single, one) / (total + SPARE), first),
                 **{c: np.add.reduceat((sums == r).astype(np.int64), first) for r, c in enumerate(_SEEN, 1)}}))
     fields = [f.split() for f in COUNTED.split(", ")[1:]]
-    types = {"DOUBLE": pa.float64(), "BIGINT": pa.int64()}
-    return pa.concat_tables(pa.table({"kind": pa.array([kind] * len(columns["context"]), pa.string())} | {
-        c: pa.array(columns[c], types[t]) if c in columns else pa.nulls(len(columns["context"]), types[t]) for c, t in fields})
-        for kind, columns in tables)
+    types = {"DOUBLE": pa.float64(), "BIGINT": pa.int64(), "ARRAY<BIGINT>": pa.list_(pa.int64())}
+    sized = [(kind, columns, len(next(iter(columns.values())))) for kind, columns in tables]
+    return pa.concat_tables(pa.table({"kind": pa.array([kind] * n, pa.string())} | {
+        c: pa.array(columns[c], types[t]) if c in columns else pa.nulls(n, types[t]) for c, t in fields})
+        for kind, columns, n in sized)
 
 
 @dataclass(frozen=True)
@@ -248,22 +293,19 @@ def _weights(c: _Chunk, single: np.ndarray, two: Sequence[float]) -> np.ndarray:
     return left / below
 
 
-def _score(batches: Iterator[pa.RecordBatch], words: str, answers: str, common: Broadcast, m: _Totals) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], words: str, answers: str, common: Broadcast, cells: int,
+           m: _Totals) -> Iterator[pa.RecordBatch]:
     for chunk, rows in _chunks(batches):
         c = _numbered(rows, chunk, words, common.value)
         # One level down first: the chance of each word by itself.
         single = np.where(c.counts > 0, _kept(c.counts, m.one) / (m.total + SPARE), m.unknown)
         times, weights = c.times.copy(), _weights(c, single, m.two)
         if (table := _part(answers, chunk)) is not None:
+            counts = table.filter(pc.is_valid(table["cell"])).sort_by("cell")
+            times[c.sent(cells)[0]] += pc.list_flatten(counts["elsewhere"]).to_numpy()
+            asked = table.filter(pc.is_null(table["cell"]))
             order = np.argsort(c.names)
-
-            def place(ids: pa.ChunkedArray, order: np.ndarray = order, names: np.ndarray = c.names) -> np.ndarray:
-                return order[np.searchsorted(names, ids.to_numpy(), sorter=order)]
-
-            pairs, contexts = table.filter(pc.is_valid(table["word"])), table.filter(pc.is_null(table["word"]))
-            keys = place(pairs["context"]) * len(c.names) + place(pairs["word"])
-            times[np.searchsorted(c.pairs, keys)] = pairs["count"].to_numpy()
-            weights[place(contexts["context"])] = contexts["weight"].to_numpy()
+            weights[order[np.searchsorted(c.names, asked["context"].to_numpy(), sorter=order)]] = asked["weight"].to_numpy()
         context, word = c.pairs // len(c.names), c.pairs % len(c.names)
         follows = _kept(times, m.two) / (c.followed[context] + SPARE)
         chance = np.log10(np.where(times > 0, follows, weights[context] * single[word]))[c.pair]
@@ -282,7 +324,7 @@ def _stored_by_chunk(df: DataFrame, name: str) -> str:
     return path
 
 
-def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 16_000_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): log10 probabilities under a model of the rows that fulfil ``learn``.
 
     Tokens are words parted by ASCII white space, A-Z in lower case, and one end per text. Columns are
@@ -328,9 +370,9 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 8_000_000) ->
     contexts = found.where("kind = 'context'").groupBy("context").agg(*[F.sum(c).alias(c) for c in ("count", "below", *_SEEN)])
     two = discounts(found.where("kind = 'context'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _SEEN]).first())
     spare = sum(((1 - d) * r * F.col(f"n{r}") for r, d in enumerate(two, 1)), F.lit(SPARE)) / (F.col("count") + SPARE)
-    weights = (found.where("kind = 'asked'").select("chunk", "context").distinct().join(contexts, "context")
+    weights = (found.where("kind = 'asked'").select("chunk", "context").join(contexts, "context")
                .select("chunk", "context", (spare / (1 - F.col("below"))).alias("weight")))
-    answers = _stored_by_chunk(found.where("kind = 'shared'").select("chunk", "context", "word", "count")
+    answers = _stored_by_chunk(found.where("kind = 'counts'").select("chunk", "cell", "elsewhere")
                                .unionByName(weights, allowMissingColumns=True), "pair-counts")
     model = _Totals(total, singles[1], one, two, 1 - (total - left) / (total + SPARE))
-    return rows.mapInArrow(partial(_score, words=words, answers=answers, common=common, m=model), SCORES)
+    return rows.mapInArrow(partial(_score, words=words, answers=answers, common=common, cells=cells, m=model), SCORES)
