@@ -166,7 +166,7 @@ def _part(folder: str, chunk: int) -> pa.Table | None:
     uri = folder if re.match(r"\w+:", folder) else f"file://{folder}"
     store, path = fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
     path = f"{path}/chunk={chunk}"
-    return pq.read_table(path, filesystem=store) if store.get_file_info(path).type != fs.FileType.NotFound else None
+    return pq.read_table(path, filesystem=store, use_threads=False) if store.get_file_info(path).type != fs.FileType.NotFound else None
 
 
 @dataclass
@@ -198,16 +198,17 @@ def _numbered(rows: list[pa.RecordBatch], chunk: int, words: str, common: np.nda
     table = _part(words, chunk)
     order = np.argsort(table["word"].to_numpy())
     vocabulary, counts = table["word"].to_numpy()[order], table["count"].to_numpy()[order]
-    places = np.searchsorted(vocabulary, tokens)
+    places = np.searchsorted(vocabulary, tokens).astype(np.int32)
+    del tokens
     contexts = np.roll(places, 1)
     contexts[np.cumsum(sizes) - sizes] = len(vocabulary)
     short = np.minimum(np.searchsorted(common, vocabulary), len(common) - 1)
     names = np.append(np.where(common[short] == vocabulary, short, vocabulary), START)
-    pairs, pair = np.unique(contexts * len(names) + places, return_inverse=True)
+    pairs, pair = np.unique(contexts.astype(np.int64) * len(names) + places, return_inverse=True)
     end = np.searchsorted(vocabulary, END)  # a text starts as often as it ends
     alone = table["alone"].to_numpy()[order]
-    return _Chunk(names, counts, np.append(counts, counts[end]), np.append(alone, alone[end]), places, sizes, pairs, pair,
-                  np.bincount(pair, learned).astype(np.int64))
+    return _Chunk(names, counts, np.append(counts, counts[end]), np.append(alone, alone[end]), places, sizes, pairs,
+                  pair.astype(np.int32), np.bincount(pair, learned).astype(np.int64))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], words: str, common: Broadcast, cells: int) -> Iterator[pa.RecordBatch]:
@@ -320,11 +321,11 @@ def _score(batches: Iterator[pa.RecordBatch], words: str, answers: str, common:
 
 def _stored_by_chunk(df: DataFrame, name: str) -> str:
     path = run_dir(df.sparkSession, name)
-    df.repartition("chunk").write.partitionBy("chunk").parquet(path)
+    df.repartition("chunk").write.partitionBy("chunk").parquet(path, compression="zstd")
     return path
 
 
-def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 16_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 10_000_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): log10 probabilities under a model of the rows that fulfil ``learn``.
 
     Tokens are words parted by ASCII white space, A-Z in lower case, and one end per text. Columns are
@@ -342,7 +343,7 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 16_000_000) -
     row = F.monotonically_increasing_id()
     chunk = row - row.bitwiseAND(F.lit((1 << 33) - 1)) % per_chunk
     path = run_dir(spark, "chunks")
-    rows.withColumn("chunk", chunk).write.option("maxRecordsPerFile", per_chunk).parquet(path)
+    rows.withColumn("chunk", chunk).write.option("maxRecordsPerFile", per_chunk).parquet(path, compression="zstd")
     rows = spark.read.schema("doc_id BIGINT, text STRING, learned BOOLEAN, chunk BIGINT").parquet(path)
 
     same_word = Window.partitionBy("word")
