@@ -7,21 +7,22 @@ are placed by their decoded bytes. Where tokens of both sides end at the same by
 the text is cut into groups of tokens that say the same, and the two tokens that end there
 are linked.
 
-Neither tokenizer merges across the space before a word, so texts are encoded
-word by word and words that occur again are not encoded anew.
+Neither tokenizer merges across the space before a word. So words that occur again are
+not encoded anew, and new ones are encoded many at a time.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from collections import ChainMap
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,21 @@ ALIGNED = ("doc_id BIGINT, n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRIN
 _WORD = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = "▁"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Longer words are not kept for reuse.
+#: What can follow an id in written groups; lines part words.
+_SIGNS = ",|;\n"
+#: So many words are kept for reuse.
+_KEPT = 200_000
+#: Longer words are not.
 _KEPT_CHARS = 64
+#: New words are encoded together up to this many characters.
+_BLOCK = 20_000
+#: Characters of text whose words a task holds at once.
+_PIECE = 1_000_000
 #: Characters of output after which a task hands on its rows.
 _AT_ONCE = 16_000_000
 
-#: Tokens of each side, groups, groups as text, and the linked ids as ``a << 32 | b``.
-Alignment = tuple[int, int, int, str, tuple[int, ...]]
+#: Groups as text, the linked ids as packed numbers ``a << 32 | b``, and tokens of both sides as ``a << 32 | b``.
+Alignment = tuple[str, bytes, int]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -50,13 +59,9 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def byte_ends(spans: Sequence[int], tokens: Sequence[bytes]) -> list[int]:
-    """Where each token ends: with its span, or by its own bytes if the span doesn't fit them."""
-    ends, at = [], 0
-    for end, token in zip(spans, tokens, strict=True):
-        at = end if end - at == len(token) else at + len(token)
-        ends.append(at)
-    return ends
+def byte_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends: with its span, or by the bytes of all tokens so far if the span isn't as long as the token."""
+    return np.where(np.diff(spans, prepend=0) == sizes, spans, np.cumsum(sizes))
 
 
 class Aligner:
@@ -76,61 +81,93 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes.fromhex(m[1]) if (m := _BYTE.fullmatch(p)) else p.replace(_SPACE, " ").encode() for p in pieces]
         self.by_word = not any(_SPACE in p.lstrip(_SPACE) for p in pieces)
-        self.known = lru_cache(200_000)(self.align)
+        ids = 1 + max(*self.a.get_vocab().values(), len(pieces))
+        self.written = np.array([f"{i}{sign}" for i in range(ids) for sign in _SIGNS], object)
+        self.known: dict[str, Alignment | None] = {}
 
     def words(self, text: str) -> list[str]:
         """``text`` cut at single spaces, which belong to the word after them."""
         return _WORD.split(text) if self.by_word else [text]
 
-    def align(self, word: str) -> Alignment | None:
-        """The alignment of a space and ``word``; None if a tokenizer alters the text."""
-        text = f" {word}"
-        a, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(word, return_type="proto").pieces
+    def align_words(self, words: Sequence[str]) -> list[Alignment | None]:
+        """The alignment of a space and each word; None for words that a tokenizer alters."""
+        joined = " ".join(words)
+        text = f" {joined}"
+        a, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(joined, return_type="proto").pieces
         a_ids, b_ids = a.ids, [p.id for p in pieces]
-        b_tokens = [self.b_bytes[i] for i in b_ids]
-        if b"".join(b_tokens) != text.encode():
-            return None
-        b_ends = [p.end + 1 for p in pieces]  # the space comes before the word
-        if text.isascii():
-            a_ends = [e for _, e in a.offsets]
-        else:  # tokens can hold parts of characters
-            place = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
-            a_tokens = [self.a_bytes[i] for i in a_ids]
-            if b"".join(a_tokens) != text.encode():
-                return None
-            a_ends, b_ends = byte_ends([place[e] for _, e in a.offsets], a_tokens), byte_ends(b_ends, b_tokens)
-        groups, links, i, j, y = [], [], 0, 0, 0
-        for x, end in enumerate(a_ends, 1):
-            while b_ends[y] < end:
-                y += 1
-            if b_ends[y] == end:
-                groups.append(f"{','.join(map(str, a_ids[i:x]))}|{','.join(map(str, b_ids[j:y + 1]))}")
-                links.append(a_ids[x - 1] << 32 | b_ids[y])
-                i, j = x, y + 1
-        return len(a_ids), len(b_ids), len(groups), ";".join(groups), tuple(links)
-
-    def align_text(self, text: str) -> tuple[int, int, int, str, dict[int, int]]:
-        """As ``align`` for a whole text, with how often each pair of ids is linked."""
-        words = self.words(text) if text else []
-        times = Counter(words)
-        found = {w: self.known(w) if len(w) <= _KEPT_CHARS else self.align(w) for w in times}
-        if not text or None in found.values():
-            return 0, 0, 0, "", {}
-        links: dict[int, int] = {}
-        n_a = n_b = n_groups = 0
-        for word, n in times.items():
-            a, b, groups, _, linked = found[word]
-            n_a, n_b, n_groups = n_a + n * a, n_b + n * b, n_groups + n * groups
-            for pair in linked:
-                links[pair] = links.get(pair, 0) + n
-        return n_a, n_b, n_groups, ";".join([found[w][3] for w in words]), links
+        b_tokens, whole = [self.b_bytes[i] for i in b_ids], text.encode()
+        a_tokens = [] if text.isascii() else [self.a_bytes[i] for i in a_ids]
+        if b"".join(b_tokens) == whole and (text.isascii() or b"".join(a_tokens) == whole):
+            a_ends = np.fromiter((e for _, e in a.offsets), np.int64, len(a_ids))
+            b_ends = np.fromiter((p.end + 1 for p in pieces), np.int64, len(b_ids))  # the space comes before the word
+            if not text.isascii():  # tokens can hold parts of characters
+                place = np.cumsum([0, *(len(c.encode()) for c in text)])
+                a_ends = byte_ends(place[a_ends], np.fromiter(map(len, a_tokens), np.int64))
+                b_ends = byte_ends(b_ends, np.fromiter(map(len, b_tokens), np.int64))
+            ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+            to = np.searchsorted(cuts, ends)
+            if to[-1] < len(cuts) and (cuts[to] == ends).all():
+                return self._groups(a_ids, b_ids, *(np.searchsorted(x, cuts) + 1 for x in (a_ends, b_ends)), to + 1)
+        if len(words) == 1:
+            return [None]
+        half = len(words) // 2
+        return self.align_words(words[:half]) + self.align_words(words[half:])
+
+    def _groups(self, a_ids: list[int], b_ids: list[int], a_to: np.ndarray, b_to: np.ndarray, to: np.ndarray) -> list[Alignment]:
+        """Alignments of words, given where their groups end on both sides and which group is each word's last."""
+        a_ids, b_ids, group = np.array(a_ids), np.array(b_ids), np.arange(len(a_to))
+        links = (a_ids[a_to - 1] << 32 | b_ids[b_to - 1]).astype(np.int64).tobytes()
+        # Each id is written with the sign after it.
+        a_signs, b_signs = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+        a_signs[a_to - 1] = _SIGNS.index("|")
+        b_signs[b_to - 1] = _SIGNS.index(";")
+        b_signs[b_to[to - 1] - 1] = _SIGNS.index("\n")
+        order = np.argsort(np.concatenate([2 * np.repeat(group, np.diff(a_to, prepend=0)),
+                                           2 * np.repeat(group, np.diff(b_to, prepend=0)) + 1]), kind="stable")
+        written = np.concatenate([a_ids * len(_SIGNS) + a_signs, b_ids * len(_SIGNS) + b_signs])[order]
+        groups = "".join(self.written[written].tolist()).split("\n")
+        tokens = np.diff(a_to[to - 1], prepend=0) << 32 | np.diff(b_to[to - 1], prepend=0)
+        return [(text, links[8 * start:8 * end], n)
+                for text, (start, end), n in zip(groups[:-1], pairwise([0, *to.tolist()]), tokens.tolist(), strict=True)]
+
+    def _found(self, words: set[str]) -> dict[str, Alignment | None]:
+        """Alignments of at least these words."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > _KEPT:
+            self.known, new = {}, words
+        found, block, size = {}, [], 0
+        for word in sorted(new, key=str.isascii):  # few blocks mix both kinds
+            block.append(word)
+            size += len(word)
+            if size >= _BLOCK:
+                found.update(zip(block, self.align_words(block), strict=True))
+                block, size = [], 0
+        if block:
+            found.update(zip(block, self.align_words(block), strict=True))
+        self.known.update((w, x) for w, x in found.items() if len(w) <= _KEPT_CHARS)
+        return ChainMap(self.known, found)
+
+    def align_texts(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
+        """Per text its tokens on both sides, groups, groups as text, and the linked ids ``a << 32 | b`` with how often each is linked."""
+        split = [self.words(t) if t else [] for t in texts]
+        known = self._found(set(chain.from_iterable(split)))
+        for words in split:
+            found = [known[w] for w in words]
+            if not found or None in found:
+                yield 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
+                continue
+            groups, links, tokens = zip(*found, strict=True)
+            linked = np.frombuffer(b"".join(links), np.int64)
+            n_a, n_b = divmod(sum(tokens), 1 << 32)
+            yield n_a, n_b, len(linked), ";".join(groups), *np.unique(linked, return_counts=True)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    ids, n_a, n_b, n_groups, groups, links = zip(*rows, strict=True)
-    pair, n = (np.fromiter(chain.from_iterable(x), np.int64) for x in (links, [x.values() for x in links]))
-    pairs = pa.StructArray.from_arrays([pa.array((pair >> 32).astype(np.int32)), pa.array(pair.astype(np.int32)), pa.array(n)],
-                                       ["a", "b", "n"])
+    ids, n_a, n_b, n_groups, groups, links, times = zip(*rows, strict=True)
+    pair = np.concatenate(links)
+    pairs = pa.StructArray.from_arrays([pa.array((pair >> 32).astype(np.int32)), pa.array(pair.astype(np.int32)),
+                                        pa.array(np.concatenate(times))], ["a", "b", "n"])
     starts = np.cumsum([0, *map(len, links)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), *[pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)], pa.array(groups, pa.string()),
@@ -140,13 +177,17 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def _align(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterator[pa.RecordBatch]:
     aligner = Aligner(*files.value)
     for batch in batches:
+        ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // _PIECE)) + 1
         rows, size = [], 0
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-            rows.append((doc_id.as_py(), *aligner.align_text(text.as_py() or "")))
-            size += len(rows[-1][4])
-            if size >= _AT_ONCE:
-                yield _batch(rows)
-                rows, size = [], 0
+        for start, end in pairwise([0, *cuts.tolist(), len(ids)]):
+            for doc_id, aligned in zip(ids[start:end], aligner.align_texts(texts[start:end].to_pylist()), strict=True):
+                rows.append((doc_id, *aligned))
+                size += len(aligned[3])
+                if size >= _AT_ONCE:
+                    yield _batch(rows)
+                    rows, size = [], 0
         if rows:
             yield _batch(rows)
 
