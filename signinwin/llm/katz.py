@@ -48,12 +48,12 @@ COUNTED = ("kind STRING, chunk BIGINT, cell BIGINT, elsewhere ARRAY<BIGINT>, con
 SPARE = 0.1
 #: Pairs of a context that occurs more often than this spread over several tasks.
 _HOT = 1_000_000
-#: So many of the most frequent words have short ids, which halves what is shuffled.
-_COMMON = 65_536
+#: Words that make up one in so many tokens have short ids, which halves what is shuffled. There can't be more of them than this.
+_COMMON = 1 << 20
 
 
 def _word_id(word: bytes) -> int:
-    return xxh3_64_intdigest(word) - (1 << 63)
+    return ~(xxh3_64_intdigest(word) >> 1)  # below 0, unlike short ids
 
 
 #: No word holds white space, so these are the ids of no word.
@@ -85,7 +85,7 @@ def _words(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(letters)) - np.repeat(first, lengths)
     ids = np.add.reduceat(_CODES[letters] * _POWERS[np.minimum(place, _LONG - 1)], first)
     ids = (ids ^ (ids >> np.uint64(32))) * _POWERS[0]
-    ids = (ids ^ (ids >> np.uint64(29))).view(np.int64)
+    ids = ~((ids ^ (ids >> np.uint64(29))) >> np.uint64(1)).view(np.int64)
     for i in np.flatnonzero(lengths > _LONG):
         ids[i] = _word_id(letters[first[i]:first[i] + lengths[i]].tobytes().lower())
     return ids, sizes
@@ -220,7 +220,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], words: str, common: Broadcas
         context, word = np.divmod(c.pairs[sent], len(c.names))
         starts = np.flatnonzero(np.diff(cell, prepend=-1))
         ends = np.append(starts, len(cell)).astype(np.int32)
-        counts = np.where((c.names[word] >= 0) & (c.names[word] < _COMMON), 0, c.counts[word])  # sent once, with the short ids
+        counts = np.where(c.names[word] >= 0, 0, c.counts[word])  # sent once, with the short ids
         lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x))
                  for x in (c.names[context], c.names[word], c.times[sent].astype(np.int32), counts)]
         names = [f.split()[0] for f in PAIRS.split(", ")]
@@ -259,7 +259,7 @@ def _count_cell(rows: pa.Table, common_counts: Broadcast, one: Sequence[float],
         starts, sums = starts[sums > 0], sums[sums > 0]
         if len(starts):
             word, single = word[starts], single[starts].copy()
-            short = (word >= 0) & (word < _COMMON)
+            short = word >= 0
             single[short] = common_counts.value[word[short]]
             first = np.flatnonzero(np.diff(context[starts], prepend=context[starts[0]] - 1))
             tables.append(("context", {
@@ -356,9 +356,9 @@ def katz_scores(docs: DataFrame, learn: Column, chunk_bytes: int = 10_000_000) -
     singles = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), *[F.count_if(F.col("count") == r) for r in range(1, MOST + 2)]).first()
     total, one = singles[0], discounts(singles[2:])
     left = sum((1 - d) * r * seen for r, (d, seen) in enumerate(zip(one, singles[2:], strict=False), 1))
-    top = sorted(once.orderBy(F.desc("count"), "word").limit(_COMMON).select("word", "count").collect())
-    common = spark.sparkContext.broadcast(np.array([w for w, _ in top] or [START]))
-    common_counts = spark.sparkContext.broadcast(np.array([n for _, n in top]))
+    top = once.where(F.col("count") >= max(1, total) / _COMMON).select("word", "count").toArrow().sort_by("word")
+    common = spark.sparkContext.broadcast(top["word"].to_numpy() if len(top) else np.array([START]))
+    common_counts = spark.sparkContext.broadcast(top["count"].to_numpy())
 
     # All pairs of a context lie in one cell, or in a few if they are many. A cell has some million pairs at most.
     cells = max(8 * default_parallelism(spark), total // 2_000_000)
