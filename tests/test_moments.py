@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import defaultdict
+from datetime import UTC, datetime
 
 import pytest
 
@@ -80,3 +81,19 @@ def test_many_all_user_requests_meet_salted_buckets(spark, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_TABLE_ROWS", 0)
     got = sorted((r.request_id, r.username) for r in lookups.answer_requests(requests, table).collect())
     assert got == sorted([(1, f"u{i}") for i in range(50) if i % 3 < 2] + [(2, "u4")])
+
+
+def test_ranges_of_any_length_select_whole_windows_from_few_buckets(spark):
+    table = [(f"u{i % 7}", i * 10_000, i, "a") for i in range(2_000)]
+    ends = [(i * 1_237_111 % 21_000_000, length) for i, length in enumerate([0, 9_999, 40_000, 40_001, 700_000, 5_000_000, 30_000_000] * 3)]
+    requests = [(i, None if i % 5 == 0 else f"u{i % 7}", start, start + length) for i, (start, length) in enumerate(ends)]
+    asked = spark.createDataFrame([(i, user, *[f"{datetime.fromtimestamp(ms / 1000, UTC):%Y-%m-%dT%H:%M:%S}.{ms % 1000:03d}Z" for ms in span])
+                                   for i, user, *span in requests],
+                                  "request_id BIGINT, username STRING, range_from STRING, range_to STRING")
+    windows = spark.createDataFrame(table, "username STRING, window_start_ms BIGINT, failattemptCount BIGINT, ipAddress STRING")
+    got = sorted((r.request_id, r.window_start_ms) for r in lookups.answer_requests(asked, windows).collect())
+    assert got == sorted((i, w[1]) for i, user, lo, hi in requests for w in table if user in (None, w[0]) and lo <= w[1] <= hi)
+    plan = lookups.answer_requests(asked.where("username IS NOT NULL"), windows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
+    cut = lookups._in_buckets(lookups.answerable_requests(asked), 0, 19_990_000, 10_000)
+    assert max(r["count"] for r in cut.groupBy("request_id").count().collect()) <= lookups.BUCKETS_PER_RANGE + 1
