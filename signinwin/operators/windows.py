@@ -13,8 +13,9 @@ copied into the next chunk.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOP_SIZE_MS, HOP_ADVANCE_MS = 5000, 4000
@@ -86,48 +87,46 @@ def sliding_totals(rows: DataFrame, diff_ms: int = SLIDING_DIFF_MS, chunk_ms: in
     """Sliding windows defined by each row at ``t``: ``[t - diff, t]`` and, when non-empty,
     ``[t + 1, t + diff + 1]``; both ends inclusive, equal bounds counted once.
 
-    Every window is computed in the (user, chunk) partition of the chunk that
-    holds its end, so all copies of a window meet in one partition and are
-    de-duplicated there without another shuffle.  A row near the end of its
-    chunk is also copied into the next chunk, which covers both the backward
-    frames of that chunk's rows and the forward windows that end inside it.
+    Both kinds are ``diff + 1`` ms long. Time is cut into stretches of that length, so a window
+    that ends ``offset`` into a stretch holds the rows of that stretch up to ``offset`` and those
+    of the stretch before it after ``offset``. Both parts are running totals, so the work
+    grows with the rows and not with how many a window holds.
 
-    Rows of one user and millisecond are added up first, since they define the
-    same windows. So a frame has at most ``diff_ms + 1`` rows, however busy the user.
+    A row at ``offset`` defines the windows that end there in its own stretch and in the next
+    one. Consecutive stretches share a chunk, so most rows are sent to one chunk alone.
     """
-    chunk_ms = max(chunk_ms, 2 * (diff_ms + 2))
+    size = diff_ms + 1
     t = F.col("event_ms")
-    home = F.floor(t / F.lit(chunk_ms)).cast("long")
-    offset = t - home * F.lit(chunk_ms)
-    targets = F.array(
-        F.struct(home.alias("c"), F.lit(True).alias("home")),
-        F.when(offset >= chunk_ms - diff_ms - 1, F.struct((home + 1).alias("c"), F.lit(False).alias("home"))))
+    own = F.floor(t / F.lit(size)).cast("long")
+
+    def chunk(stretch: Column) -> Column:
+        return F.floor(stretch / F.lit(max(1, chunk_ms // size))).cast("long")
+
+    # rows of one user and millisecond define the same windows, so they are added up first
     moments = rows.groupBy("username", "event_ms").agg(
         F.sum(F.col("loginattempt").cast("long")).alias("weight"), F.count(F.lit(1)).alias("n"),
-        F.max_by("ipadress", "seq").alias("ipadress"), F.max("seq").alias("seq"))
-    spread = (moments.select("username", "event_ms", "seq", "weight", "n", "ipadress",
-                             F.explode(F.array_compact(targets)).alias("_t"))
-              .select("*", F.col("_t.c").alias("_chunk"), F.col("_t.home").alias("_home")).drop("_t"))
-    w = Window.partitionBy("username", "_chunk").orderBy("event_ms")
-    back, fwd = w.rangeBetween(-diff_ms, 0), w.rangeBetween(1, diff_ms + 1)
-    w_sum = lambda fr: F.sum("weight").over(fr)
-    w_cnt = lambda fr: F.coalesce(F.sum("n").over(fr), F.lit(0).cast("long"))
-    w_ip = lambda fr: F.max_by("ipadress", "seq").over(fr)
-    framed = spread.select(
-        "username", "event_ms", "_home", "_chunk",
-        w_sum(back).alias("b_sum"), w_cnt(back).alias("b_n"), w_ip(back).alias("b_ip"),
-        w_sum(fwd).alias("f_sum"), w_cnt(fwd).alias("f_n"), w_ip(fwd).alias("f_ip"))
-    fwd_end = t + F.lit(diff_ms + 1)
-    backward = F.when(F.col("_home"), F.struct(
-        (t - F.lit(diff_ms)).alias("s"), t.alias("e"), F.col("b_sum").alias("v"), F.col("b_n").alias("n"),
-        F.col("b_ip").alias("ip")))
-    forward = F.when((F.col("f_n") > 0) & (F.floor(fwd_end / F.lit(chunk_ms)).cast("long") == F.col("_chunk")),
-                     F.struct((t + F.lit(1)).alias("s"), fwd_end.alias("e"), F.col("f_sum").alias("v"),
-                              F.col("f_n").alias("n"), F.col("f_ip").alias("ip")))
-    windows_ = (framed.select("username", "_chunk", F.explode(F.array_compact(F.array(backward, forward))).alias("_w"))
-                .select("username", "_chunk", F.col("_w.s").alias("window_start_ms"),
-                        F.col("_w.e").alias("window_end_ms"), F.col("_w.v").alias("failattemptCount"),
-                        F.col("_w.n").alias("n_rows"), F.col("_w.ip").alias("ipAddress")))
-    # windows with equal bounds hold the same rows, so any copy carries the same value
-    return (windows_.dropDuplicates(["username", "_chunk", "window_start_ms", "window_end_ms"])
-            .drop("_chunk"))
+        F.max(F.struct("seq", "ipadress")).alias("last"))
+    sides = (moments.withColumn("_chunk", F.explode(F.array_distinct(F.array(chunk(own), chunk(own + 1)))))
+             .repartition("username", "_chunk")
+             .withColumn("_stretch", F.explode(F.array(own, own + 1)))
+             .where(chunk(F.col("_stretch")) == F.col("_chunk"))
+             .withColumns({"_offset": F.pmod(t, F.lit(size)), "_ends_here": own == F.col("_stretch")}))
+    stretch = Window.partitionBy("username", "_chunk", "_stretch")
+    by_offset = stretch.orderBy("_offset")
+    upto = by_offset.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = stretch.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def both(total: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        return (total(F.when(F.col("_ends_here"), F.col(name))).over(upto),
+                total(F.when(~F.col("_ends_here"), F.col(name))).over(after))
+
+    def added(name: str) -> Column:
+        zero = F.lit(0).cast("long")
+        return sum((F.coalesce(part, zero) for part in both(F.sum, name)), start=zero)
+
+    end = F.col("_stretch") * F.lit(size) + F.col("_offset")
+    return (sides.select("username", (end - F.lit(diff_ms)).alias("window_start_ms"), end.alias("window_end_ms"),
+                         added("weight").alias("failattemptCount"), added("n").alias("n_rows"),
+                         F.greatest(*both(F.max, "last"))["ipadress"].alias("ipAddress"),
+                         F.lag("_offset").over(by_offset).eqNullSafe(F.col("_offset")).alias("_again"))
+            .where(~F.col("_again") & (F.col("n_rows") > 0)).drop("_again"))

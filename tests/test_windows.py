@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from signinwin.operators import grace, lookups, windows, window_table as wt
@@ -135,3 +137,14 @@ def test_merging_a_batch_again_changes_nothing(spark):
     cols = ["username", "failattemptCount", "ipAddress", "is_final"]
     want = {("ann", 4, "a2", True), ("bob", 1, "b1", True), ("eve", 1, "e1", False)}
     assert as_set(once[0], cols) == as_set(twice[0], cols) == want
+
+
+def test_sliding_windows_add_up_running_totals_only(spark):
+    df = login_rows(spark, [(i + 1, "busy", f"ip{i}", i * 7 % 20_011, i % 3) for i in range(3_000)])
+    got = windows.sliding_totals(logins.valid_logins(df))
+    rows = [(i * 7 % 20_011, i) for i in range(3_000)]
+    for r in got.where("window_start_ms % 97 = 0").collect():
+        inside = [i for o, i in rows if rel(r.window_start_ms) <= o <= rel(r.window_end_ms)]
+        assert (r.failattemptCount, r.n_rows, r.ipAddress) == (sum(i % 3 for i in inside), len(inside), f"ip{max(inside)}")
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", got._jdf.queryExecution().optimizedPlan().toString())
+    assert set(frames) == {"unboundedpreceding$()", "-1"}  # -1 is the row before
