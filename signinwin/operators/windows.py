@@ -41,8 +41,10 @@ def hops_with_arrival(rows: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: i
     newest = t - F.pmod(t, F.lit(advance_ms))
     n = math.ceil(size_ms / advance_ms)
     starts = F.array(*[newest - F.lit(i * advance_ms) for i in range(n)])
+    # Rows meet their window before they are sorted: few of them share one, and a task may read very many.
     exploded = (rows.withColumn("window_start_ms", F.explode(starts))
-                .where(F.col("window_start_ms") + F.lit(size_ms) > t))
+                .where(F.col("window_start_ms") + F.lit(size_ms) > t)
+                .repartition("username", "window_start_ms"))
     return (exploded.groupBy("username", "window_start_ms").agg(*_value_aggs(), F.max("seq").alias("last_seq"))
             .select("username", "window_start_ms",
                     (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),

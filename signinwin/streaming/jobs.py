@@ -43,9 +43,9 @@ def _setup(spark: SparkSession, name: str, root: str | None) -> str:
     return root or run_dir(spark, name)
 
 
-def _spread(batch: DataFrame) -> DataFrame:
-    """A micro-batch read from few input partitions, spread over the cluster's task slots."""
-    want = default_parallelism(batch.sparkSession)
+def _spread(batch: DataFrame, want: int | None = None) -> DataFrame:
+    """A micro-batch read from few input partitions, spread over ``want`` ones (default: as many as a shuffle has)."""
+    want = want or default_parallelism(batch.sparkSession)
     return batch.repartition(want) if batch.rdd.getNumPartitions() < want else batch
 
 
@@ -362,7 +362,8 @@ def stream_hopping_totals(spark: SparkSession, data_dir: str, root: str | None =
     out = UpsertTable(f"{root}/sink", HOPPING, [*keys, "part"], f"{root}/snapshots", "part")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = (windows.hops_with_arrival(_spread(batch), size_ms, advance_ms)
+        # the rows are dealt out by window next, so it is enough that every task slot reads some
+        new = (windows.hops_with_arrival(_spread(batch, spark.sparkContext.defaultParallelism), size_ms, advance_ms)
                .withColumn("part", sessions.part_of("window_start_ms")).persist())
         try:
             # only the hours of the batch's own windows are read

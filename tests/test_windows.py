@@ -148,3 +148,9 @@ def test_sliding_windows_add_up_running_totals_only(spark):
         assert (r.failattemptCount, r.n_rows, r.ipAddress) == (sum(i % 3 for i in inside), len(inside), f"ip{max(inside)}")
     frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", got._jdf.queryExecution().optimizedPlan().toString())
     assert set(frames) == {"unboundedpreceding$()", "-1"}  # -1 is the row before
+
+
+def test_hopping_rows_are_dealt_out_before_they_are_sorted(spark):
+    df = login_rows(spark, [(1, "u", "a", 0), (2, "u", "b", 5000)])
+    plan = windows.hopping_totals(logins.valid_logins(df))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("partial_sum") < plan.index("Exchange")
