@@ -127,3 +127,10 @@ def test_networks_of_addresses(spark, tiny_dir):
     totals = audits.network_fail_totals(spark, tiny_dir)
     assert totals.agg(F.sum("failattemptCount")).first() == logins.window_table(spark, tiny_dir).agg(F.sum("failattemptCount")).first()
     assert totals.groupBy("network").count().where("count > 1").isEmpty()
+
+
+def test_hourly_history_parses_timestamps_once(spark, tiny_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(logins.WindowStore, "merge", lambda self, valid: read.extend(valid.inputFiles()))
+    logins.hourly_user_history(spark, tiny_dir)
+    assert read and not any("login_events" in path for path in read)
