@@ -59,28 +59,31 @@ def session_totals(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int
 def sessions_with_arrival(rows: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """As ``session_totals``, with the ``seq`` of the last arrival, by which sessions can be merged."""
     t = F.col("event_ms")
-    chunked = rows.withColumn("_chunk", F.floor(t / F.lit(chunk_ms)).cast("long"))
-    in_chunk = Window.partitionBy("username", "_chunk").orderBy("event_ms", "seq")
-    prev = F.lag("event_ms").over(in_chunk)
-    marked = chunked.withColumn("_start_nf", F.when(prev.isNotNull() & (t - prev > gap_ms), t))
-    marked = marked.withColumn(
-        "_run_start", F.max("_start_nf").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # per chunk: its span and the last start found after its first row
-    chunks = marked.groupBy("username", "_chunk").agg(
-        F.min("event_ms").alias("_min"), F.max("event_ms").alias("_max"), F.max("_start_nf").alias("_last_nf"))
-    by_user = Window.partitionBy("username").orderBy("_chunk")
-    prev_max = F.lag("_max").over(by_user)
-    chunks = chunks.withColumn("_first_start", prev_max.isNull() | (F.col("_min") - prev_max > gap_ms))
-    chunks = chunks.withColumn("_chunk_last_start",
-                               F.greatest("_last_nf", F.when(F.col("_first_start"), F.col("_min"))))
-    chunks = chunks.withColumn(
-        "_carried", F.max("_chunk_last_start").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
-    joined = marked.join(chunks.select("username", "_chunk", "_first_start", "_min", "_carried"),
-                         ["username", "_chunk"])
-    start = F.coalesce(F.col("_run_start"), F.when(F.col("_first_start"), F.col("_min")), F.col("_carried"))
-    return (joined.withColumn("session_start_ms", start)
-            .groupBy("username", "session_start_ms")
-            .agg(F.max("event_ms").alias("session_end_ms"), *_value_aggs(), F.max("seq").alias("last_seq"))
+    in_chunk = Window.partitionBy("username", "_chunk").orderBy("event_ms")
+    first = F.coalesce(t - F.lag("event_ms").over(in_chunk) > gap_ms, F.lit(True))
+    parts = (rows.select("username", "event_ms", "seq", "loginattempt", "ipadress", "timestamp",
+                         F.floor(t / F.lit(chunk_ms)).cast("long").alias("_chunk"))
+             .withColumn("_first", first)
+             .withColumn("_run", F.count_if("_first").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .groupBy("username", "_chunk", "_run")
+             .agg(F.min("event_ms").alias("session_start_ms"), F.max("event_ms").alias("session_end_ms"), *_value_aggs(),
+                  F.max("seq").alias("last_seq")))
+    # a user's parts are few: between any two of a chunk lies a gap
+    return merge_sessions(parts.select("username", "session_start_ms", "session_end_ms", "failattemptCount", "n_rows",
+                                       "_last.ipAddress", "_last.timestamp", "last_seq"), gap_ms)
+
+
+def merge_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Join a user's sessions that are at most ``gap_ms`` apart."""
+    earlier = Window.partitionBy("username").orderBy("session_start_ms", "session_end_ms")
+    reached = F.max("session_end_ms").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("_first", F.coalesce(F.col("session_start_ms") - reached > gap_ms, F.lit(True)))
+    marked = marked.withColumn("_run", F.count_if("_first").over(
+        earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (marked.groupBy("username", "_run")
+            .agg(F.min("session_start_ms").alias("session_start_ms"), F.max("session_end_ms").alias("session_end_ms"),
+                 F.sum("failattemptCount").alias("failattemptCount"), F.sum("n_rows").alias("n_rows"),
+                 F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last"), F.max("last_seq").alias("last_seq"))
             .select("username", "session_start_ms", "session_end_ms", "failattemptCount", "n_rows",
                     "_last.ipAddress", "_last.timestamp", "last_seq"))
 

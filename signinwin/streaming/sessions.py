@@ -8,9 +8,11 @@ other hours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.windows import merge_sessions
+
 OPS_SCHEMA = ("username STRING, op STRING, session_start_ms BIGINT, session_end_ms BIGINT, "
               "failattemptCount BIGINT, n_rows BIGINT, ipAddress STRING, timestamp STRING, last_seq BIGINT, part BIGINT")
 KEYS = ["username", "session_start_ms"]
@@ -37,20 +39,6 @@ def neighbours(stored: DataFrame, new: DataFrame, gap_ms: int) -> DataFrame:
     return stored.join(near, met, "left_semi").drop("part").dropDuplicates(KEYS)
 
 
-def merge_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
-    """Join a user's sessions that are at most ``gap_ms`` apart."""
-    earlier = Window.partitionBy("username").orderBy("session_start_ms", "session_end_ms")
-    reached = F.max("session_end_ms").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    marked = parts.withColumn("_first", F.coalesce(F.col("session_start_ms") - reached > gap_ms, F.lit(True)))
-    marked = marked.withColumn("_run", F.count_if("_first").over(
-        earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (marked.groupBy("username", "_run")
-            .agg(F.min("session_start_ms").alias("session_start_ms"), F.max("session_end_ms").alias("session_end_ms"),
-                 F.sum("failattemptCount").alias("failattemptCount"), F.sum("n_rows").alias("n_rows"),
-                 F.max_by(F.struct("ipAddress", "timestamp"), "last_seq").alias("_last"), F.max("last_seq").alias("last_seq"))
-            .select(*KEYS, "session_end_ms", "failattemptCount", "n_rows", "_last.ipAddress", "_last.timestamp", "last_seq"))
-
-
 def session_ops(touched: DataFrame, new: DataFrame, gap_ms: int) -> DataFrame:
     """Upserts of the sessions that ``new`` ones change or start, and deletes of the ``touched`` ones they swallow."""
     merged = merge_sessions(touched.unionByName(new), gap_ms)

@@ -150,6 +150,12 @@ def test_sliding_windows_add_up_running_totals_only(spark):
     assert set(frames) == {"unboundedpreceding$()", "-1"}  # -1 is the row before
 
 
+def test_sessions_read_their_rows_once(spark):
+    df = login_rows(spark, [(1, "u", "a", 0), (2, "u", "b", 5000)])
+    plan = windows.session_totals(logins.valid_logins(df))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+
+
 def test_hopping_rows_are_dealt_out_before_they_are_sorted(spark):
     df = login_rows(spark, [(1, "u", "a", 0), (2, "u", "b", 5000)])
     plan = windows.hopping_totals(logins.valid_logins(df))._jdf.queryExecution().executedPlan().toString()
