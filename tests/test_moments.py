@@ -97,3 +97,14 @@ def test_ranges_of_any_length_select_whole_windows_from_few_buckets(spark):
     assert "strategy=merge" in plan
     cut = lookups._in_buckets(lookups.answerable_requests(asked), 0, 19_990_000, 10_000)
     assert max(r["count"] for r in cut.groupBy("request_id").count().collect()) <= lookups.BUCKETS_PER_RANGE + 1
+
+
+def test_response_parts_broadcast_no_stored_answers(spark, tmp_path):
+    requests = spark.createDataFrame([(i, None, "1970-01-01T00:00:00Z", "1970-01-01T00:00:10Z") for i in (1, 2)],
+                                     "request_id BIGINT, username STRING, range_from STRING, range_to STRING")
+    answers = spark.createDataFrame([(1, f"u{i}", i % 2 * 10_000, i, "a") for i in range(5)],
+                                    "request_id BIGINT, username STRING, window_start_ms BIGINT, failattemptCount BIGINT, ipAddress STRING")
+    answers.write.parquet(str(tmp_path / "answers"))
+    parts = lookups.response_parts(requests, spark.read.parquet(str(tmp_path / "answers")), 2)
+    assert "Broadcast" not in parts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.request_id, r.part, r.n_windows) for r in parts.collect()) == [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 1, 0)]
