@@ -1,5 +1,6 @@
 """Window totals at a moment, against a plain replay of the topic."""
 
+import json
 import os
 import tempfile
 from collections import defaultdict
@@ -108,3 +109,20 @@ def test_response_parts_broadcast_no_stored_answers(spark, tmp_path):
     parts = lookups.response_parts(requests, spark.read.parquet(str(tmp_path / "answers")), 2)
     assert "Broadcast" not in parts._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.request_id, r.part, r.n_windows) for r in parts.collect()) == [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 1, 0)]
+
+
+def test_windows_of_a_start_are_rendered_once_for_all_users(spark):
+    table = spark.createDataFrame([(f"u{i}", i % 3 * 10_000, i, None if i == 3 else 'a"') for i in range(30)],
+                                  "username STRING, window_start_ms BIGINT, failattemptCount BIGINT, ipAddress STRING")
+    requests = spark.createDataFrame([(1, None, "1970-01-01T00:00:00Z", "1970-01-01T00:00:10Z"),
+                                      (2, "u4", "1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z"),
+                                      (3, None, "1970-01-01T00:00:01Z", "1970-01-01T00:00:09Z"),
+                                      (4, "nobody", "1970-01-01T00:00:00Z", "1970-01-01T00:00:10Z"),
+                                      (5, None, None, "1970-01-01T00:00:10Z")],
+                                     "request_id BIGINT, username STRING, range_from STRING, range_to STRING")
+    answers = lookups.answer_requests(requests, table, as_text=True)
+    assert sorted((r.request_id, r.window_start_ms, r.n_windows) for r in answers.collect()) == [(1, 0, 10), (1, 10_000, 10), (2, 10_000, 1)]
+    got = {r.request_id: (json.loads(r.body), r.n_windows) for r in lookups.render_responses(requests, answers).collect()}
+    window = lambda i: {"username": f"u{i}", "failattemptCount": i, "ipAddress": None if i == 3 else 'a"'}
+    everyone = [window(i) for i in sorted(range(30), key=lambda i: (i % 3, f"u{i}")) if i % 3 < 2]
+    assert got == {1: (everyone, 20), 2: ([window(4)], 1), 3: ([], 0), 4: ([], 0)}
