@@ -160,3 +160,13 @@ def test_hopping_rows_are_dealt_out_before_they_are_sorted(spark):
     df = login_rows(spark, [(1, "u", "a", 0), (2, "u", "b", 5000)])
     plan = windows.hopping_totals(logins.valid_logins(df))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.index("partial_sum") < plan.index("Exchange")
+
+
+def test_self_join_shuffles_its_rows_once(spark):
+    rows = [(i * 37 % 211, f"u{i % 3}", i * 1_249 // 2 % 40_000, f"ip{i}") for i in range(200)]
+    rows += [(300 + i, "edge", ms, "a") for i, ms in enumerate([0, 5_000, 9_999, 10_000, 14_999, 15_000, 20_000])]
+    pairs = windowed_self_join(spark.createDataFrame(rows, "seq BIGINT, username STRING, event_ms BIGINT, ipadress STRING"))
+    want = [(a[0], b[0], a[1], a[2], b[2], a[3], b[3]) for a in rows for b in rows
+            if a[1] == b[1] and a[0] < b[0] and abs(a[2] - b[2]) <= 5_000]
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
