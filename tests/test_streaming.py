@@ -20,7 +20,7 @@ from signinwin.streaming import batches as batch_tables
 from signinwin.streaming import jobs
 from signinwin.streaming.exact import ExactWindowJob
 
-from .helpers import login_rows
+from .helpers import BASE_MS, login_rows
 
 
 def split_table(src_dir: str, name: str, order: list[str], parts: int, dest: str, first: int = 0, last=None,
@@ -152,6 +152,29 @@ def test_rows_days_late_still_count(spark, tmp_path, monkeypatch, snapshot_every
         assert [os.path.basename(p) for p in sorted(glob.glob(f"{root}/snapshots/*"))] == snapshots
 
 
+def test_joined_streams_keep_their_pairs_folded(spark, tmp_path):
+    hour = 3_600_000
+    batches = [[(i, f"u{i % 2}", f"a{i}", 9 * hour + i * 37 % 7_000) for i in range(300)] + [(400, "u0", "x", 9 * hour - 1)],
+               [(500, "u0", "b", 9 * hour + 9_000), (501, "v", "c", 12 * hour)],
+               [(200_000, "v", "d", 11 * hour + 1), (250, "v", "e", 12 * hour - 5_000), (502, "v", "f", 12 * hour - 5_001)],
+               [(503, "u0", "too late", 9 * hour), (504, "v", "g", 11 * hour + 5_001)]]
+    src, root = tmp_path / "in", str(tmp_path / "join")
+    src.mkdir()
+    for i, b in enumerate(batches):
+        login_rows(spark, b).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        (file,) = glob.glob(str(tmp_path / f"part{i}" / "*.parquet"))
+        shutil.copy(file, src / f"login_events-{i}.parquet")
+        # every file arrives after a restart
+        pairs = jobs.stream_windowed_join(spark, "", root=root, source_dir=str(src))
+    kept = [r for b in batches for r in b if r[2] != "too late"]
+    want = [(a[0], b[0], a[1], BASE_MS + a[3], BASE_MS + b[3], a[2], b[2]) for a in kept for b in kept
+            if a[1] == b[1] and a[0] < b[0] and abs(a[3] - b[3]) <= 5_000]
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    assert pairs.columns == ["a_seq", "b_seq", "username", "a_event_ms", "b_event_ms", "a_ipadress", "b_ipadress"]
+    # what the sink holds grows with the attempts, not with their pairs
+    assert spark.read.parquet(f"{root}/sink").count() < len(kept) < len(want) / 10
+
+
 def test_missing_state_stops_a_stream(spark, tmp_path):
     job = ExactWindowJob(str(tmp_path), ["seq"], "stream_partition")
     with pytest.raises(AnalysisException):
